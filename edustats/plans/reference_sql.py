@@ -1,0 +1,3 @@
+"""DuckDB SQL that states what the jobs return, used by the tests as an independent check."""
+
+REFERENCE_SQL: dict[str, str] = {}
