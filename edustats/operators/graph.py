@@ -23,20 +23,23 @@ def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300, block: int = ITERATIONS_PER_BLOCK,
+             max_iter: int = 400, check_every: int = ITERATIONS_PER_BLOCK,
              max_broadcast_nodes: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """PageRank over weighted edges (src, dst, w); dangling rank is spread evenly.
 
     Solves r(v) = (1 - d) / N + d * (sum_u r(u) * w(u, v) / W(u) + D / N),
     with W(u) the out-weight of u and D the rank held by vertices without
-    out-edges. Because the ranks sum to 1, one step is
-    r' = d * P r + (1 - d * |P r|) / N, so the only scalar a step needs is
-    the sum of d * P r, attached through a one-row broadcast. Returns
-    (node, rank).
+    out-edges. Because ranks sum to 1, a step is r' = d P r + (1 - |d P r|) / N.
+
+    The rank is kept as r(v) = y(v) + b: a uniform base b (a driver-side
+    scalar) plus y on the vertices that have in-edges. With q = P 1
+    precomputed, a step is y' = d (P y + b q) and b' = (1 - sum y') / N,
+    so each iteration is one job: a broadcast join of the edges with y, a
+    partially aggregated sum per target, and the scalar sum of y'.
+    Returns (node, rank).
     """
-    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-             .distinct())
-    nodes = cut_lineage(spark, nodes)
+    nodes = cut_lineage(spark, edges.select(F.col("src").alias("node"))
+                        .union(edges.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
@@ -44,26 +47,32 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = cut_lineage(spark, edges.join(out_w, "src").select(
         "src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
-    ranks = cut_lineage(spark, nodes.withColumn("rank", F.lit(1.0 / n)))
-    done = 0
-    while done < max_iter:
-        r = ranks
-        for _ in range(min(block, max_iter - done)):
-            contrib = (norm.join(_maybe_broadcast(r.withColumnRenamed("node", "src"), bounded), "src")
-                       .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-            x = (nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                 .select("node", (F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"), F.lit(1).alias("k")))
-            total = x.agg(F.sum("x").alias("s")).withColumn("k", F.lit(1))
-            r = x.join(F.broadcast(total), "k").select(
-                "node", (F.col("x") + (F.lit(1.0) - F.col("s")) / F.lit(float(n))).alias("rank"))
-            done += 1
-        new = cut_lineage(spark, r)
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d")).first()["d"])
-        ranks = new
-        if delta is not None and delta < tol:
-            break
-    return ranks
+    q = cut_lineage(spark, norm.groupBy(F.col("dst").alias("node")).agg(F.sum("p").alias("q")))
+    y = q.select("node", F.lit(0.0).alias("y")).cache()
+    base = 1.0 / n
+    checked_y, checked_base = y, base
+    for i in range(max_iter):
+        pushed = (norm.join(_maybe_broadcast(y.withColumnRenamed("node", "src"), bounded), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("y") * F.col("p")).alias("py")))
+        y_new = (q.join(pushed, "node", "left")
+                 .select("node", (F.lit(damping) * (F.coalesce("py", F.lit(0.0)) + F.lit(base) * F.col("q")))
+                         .alias("y")))
+        y_new = cut_lineage(spark, y_new) if (i + 1) % check_every == 0 else y_new.cache()
+        total = y_new.agg(F.sum("y").alias("s")).first()["s"] or 0.0
+        if y is not checked_y:
+            y.unpersist()
+        y, base = y_new, (1.0 - total) / n
+        if (i + 1) % check_every == 0:
+            # L1 change over all vertices: vertices without in-edges moved by the base only.
+            moved = (y.join(checked_y.withColumnRenamed("y", "old"), "node")
+                     .agg(F.sum(F.abs(F.col("y") + F.lit(base) - F.col("old") - F.lit(checked_base))).alias("d"))
+                     .first()["d"] or 0.0)
+            moved += (n - q.count()) * abs(base - checked_base)
+            checked_y, checked_base = y, base
+            if moved < tol:
+                break
+    return nodes.join(y, "node", "left").select(
+        "node", (F.coalesce("y", F.lit(0.0)) + F.lit(base)).alias("rank"))
 
 
 def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
@@ -72,22 +81,30 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     """Label each vertex with the least vertex id of its component (undirected edges a, b).
 
     Min-label propagation: each round every vertex takes the least label
-    among itself and its neighbours; it stops when a block changes nothing.
+    among itself and its neighbours (a self-loop per vertex makes "itself"
+    one more neighbour, so a round reads the previous labels once). It
+    stops when a block of rounds changes nothing.
     """
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = cut_lineage(spark, both)
+    loops = vertices.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    both = cut_lineage(spark, edges.select("a", "b")
+                       .union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                       .union(loops).distinct())
     labels = cut_lineage(spark, vertices.select(F.col("node"), F.col("node").alias("label")))
     bounded = labels.count() <= max_broadcast_nodes
     done = 0
     while done < max_iter:
         cur = labels
+        steps = []
         for _ in range(min(block, max_iter - done)):
-            offered = (both.join(_maybe_broadcast(cur.withColumnRenamed("node", "a"), bounded), "a")
-                       .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-            cur = (cur.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+            cur = (both.join(_maybe_broadcast(cur.withColumnRenamed("node", "a"), bounded), "a")
+                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("label")))
+            if len(steps) < block - 1:
+                cur = cur.cache()
+                steps.append(cur)
             done += 1
         new = cut_lineage(spark, cur)
+        for step in steps:
+            step.unpersist()
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new

@@ -45,3 +45,28 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name.lower()).alias("table_name"), "rows")
               for name, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+# --- DuckDB statements of the results above (tables registered as views) ----
+
+CATALOG_VALIDATION_SQL = """
+WITH pc AS (SELECT chapter_id, count(*) AS rows, count(*) FILTER (WHERE course_id IS NULL) AS null_course,
+                   count(DISTINCT course_id) AS courses
+            FROM chapters WHERE chapter_id IS NOT NULL GROUP BY chapter_id),
+     cr AS (SELECT course_id, count(*) AS rows FROM chapters WHERE course_id IS NOT NULL GROUP BY course_id),
+     tc AS (SELECT course_id, count(*) AS rows, count(DISTINCT title) AS titles FROM course_titles GROUP BY course_id),
+     rt AS (SELECT course_id, sum(rows) AS rows FROM (
+              SELECT course_id, title, count(*) AS rows FROM course_titles GROUP BY ALL HAVING count(*) > 1)
+            GROUP BY course_id)
+SELECT 'chapter_repeated' AS "check", chapter_id AS id, rows AS n FROM pc WHERE rows > 1
+UNION ALL SELECT 'chapter_without_course', chapter_id, null_course FROM pc WHERE null_course > 0
+UNION ALL SELECT 'chapter_in_many_courses', chapter_id, courses FROM pc WHERE courses > 1
+UNION ALL SELECT 'course_without_title', course_id, rows FROM cr WHERE course_id NOT IN (SELECT course_id FROM tc WHERE course_id IS NOT NULL)
+UNION ALL SELECT 'course_without_chapters', course_id, rows FROM tc WHERE course_id NOT IN (SELECT course_id FROM cr)
+UNION ALL SELECT 'course_with_many_titles', course_id, titles FROM tc WHERE titles > 1
+UNION ALL SELECT 'title_repeated', course_id, rows FROM rt"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in (
+        "chapter_views", "chapters", "course_titles", "learners", "log_entries", "log_lines",
+        "exam_results", "subtitle_lines", "boring_words"))

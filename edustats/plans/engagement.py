@@ -229,3 +229,110 @@ def course_month_grid(titles: DataFrame, views: DataFrame, chapters: DataFrame)
     return (grid.join(counts, ["course_id", "month"], "left")
             .select("course_id", "month", F.coalesce("views", F.lit(0).cast("bigint")).alias("views")))
 
+
+
+# --- DuckDB statements of the results above (tables registered as views) ----
+
+_PAIRS = """pairs AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views
+                WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL)"""
+_SEEN = f"""{_PAIRS},
+     seen AS (SELECT p.user_id, c.course_id, count(*) AS seen
+              FROM pairs p JOIN chapters c ON p.chapter_id = c.chapter_id
+              WHERE c.course_id IS NOT NULL GROUP BY p.user_id, c.course_id),
+     sizes AS (SELECT course_id, count(*) AS total FROM chapters
+               WHERE course_id IS NOT NULL GROUP BY course_id),
+     points AS (SELECT s.user_id, s.course_id, s.seen, z.total,
+                       s.seen::DOUBLE / z.total AS ratio,
+                       CASE WHEN s.seen::DOUBLE / z.total > 0.9 THEN 10.0
+                            WHEN s.seen::DOUBLE / z.total > 0.5 THEN 4.0
+                            WHEN s.seen::DOUBLE / z.total > 0.25 THEN 2.0 ELSE 0.0 END::DOUBLE AS points
+                FROM seen s JOIN sizes z ON s.course_id = z.course_id)"""
+
+DISTINCT_VIEWS_SQL = "SELECT DISTINCT user_id, chapter_id FROM chapter_views"
+
+CHAPTERS_PER_COURSE_SQL = "SELECT course_id, count(*) AS chapters FROM chapters GROUP BY course_id"
+
+CHAPTERS_SEEN_PER_LEARNER_COURSE_SQL = f"WITH {_SEEN} SELECT user_id, course_id, seen FROM seen"
+
+LEARNER_COURSE_POINTS_SQL = f"WITH {_SEEN} SELECT user_id, course_id, seen, total, ratio, points FROM points"
+
+COURSE_COMPLETION_DISTRIBUTION_SQL = f"""WITH {_SEEN}
+SELECT course_id, count(*) AS learners,
+       count(*) FILTER (WHERE points = 0) AS tier_0, count(*) FILTER (WHERE points = 2) AS tier_2,
+       count(*) FILTER (WHERE points = 4) AS tier_4, count(*) FILTER (WHERE points = 10) AS tier_10
+FROM points GROUP BY course_id"""
+
+COURSE_SCORES_SQL = f"""WITH {_SEEN},
+     scores AS (SELECT course_id, sum(points)::DOUBLE AS score FROM points GROUP BY course_id)
+SELECT s.course_id, s.score, t.title FROM scores s JOIN course_titles t ON s.course_id = t.course_id"""
+
+TOP_COURSES_BY_SCORE_SQL = f"""WITH scored AS ({COURSE_SCORES_SQL})
+SELECT CAST(row_number() OVER (ORDER BY score DESC, course_id, title) AS INTEGER) AS rank,
+       course_id, title, score
+FROM scored ORDER BY rank LIMIT 10"""
+
+COURSE_SCORES_BY_MONTH_SQL = """
+WITH pairs AS (SELECT DISTINCT strftime(viewed_at AT TIME ZONE 'UTC', '%Y-%m') AS month, user_id, chapter_id
+               FROM chapter_views
+               WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL AND viewed_at IS NOT NULL),
+     seen AS (SELECT p.month, p.user_id, c.course_id, count(*) AS seen
+              FROM pairs p JOIN chapters c ON p.chapter_id = c.chapter_id
+              WHERE c.course_id IS NOT NULL GROUP BY ALL),
+     sizes AS (SELECT course_id, count(*) AS total FROM chapters WHERE course_id IS NOT NULL GROUP BY course_id)
+SELECT month, s.course_id,
+       sum(CASE WHEN seen::DOUBLE / total > 0.9 THEN 10.0 WHEN seen::DOUBLE / total > 0.5 THEN 4.0
+                WHEN seen::DOUBLE / total > 0.25 THEN 2.0 ELSE 0.0 END)::DOUBLE AS score
+FROM seen s JOIN sizes z ON s.course_id = z.course_id GROUP BY month, s.course_id"""
+
+CHAPTER_VIEW_COUNTS_SQL = """
+SELECT chapter_id, count(*) AS views, count(DISTINCT user_id) AS viewers,
+       chapter_id IN (SELECT chapter_id FROM chapters WHERE chapter_id IS NOT NULL) AS known
+FROM chapter_views WHERE chapter_id IS NOT NULL GROUP BY chapter_id"""
+
+COURSE_DROPOFF_SQL = """
+WITH cc AS (SELECT DISTINCT course_id, chapter_id FROM chapters
+            WHERE course_id IS NOT NULL AND chapter_id IS NOT NULL),
+     v AS (SELECT chapter_id, count(DISTINCT user_id) AS viewers FROM chapter_views
+           WHERE chapter_id IS NOT NULL AND user_id IS NOT NULL GROUP BY chapter_id),
+     laid AS (SELECT cc.course_id, cc.chapter_id, coalesce(v.viewers, 0) AS viewers,
+                     CAST(row_number() OVER (PARTITION BY cc.course_id ORDER BY cc.chapter_id) AS INTEGER) AS position
+              FROM cc LEFT JOIN v ON cc.chapter_id = v.chapter_id),
+     firsts AS (SELECT course_id, viewers AS first FROM laid WHERE position = 1)
+SELECT l.course_id, l.position, l.chapter_id, l.viewers,
+       CASE WHEN f.first > 0 THEN l.viewers::DOUBLE / f.first END AS share
+FROM laid l JOIN firsts f ON l.course_id = f.course_id"""
+
+LEARNER_ENGAGEMENT_SUMMARY_SQL = f"""WITH {_SEEN},
+     act AS (SELECT user_id, count(*) AS views, count(DISTINCT chapter_id) AS chapters,
+                    min(viewed_at) AS first_view, max(viewed_at) AS last_view
+             FROM chapter_views WHERE user_id IS NOT NULL GROUP BY user_id),
+     crs AS (SELECT user_id, count(*) AS started, count(*) FILTER (WHERE ratio > 0.9) AS completed
+             FROM points GROUP BY user_id)
+SELECT l.user_id, l.name, coalesce(a.views, 0) AS views, coalesce(a.chapters, 0) AS chapters,
+       coalesce(c.started, 0) AS courses_started, coalesce(c.completed, 0) AS courses_completed,
+       a.first_view, a.last_view
+FROM learners l LEFT JOIN act a ON l.user_id = a.user_id LEFT JOIN crs c ON l.user_id = c.user_id"""
+
+COURSE_OVERVIEW_SQL = f"""WITH {_SEEN},
+     sc AS (SELECT course_id, count(*) AS learners, sum(points)::DOUBLE AS score FROM points GROUP BY course_id),
+     tt AS (SELECT course_id, list(DISTINCT title ORDER BY title) AS titles FROM course_titles
+            WHERE title IS NOT NULL GROUP BY course_id)
+SELECT z.course_id, coalesce(tt.titles, []::VARCHAR[]) AS titles, z.total AS chapters,
+       coalesce(sc.learners, 0) AS learners, coalesce(sc.score, 0.0) AS score
+FROM sizes z LEFT JOIN sc ON z.course_id = sc.course_id LEFT JOIN tt ON z.course_id = tt.course_id"""
+
+COURSE_MONTH_GRID_SQL = """
+WITH bounds AS (SELECT date_trunc('month', min(viewed_at AT TIME ZONE 'UTC'))::DATE AS lo,
+                       date_trunc('month', max(viewed_at AT TIME ZONE 'UTC'))::DATE AS hi
+                FROM chapter_views WHERE viewed_at IS NOT NULL),
+     months AS (SELECT strftime(m, '%Y-%m') AS month
+                FROM bounds, generate_series(lo, hi, INTERVAL 1 MONTH) AS g(m)),
+     courses AS (SELECT DISTINCT course_id FROM course_titles WHERE course_id IS NOT NULL),
+     cc AS (SELECT DISTINCT chapter_id, course_id FROM chapters
+            WHERE chapter_id IS NOT NULL AND course_id IS NOT NULL),
+     counts AS (SELECT cc.course_id, strftime(v.viewed_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS views
+                FROM chapter_views v JOIN cc ON v.chapter_id = cc.chapter_id
+                WHERE v.viewed_at IS NOT NULL GROUP BY ALL)
+SELECT c.course_id, m.month, coalesce(n.views, 0) AS views
+FROM courses c JOIN months m ON TRUE
+LEFT JOIN counts n ON n.course_id = c.course_id AND n.month = m.month"""

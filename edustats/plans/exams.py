@@ -153,10 +153,14 @@ def exam_center_ranking(results: DataFrame) -> DataFrame:
     """
     scored = (results.select("subject", "exam_center_id", read_decimal("score").alias("score"))
               .where(F.col("score").isNotNull()))
+    # Ties are decided on the exact decimal mean, so the order of summation
+    # cannot split two equal means.
+    exact = F.sum(F.col("score").cast("decimal(38,6)")) / F.count(F.lit(1))
     means = scored.groupBy("subject", "exam_center_id").agg(
-        F.count(F.lit(1)).alias("exams"), F.avg("score").alias("mean_score"))
-    w = Window.partitionBy("subject").orderBy(F.col("mean_score").desc())
-    return means.withColumn("rank", F.rank().over(w).cast("int"))
+        F.count(F.lit(1)).alias("exams"), F.avg("score").alias("mean_score"), exact.alias("exact_mean"))
+    w = Window.partitionBy("subject").orderBy(F.col("exact_mean").desc())
+    return (means.withColumn("rank", F.rank().over(w).cast("int"))
+            .select("subject", "exam_center_id", "exams", "mean_score", "rank"))
 
 
 def exam_grade_distribution(results: DataFrame) -> DataFrame:
@@ -250,3 +254,94 @@ def run_exam_results_typed(spark: SparkSession, csv_path: str, table_path: str,
         "subject", "year", "quarter", "score", "grade")
     write_table(exam_results_typed(raw), table_path)
     write_table(exam_results_quarantine(raw), quarantine_path)
+
+
+# --- DuckDB statements of the results above (tables registered as views) ----
+
+_DEC = r"CASE WHEN regexp_full_match({c}, ' *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *') THEN CAST(trim({c}) AS DOUBLE) END"
+_WHOLE = r"CASE WHEN regexp_full_match({c}, ' *[+-]?[0-9]+ *') THEN try_cast(trim({c}) AS INTEGER) END"
+_SCORE = _DEC.format(c="score")
+_TRUNC = f"try_cast(trunc({_SCORE}) AS INTEGER)"
+_YEAR = _WHOLE.format(c="year")
+_COLS = "student_id, exam_center_id, subject, year, quarter, score, grade"
+
+EXAM_SCORE_ROOTS_SQL = f"""SELECT value, sqrt(value::DOUBLE) AS root
+FROM (SELECT {_TRUNC} AS value FROM exam_results) WHERE value IS NOT NULL"""
+
+EXAM_PASS_RATE_BY_SUBJECT_YEAR_SQL = f"""
+SELECT subject, year, count(*) AS results, count(*) FILTER (WHERE grade = 'A+') AS passes,
+       (count(*) FILTER (WHERE grade = 'A+'))::DOUBLE / count(*) AS pass_rate
+FROM (SELECT subject, {_YEAR} AS year, grade FROM exam_results WHERE grade IS NOT NULL)
+WHERE year IS NOT NULL GROUP BY subject, year"""
+
+EXAM_CENTER_RANKING_SQL = f"""
+WITH s AS (SELECT subject, exam_center_id, {_SCORE} AS score FROM exam_results),
+     m AS (SELECT subject, exam_center_id, count(*) AS exams, avg(score) AS mean_score,
+                  sum(CAST(score AS DECIMAL(38, 6))) / count(*) AS exact_mean
+           FROM s WHERE score IS NOT NULL GROUP BY ALL)
+SELECT subject, exam_center_id, exams, mean_score,
+       CAST(rank() OVER (PARTITION BY subject ORDER BY exact_mean DESC) AS INTEGER) AS rank FROM m"""
+
+EXAM_GRADE_DISTRIBUTION_SQL = """
+SELECT subject, count(*) FILTER (WHERE grade = 'A+') AS A_plus, count(*) FILTER (WHERE grade = 'A') AS A,
+       count(*) FILTER (WHERE grade = 'B') AS B, count(*) FILTER (WHERE grade = 'C') AS C,
+       count(*) FILTER (WHERE grade = 'D') AS D, count(*) FILTER (WHERE grade = 'E') AS E,
+       count(*) FILTER (WHERE grade = 'F') AS F,
+       count(*) FILTER (WHERE grade IS NULL OR grade NOT IN ('A+', 'A', 'B', 'C', 'D', 'E', 'F')) AS other
+FROM exam_results GROUP BY subject"""
+
+EXAM_MEDIAN_SCORE_BY_SUBJECT_SQL = f"""
+SELECT subject, count(*) AS exams, median(score)::DOUBLE AS median_score
+FROM (SELECT subject, {_SCORE} AS score FROM exam_results) WHERE score IS NOT NULL GROUP BY subject"""
+
+EXAM_SUBJECT_YEAR_ROLLUP_SQL = f"""
+SELECT CASE grouping(subject, year) WHEN 0 THEN 'subject_year' WHEN 1 THEN 'subject' ELSE 'all' END AS tier,
+       subject, year, count(*) AS results, avg(score) AS mean_score
+FROM (SELECT subject, {_YEAR} AS year, {_SCORE} AS score FROM exam_results)
+WHERE year IS NOT NULL AND score IS NOT NULL GROUP BY ROLLUP (subject, year)"""
+
+EXAM_STUDENT_BEST_SCORES_SQL = f"""
+WITH s AS (SELECT student_id, subject, {_SCORE} AS score, {_YEAR} AS year FROM exam_results),
+     b AS (SELECT student_id, subject, count(*) AS attempts, max(score) AS best_score
+           FROM s WHERE score IS NOT NULL GROUP BY ALL)
+SELECT b.student_id, b.subject, b.attempts, b.best_score,
+       (SELECT min(year) FROM s WHERE s.student_id = b.student_id AND s.subject = b.subject
+          AND s.score = b.best_score) AS best_year
+FROM b"""
+
+EXAM_DUPLICATE_RESULTS_SQL = f"""SELECT {_COLS}, count(*) AS copies FROM exam_results
+GROUP BY {_COLS} HAVING count(*) >= 2"""
+
+EXAM_RESULTS_TYPED_SQL = f"""
+SELECT student_id, exam_center_id, subject, {_YEAR} AS year, {_WHOLE.format(c="quarter")} AS quarter,
+       {_SCORE} AS score, grade
+FROM (SELECT DISTINCT {_COLS} FROM exam_results)
+WHERE {_YEAR} IS NOT NULL AND {_WHOLE.format(c="quarter")} IS NOT NULL AND {_SCORE} IS NOT NULL"""
+
+EXAM_PASS_FLAGS_SQL = f"SELECT {_COLS}, grade = 'A+' AS pass FROM exam_results"
+
+EXAM_SCORE_STATS_SQL = f"""
+SELECT subject, max(v) AS max_score, min(v) AS min_score, avg(v) AS mean_score
+FROM (SELECT subject, {_TRUNC} AS v FROM exam_results) GROUP BY subject"""
+
+EXAM_YEAR_PIVOT_SQL = f"""
+SELECT subject, {", ".join(
+    f"round(avg(score) FILTER (WHERE year = '{y}')::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS \"{y}_Average\", "
+    f"round(stddev_samp(score) FILTER (WHERE year = '{y}')::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS \"{y}_Std_Dev\""
+    for y in PIVOT_YEARS)}
+FROM (SELECT subject, year, {_SCORE} AS score FROM exam_results) GROUP BY subject"""
+
+MODERN_ART_SINCE_2007_SQL = f"SELECT {_COLS} FROM exam_results WHERE subject = 'Modern Art' AND {_YEAR} >= 2007"
+
+MODERN_ART_SINCE_2007_BY_ROW_SQL = MODERN_ART_SINCE_2007_SQL
+
+ART_OR_G_SUBJECTS_SINCE_2007_SQL = f"""SELECT {_COLS} FROM exam_results
+WHERE (subject = 'Modern Art' OR starts_with(subject, 'G')) AND {_YEAR} >= 2007"""
+
+EXAM_YEARS_DESC_SQL = "SELECT DISTINCT year FROM exam_results ORDER BY year DESC NULLS LAST"
+
+EXAM_FIRST_ROWS_SQL = f"""SELECT {_COLS} FROM exam_results
+ORDER BY student_id NULLS FIRST, subject NULLS FIRST, year NULLS FIRST, quarter NULLS FIRST,
+         score NULLS FIRST, grade NULLS FIRST, exam_center_id NULLS FIRST LIMIT 20"""
+
+EXAM_SCORE_SUM_SQL = f"SELECT sum(v)::BIGINT AS score_sum, count(v) AS scored_rows FROM (SELECT {_TRUNC} AS v FROM exam_results)"

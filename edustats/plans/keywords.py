@@ -121,3 +121,58 @@ def read_subtitle_files(spark: SparkSession, path: str) -> DataFrame:
 def idf(n_courses: int, df_count: int) -> float:
     """Inverse course frequency ln(N / df)."""
     return math.log(n_courses / df_count)
+
+
+# --- DuckDB statements of the results above (tables registered as views) ----
+
+_WORDS = r"""words AS (
+  SELECT course_id, file_name, line_no, word FROM (
+    SELECT course_id, file_name, line_no,
+           unnest(string_split(lower(regexp_replace(line, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')), ' ')) AS word
+    FROM subtitle_lines)
+  WHERE regexp_matches(word, '[^\x00-\x20]'))"""
+
+SUBTITLE_WORDS_SQL = f"WITH {_WORDS} SELECT course_id, file_name, line_no, word FROM words"
+
+KEYWORD_RANKING_SQL = f"""WITH {_WORDS}
+SELECT word, count(*) AS total FROM words WHERE word NOT IN (SELECT word FROM boring_words WHERE word IS NOT NULL)
+GROUP BY word ORDER BY total DESC, word ASC"""
+
+_STOPWORDS = """stop AS (SELECT word FROM words GROUP BY word
+                 HAVING count(DISTINCT course_id) = (SELECT count(DISTINCT course_id) FROM subtitle_lines))"""
+
+STOPWORD_DERIVE_SQL = f"WITH {_WORDS}, {_STOPWORDS} SELECT word FROM stop"
+
+KEYWORD_RANKING_DERIVED_SQL = f"""WITH {_WORDS}, {_STOPWORDS}
+SELECT word, count(*) AS total FROM words WHERE word NOT IN (SELECT word FROM stop)
+GROUP BY word ORDER BY total DESC, word ASC"""
+
+BORING_WORD_OCCURRENCES_SQL = f"""WITH {_WORDS}
+SELECT word, count(*) AS total FROM words WHERE word IN (SELECT word FROM boring_words) GROUP BY word"""
+
+KEYWORD_RANKING_PER_COURSE_SQL = f"""WITH {_WORDS},
+     c AS (SELECT course_id, word, count(*) AS total FROM words
+           WHERE word NOT IN (SELECT word FROM boring_words WHERE word IS NOT NULL) GROUP BY ALL),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY course_id ORDER BY total DESC, word) AS INTEGER) AS rank FROM c)
+SELECT course_id, rank, word, total FROM r WHERE rank <= 10"""
+
+COURSE_DISTINCTIVE_KEYWORDS_SQL = f"""WITH {_WORDS},
+     n AS (SELECT count(DISTINCT course_id) AS n FROM subtitle_lines),
+     tf AS (SELECT course_id, word, count(*) AS tf FROM words GROUP BY ALL),
+     df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+     s AS (SELECT tf.course_id, tf.word, tf.tf, df.df, tf.tf * ln(n.n::DOUBLE / df.df) AS score
+           FROM tf JOIN df ON tf.word = df.word, n WHERE df.df < n.n),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY course_id ORDER BY score DESC, word) AS INTEGER) AS rank FROM s)
+SELECT course_id, rank, word, tf, df, score FROM r WHERE rank <= 10"""
+
+SUBTITLE_FILE_SUMMARY_SQL = r"""
+WITH w AS (SELECT file_name, line_no,
+                  len(list_filter(string_split(lower(regexp_replace(line, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')), ' '),
+                                  lambda x: regexp_matches(x, '[^\x00-\x20]'))) AS n
+           FROM subtitle_lines)
+SELECT s.file_name, min(course_id) AS course_id, count(*) AS lines,
+       count(*) FILTER (WHERE contains(line, '-->')) AS cues, sum(w.n)::BIGINT AS words,
+       bool_or(suffix(line, chr(13))) AS crlf,
+       coalesce(bool_or(s.line_no = 1 AND starts_with(line, chr(65279))), false) AS bom
+FROM subtitle_lines s JOIN w ON s.file_name = w.file_name AND s.line_no = w.line_no
+GROUP BY s.file_name"""

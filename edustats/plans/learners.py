@@ -39,3 +39,22 @@ def learner_visits_full(views: DataFrame, learners: DataFrame) -> DataFrame:
     """Every user from either side under one merged id (full outer join)."""
     return visit_counts(views).join(learners.select("user_id", "name"), "user_id", "full") \
         .select("user_id", "visits", "name")
+
+
+# --- DuckDB statements of the results above (tables registered as views) ----
+
+_VISITS = """visits AS (SELECT user_id, count(*) AS visits FROM chapter_views
+                        WHERE user_id IS NOT NULL GROUP BY user_id)"""
+
+LEARNER_VISITS_INNER_SQL = f"""WITH {_VISITS}
+SELECT l.user_id, l.name, v.visits FROM learners l JOIN visits v ON l.user_id = v.user_id"""
+
+LEARNER_VISITS_LEFT_SQL = f"""WITH {_VISITS}
+SELECT l.user_id, l.name, v.visits FROM learners l LEFT JOIN visits v ON l.user_id = v.user_id"""
+
+LEARNER_VISITS_RIGHT_SQL = f"""WITH {_VISITS}
+SELECT l.user_id, v.visits, l.name FROM visits v RIGHT JOIN learners l ON l.user_id = v.user_id"""
+
+LEARNER_VISITS_FULL_SQL = f"""WITH {_VISITS}
+SELECT coalesce(v.user_id, l.user_id) AS user_id, v.visits, l.name
+FROM visits v FULL JOIN learners l ON l.user_id = v.user_id"""

@@ -41,7 +41,7 @@ def log_monthly_counts(entries: DataFrame) -> DataFrame:
 
 
 # Spark SQL run by log_monthly_counts_sql against the view name given to it.
-LOG_MONTHLY_COUNTS_SPARK_SQL = """
+LOG_MONTHLY_COUNTS_SPARK_QUERY = """
 WITH timed AS (
   SELECT level,
          CASE WHEN datetime RLIKE '{pattern}' THEN
@@ -68,7 +68,7 @@ ORDER BY month_num ASC NULLS FIRST, level ASC NULLS FIRST
 def log_monthly_counts_sql(spark: SparkSession, entries: DataFrame, view_name: str = "log_entries") -> DataFrame:
     """The monthly level counts answered by Spark SQL over a named temp view."""
     entries.createOrReplaceTempView(view_name)
-    return spark.sql(LOG_MONTHLY_COUNTS_SPARK_SQL.format(pattern=LOG_TIME_PATTERN, view=view_name))
+    return spark.sql(LOG_MONTHLY_COUNTS_SPARK_QUERY.format(pattern=LOG_TIME_PATTERN, view=view_name))
 
 
 def log_month_name_counts(entries: DataFrame) -> DataFrame:
@@ -195,3 +195,77 @@ def log_component_counts(lines: DataFrame) -> DataFrame:
         log_third_field("line").alias("third"))
     return (fields.where(F.col("third").isNotNull())
             .groupBy("level", "component").agg(F.count(F.lit(1)).alias("lines")))
+
+
+# --- DuckDB statements of the results above (tables registered as views) ----
+
+# Log times: the regex groups, then a date check (try_cast refuses 2016-02-30)
+# and clock bounds. Yields ts (TIMESTAMP) or NULL.
+_LOG_TIMES = r"""timed AS (
+  SELECT *, CASE WHEN ok AND d IS NOT NULL AND hh < 24 AND mi < 60 AND ss < 60
+                 THEN d + to_microseconds(CAST(round(((hh * 60 + mi) * 60 + ss) * 1e6) AS BIGINT)) END AS ts
+  FROM (SELECT *, regexp_full_match(coalesce(datetime, ''), '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}(?:[.][0-9]+)?))?$') AS ok,
+               try_cast(printf('%04d-%02d-%02d', try_cast(g.y AS INTEGER), try_cast(g.mo AS INTEGER), try_cast(g.dd AS INTEGER)) AS DATE) AS d,
+               coalesce(try_cast(nullif(g.h, '') AS INTEGER), 0) AS hh,
+               coalesce(try_cast(nullif(g.mi, '') AS INTEGER), 0) AS mi,
+               coalesce(try_cast(nullif(g.s, '') AS DOUBLE), 0) AS ss
+        FROM (SELECT *, regexp_extract(datetime, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}(?:[.][0-9]+)?))?$',
+                                       ['y', 'mo', 'dd', 'h', 'mi', 's']) AS g
+              FROM log_entries)))"""
+
+LOG_MONTHLY_COUNTS_SQL = f"""WITH {_LOG_TIMES}
+SELECT level, strftime(ts, '%b') AS month, count(*) AS total FROM timed
+GROUP BY level, month(ts), strftime(ts, '%b')
+ORDER BY month(ts) ASC NULLS FIRST, level ASC NULLS FIRST"""
+
+LOG_MONTHLY_COUNTS_SQL_SQL = LOG_MONTHLY_COUNTS_SQL
+
+LOG_MONTH_NAME_COUNTS_SQL = f"""WITH {_LOG_TIMES}
+SELECT level, strftime(ts, '%B') AS month, count(*) AS total FROM timed GROUP BY level, strftime(ts, '%B')"""
+
+LOG_MONTH_PIVOT_SQL = f"""WITH {_LOG_TIMES}
+SELECT level, {", ".join(f"nullif(count(*) FILTER (WHERE month(ts) = {m}), 0) AS \"{m}\"" for m in range(1, 13))}
+FROM timed GROUP BY level"""
+
+LOG_DATETIME_NON_NULL_COUNTS_SQL = "SELECT level, count(datetime) AS total FROM log_entries GROUP BY level"
+
+LOG_LEVEL_YEAR_MONTH_COUNTS_SQL = f"""WITH {_LOG_TIMES}
+SELECT level, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS total
+FROM timed GROUP BY ALL"""
+
+LOG_ERROR_SHARE_BY_MONTH_SQL = f"""WITH {_LOG_TIMES}
+SELECT strftime(ts, '%Y-%m') AS month, count(*) AS entries,
+       count(*) FILTER (WHERE upper(trim(level)) IN ('ERROR', 'FATAL')) AS errors,
+       (count(*) FILTER (WHERE upper(trim(level)) IN ('ERROR', 'FATAL')))::DOUBLE / count(*) AS share
+FROM timed WHERE ts IS NOT NULL GROUP BY 1"""
+
+LOG_ENTRIES_INGEST_SQL = f"""WITH {_LOG_TIMES}
+SELECT upper(trim(level)) AS level, ts AS logged_at, CAST(year(ts) AS INTEGER) AS year,
+       CAST(month(ts) AS INTEGER) AS month
+FROM timed WHERE ts IS NOT NULL AND upper(trim(level)) IN ('DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL')"""
+
+_LINE_FIELDS = """fields AS (
+  SELECT line,
+         nullif(regexp_extract(line, '^:*([^:]+)', 1), '') AS level,
+         nullif(regexp_extract(line, '^:*[^:]+:+([^:]+)', 1), '') AS message,
+         nullif(regexp_extract(line, '^:*[^:]+:+[^:]+:+([^:]+)', 1), '') AS third
+  FROM log_lines)"""
+
+LOG_LINE_FIELDS_SQL = f"WITH {_LINE_FIELDS} SELECT line, level, message FROM fields"
+
+LOG_LEVEL_COUNTS_SQL = f"WITH {_LINE_FIELDS} SELECT level, count(*) AS total FROM fields GROUP BY level"
+
+LOG_LEVEL_REPORT_SQL = f"""WITH {_LINE_FIELDS}
+SELECT level, count(*) AS total, coalesce(level, 'null') || ' has ' || count(*) || ' instances' AS report
+FROM fields GROUP BY level"""
+
+CONTENT_TOKENS_SQL = r"""
+SELECT token FROM (SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS token FROM log_lines)
+WHERE length(token) > 1
+  AND NOT regexp_full_match(token, '-?(?:0x[0-9a-fA-F]+|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[lL]|(?:[eE][+-]?[0-9]+)?[dDfF]?))')"""
+
+LOG_COMPONENT_COUNTS_SQL = rf"""WITH {_LINE_FIELDS}
+SELECT upper(regexp_replace(level, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS level,
+       regexp_replace(message, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS component,
+       count(*) AS lines
+FROM fields WHERE third IS NOT NULL GROUP BY 1, 2"""

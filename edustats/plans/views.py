@@ -194,3 +194,57 @@ def view_store_summary(views: DataFrame) -> DataFrame:
     return valid.groupBy("user_id", "chapter_id").agg(
         F.min("viewed_at").alias("first_viewed_at"), F.max("viewed_at").alias("last_viewed_at"),
         F.count_distinct("viewed_at").alias("views"), F.max("source_file").alias("last_file"))
+
+
+# --- DuckDB statements of the results above (tables registered as views) ----
+
+VIEW_FILES_INGEST_SQL = """
+SELECT user_id, chapter_id, viewed_at, CAST(viewed_at AT TIME ZONE 'UTC' AS DATE) AS view_date,
+       min(source_file) AS first_file, count(*) AS copies
+FROM chapter_views WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL AND viewed_at IS NOT NULL
+GROUP BY user_id, chapter_id, viewed_at"""
+
+UNKNOWN_CHAPTER_VIEWS_SQL = """
+SELECT chapter_id, count(*) AS views, count(DISTINCT user_id) AS viewers,
+       min(viewed_at) AS first_seen, max(viewed_at) AS last_seen
+FROM chapter_views
+WHERE chapter_id IS NOT NULL
+  AND chapter_id NOT IN (SELECT chapter_id FROM chapters WHERE chapter_id IS NOT NULL)
+GROUP BY chapter_id"""
+
+LATE_VIEW_REPORT_SQL = r"""
+WITH f AS (SELECT source_file, viewed_at,
+                  CASE WHEN regexp_full_match(source_file, 'views-([0-9]{8})-([0-9]{2})-c[0-9]{3}\.csv')
+                       THEN epoch_us(try_strptime(substr(source_file, 7, 11), '%Y%m%d-%H')) END AS hour_us
+           FROM chapter_views),
+     l AS (SELECT source_file, CAST(floor((hour_us - epoch_us(viewed_at)) / 1000000.0) AS BIGINT) AS lateness FROM f)
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE lateness > 7200) AS late_rows,
+       max(lateness) AS max_lateness
+FROM l GROUP BY source_file"""
+
+DUPLICATE_VIEW_REPORT_SQL = """
+WITH m AS (SELECT source_file,
+                  min(source_file) OVER (PARTITION BY user_id, chapter_id, viewed_at) AS first_file
+           FROM chapter_views),
+     d AS (SELECT source_file, count(*) AS distinct_rows
+           FROM (SELECT DISTINCT source_file, user_id, chapter_id, viewed_at FROM chapter_views)
+           GROUP BY source_file)
+SELECT m.source_file, count(*) AS rows, any_value(d.distinct_rows) AS distinct_rows,
+       count(*) FILTER (WHERE m.first_file < m.source_file) AS resent_rows
+FROM m JOIN d ON m.source_file = d.source_file GROUP BY m.source_file"""
+
+VIEW_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, chapter_id, viewed_at FROM chapter_views
+           WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL),
+     g AS (SELECT *, lag(viewed_at) OVER (PARTITION BY user_id ORDER BY viewed_at) AS prev FROM v),
+     s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(viewed_at) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY user_id ORDER BY viewed_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                     AS session_no FROM g)
+SELECT user_id, CAST(session_no AS INTEGER) AS session_no, min(viewed_at) AS session_start,
+       max(viewed_at) AS session_end, count(*) AS views, count(DISTINCT chapter_id) AS chapters
+FROM s GROUP BY user_id, session_no"""
+
+DAILY_ACTIVE_LEARNERS_SQL = """
+SELECT CAST(viewed_at AT TIME ZONE 'UTC' AS DATE) AS view_date, count(DISTINCT user_id) AS learners,
+       count(*) AS views
+FROM chapter_views WHERE viewed_at IS NOT NULL GROUP BY 1"""
