@@ -1,0 +1,119 @@
+"""A per-learner, per-chapter view store kept current by merging delivery files.
+
+The store lives in one folder:
+
+- ``events/merge=<n>``: the distinct (user, chapter, time) views first seen
+  in merge n, so a re-sent row is never counted twice;
+- ``summary/v=<n>``: the store after merge n, one row per (user, chapter);
+- ``merged/merge=<n>``: the delivery files folded in by merge n.
+
+A merge writes its events and file list first and its summary version
+last; readers only trust merges whose summary version is complete
+(``_SUCCESS``). A merge that failed half way is simply run again: it
+rewrites its own ``merge=<n>`` folders. Files already listed as merged are
+skipped, so merging a file twice changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+STORE_COLUMNS = ("user_id", "chapter_id", "first_viewed_at", "last_viewed_at", "views", "last_file")
+
+
+def _complete_versions(spark: SparkSession, store: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{store}/summary")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    versions = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(int(name[2:]))
+    return sorted(versions)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The latest complete version of the store (empty before the first merge)."""
+    versions = _complete_versions(spark, store)
+    if not versions:
+        return spark.createDataFrame([], "user_id BIGINT, chapter_id BIGINT, first_viewed_at TIMESTAMP, "
+                                         "last_viewed_at TIMESTAMP, views BIGINT, last_file STRING")
+    return spark.read.parquet(f"{store}/summary/v={versions[-1]}")
+
+
+def merged_files(spark: SparkSession, store: str) -> DataFrame:
+    """Delivery files folded into the latest complete version."""
+    versions = _complete_versions(spark, store)
+    if not versions:
+        return spark.createDataFrame([], "source_file STRING")
+    return (spark.read.parquet(f"{store}/merged").where(F.col("merge") <= versions[-1])
+            .select("source_file"))
+
+
+def merge_view_files(spark: SparkSession, store: str, delivered: DataFrame) -> int:
+    """Merge delivered view rows (one or more files) into the store; return the new version.
+
+    Files already merged are ignored. Within the new rows, only views whose
+    (user, chapter, time) the store has never seen add to ``views``;
+    ``first``/``last`` times and ``last_file`` fold in by min/max. Merging
+    files one at a time in name order or several at once gives the same
+    store.
+    """
+    versions = _complete_versions(spark, store)
+    version = (versions[-1] + 1) if versions else 1
+    done = merged_files(spark, store)
+    rows = (delivered.select("user_id", "chapter_id", "viewed_at", "source_file")
+            .join(F.broadcast(done), "source_file", "left_anti"))
+    valid = rows.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
+                       & F.col("viewed_at").isNotNull())
+    fresh = valid.select("user_id", "chapter_id", "viewed_at").distinct()
+    if versions:
+        seen = (spark.read.parquet(f"{store}/events").where(F.col("merge") <= versions[-1])
+                .select("user_id", "chapter_id", "viewed_at"))
+        fresh = fresh.join(seen, ["user_id", "chapter_id", "viewed_at"], "left_anti")
+    fresh.withColumn("merge", F.lit(version)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("merge").parquet(f"{store}/events")
+    (rows.select("source_file").distinct().withColumn("merge", F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("merge").parquet(f"{store}/merged"))
+    new_events = (spark.read.parquet(f"{store}/events").where(F.col("merge") == version)
+                  .groupBy("user_id", "chapter_id").agg(F.count(F.lit(1)).alias("new_views")))
+    touched = valid.groupBy("user_id", "chapter_id").agg(
+        F.min("viewed_at").alias("lo"), F.max("viewed_at").alias("hi"), F.max("source_file").alias("file"))
+    old = read_store(spark, store)
+    keys = ["user_id", "chapter_id"]
+    merged = (old.join(touched, keys, "full").join(new_events, keys, "left")
+              .select(*keys,
+                      F.least("first_viewed_at", "lo").alias("first_viewed_at"),
+                      F.greatest("last_viewed_at", "hi").alias("last_viewed_at"),
+                      (F.coalesce("views", F.lit(0)) + F.coalesce("new_views", F.lit(0))).cast("bigint").alias("views"),
+                      F.greatest("last_file", "file").alias("last_file")))
+    merged.write.mode("overwrite").parquet(f"{store}/summary/v={version}")
+    return version
+
+
+def run_view_store_upsert(spark: SparkSession, views: DataFrame, store: str, group_key=None) -> DataFrame:
+    """Merge delivery files into the store in order of ``group_key``; return the store.
+
+    By default every delivery file is its own merge. A coarser key, such as
+    the delivery month ``substring(source_file, 1, 12)``, merges all files
+    of a group at once, which gives the same store with fewer jobs. Only
+    the distinct group values (file names at most) come to the driver.
+    """
+    key = F.col("source_file") if group_key is None else group_key
+    keyed = views.withColumn("_group", key)
+    groups = [r["_group"] for r in keyed.select("_group").distinct().orderBy("_group").collect()]
+    for value in groups:
+        merge_view_files(spark, store, keyed.where(F.col("_group") == value).drop("_group"))
+    return read_store(spark, store)
+
+
+# DuckDB statement of the merged store: it equals a summary of all valid rows.
+VIEW_STORE_UPSERT_SQL = """
+SELECT user_id, chapter_id, min(viewed_at) AS first_viewed_at, max(viewed_at) AS last_viewed_at,
+       count(DISTINCT viewed_at) AS views, max(source_file) AS last_file
+FROM chapter_views WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL AND viewed_at IS NOT NULL
+GROUP BY user_id, chapter_id"""

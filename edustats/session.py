@@ -54,12 +54,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def cut_lineage(spark: SparkSession, df):
     """Cut a long lineage with a reliable checkpoint in the shared folder.
 
     Used by iterative jobs (graph ranks, components) so a lost executor
-    recomputes one iteration, not the whole chain.
+    recomputes one stretch, not the whole chain. Without a configured
+    checkpoint folder the plan is still truncated by a materialised
+    persist, but then a lost executor recomputes from the sources.
     """
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    if has_checkpoint_dir(spark):
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
