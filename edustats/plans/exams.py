@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +37,6 @@ def register_pass_test(spark: SparkSession, name: str = "hasPassed",
     It is an Arrow-batched pandas UDF, usable from SQL text and from
     ``call_function``; it gives the same answers as ``exam_pass_flags``.
     """
-    import pandas as pd
-
     @F.pandas_udf("boolean")
     def has_passed(grade: pd.Series) -> pd.Series:
         return grade.eq(passing_grade).astype("boolean").mask(grade.isna())
