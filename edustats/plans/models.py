@@ -240,7 +240,7 @@ def log_level_classifier(lines: DataFrame, num_features: int = 1 << 14) -> DataF
     fields = lines.select("line", log_level("line").alias("raw_level"), log_message("line").alias("message"))
     clean = F.upper(F.trim(F.col("raw_level")))
     labelled = fields.withColumn("level", F.when(clean.isin(*LOG_LEVELS), clean))
-    text = F.coalesce(F.col("message"), F.col("line"))
+    text = F.regexp_replace(F.col("line"), r"^:*[^:]+:+", "")
     tokens = F.filter(F.split(F.lower(F.regexp_replace(text, r"[^A-Za-z ]", " ")), " "),
                       lambda t: F.length(t) > 1)
     docs = labelled.withColumn("tokens", tokens)
@@ -260,12 +260,13 @@ def log_level_classifier(lines: DataFrame, num_features: int = 1 << 14) -> DataF
         "line", "raw_level", F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_level"))
 
 
-def log_level_classifier_accuracy(lines: DataFrame, num_features: int = 1 << 14) -> float:
-    """Held-out accuracy of the level classifier on lines whose level is known."""
+def log_level_classifier_accuracy(lines: DataFrame, num_features: int = 1 << 14) -> tuple[float, float]:
+    """Held-out accuracy of the level classifier on lines whose level is known,
+    with the accuracy of always answering the most common training level."""
     fields = lines.select("line", log_level("line").alias("raw_level"), log_message("line").alias("message"))
     clean = F.upper(F.trim(F.col("raw_level")))
     known = fields.where(clean.isin(*LOG_LEVELS)).withColumn("level", clean)
-    text = F.coalesce(F.col("message"), F.col("line"))
+    text = F.regexp_replace(F.col("line"), r"^:*[^:]+:+", "")
     docs = known.withColumn("tokens", F.filter(
         F.split(F.lower(F.regexp_replace(text, r"[^A-Za-z ]", " ")), " "), lambda t: F.length(t) > 1))
     index = {lvl: float(i) for i, lvl in enumerate(LOG_LEVELS)}
@@ -280,4 +281,6 @@ def log_level_classifier_accuracy(lines: DataFrame, num_features: int = 1 << 14)
     model = pipe.fit(docs.where(~F.col("held_out")))
     scored = model.transform(docs.where(F.col("held_out")))
     row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
-    return float(row["acc"] or 0.0)
+    common = (docs.where(~F.col("held_out")).groupBy("label").count().orderBy(F.desc("count")).first()["label"])
+    base = scored.agg(F.avg((F.col("label") == F.lit(common)).cast("double")).alias("b")).first()["b"]
+    return float(row["acc"] or 0.0), float(base or 0.0)
