@@ -269,3 +269,6 @@ SELECT upper(regexp_replace(level, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g
        regexp_replace(message, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS component,
        count(*) AS lines
 FROM fields WHERE third IS NOT NULL GROUP BY 1, 2"""
+
+LOG_MESSAGES_SORTED_SQL = f"""WITH {_LINE_FIELDS}
+SELECT level, message FROM fields WHERE message IS NOT NULL ORDER BY level ASC NULLS FIRST, message ASC"""

@@ -65,6 +65,7 @@ def log_entries_ingest(spark, d): return logs.log_entries_ingest(_t(spark, d).lo
 def log_level_counts(spark, d): return logs.log_level_counts(_t(spark, d).log_lines)
 def log_level_report(spark, d): return logs.log_level_report(_t(spark, d).log_lines)
 def log_line_fields(spark, d): return logs.log_line_fields(_t(spark, d).log_lines)
+def log_messages_sorted(spark, d): return logs.log_messages_sorted(_t(spark, d).log_lines)
 def content_tokens(spark, d): return logs.content_tokens(_t(spark, d).log_lines)
 def log_component_counts(spark, d): return logs.log_component_counts(_t(spark, d).log_lines)
 

@@ -9,7 +9,7 @@ from edustats.plans.reference_sql import REFERENCE_SQL
 from oracle import compare
 
 ORDERED = {"log_monthly_counts", "log_monthly_counts_sql", "keyword_ranking", "keyword_ranking_derived",
-           "exam_years_desc", "exam_first_rows", "top_courses_by_score"}
+           "exam_years_desc", "exam_first_rows", "top_courses_by_score", "log_messages_sorted"}
 BATCH = sorted(n for n in REFERENCE_SQL if hasattr(registry, n))
 
 
