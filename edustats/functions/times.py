@@ -29,20 +29,19 @@ def parse_log_time(c) -> Column:
 
     Accepts ``2016-4-3 7:05:09``, ``2016-04-03T07:05:09.250`` and a bare
     date (midnight). Impossible dates (``2016-02-30``), impossible clock
-    values, other text and NULL give NULL.
+    values, other text and NULL give NULL. One pattern match validates the
+    text; the fields are then cut out with a single split.
     """
     c = _col(c)
+    parts = F.split(c, "[-: T]")
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, LOG_TIME_PATTERN, i)
+    def field(i: int) -> Column:
+        return F.coalesce(F.get(parts, i), F.lit("0"))
 
-    def clock(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0"))
-
-    seconds = clock(6).cast("decimal(16,6)")
+    seconds = field(5).cast("decimal(16,6)")
     made = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        clock(4).cast("int"), clock(5).cast("int"), seconds)
+        field(0).cast("int"), field(1).cast("int"), field(2).cast("int"),
+        field(3).cast("int"), field(4).cast("int"), seconds)
     # make_timestamp rolls a 60th second into the next minute; a log time
     # with second 60 is impossible, so it is refused here.
     return F.when(c.rlike(LOG_TIME_PATTERN) & (seconds < 60), made)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from edustats.functions.scoring import DEFAULT_TIERS, completion_points
 from edustats.functions.times import utc_date, utc_month
-from edustats.operators.joins import broadcast_if_bounded
+from edustats.operators.joins import broadcast_if_bounded, is_bounded
 from edustats.operators.ranking import top_k
 
 
@@ -52,20 +52,20 @@ def _chapter_copies(chapters: DataFrame) -> DataFrame:
             .groupBy("chapter_id", "course_id").agg(F.count(F.lit(1)).alias("copies")))
 
 
-def _seen_from_pairs(pairs: DataFrame, chapters: DataFrame, *extra: str) -> DataFrame:
-    copies = broadcast_if_bounded(_chapter_copies(chapters))
+def _seen_from_pairs(pairs: DataFrame, chapters: DataFrame, *extra: str, small: bool | None = None) -> DataFrame:
+    copies = broadcast_if_bounded(_chapter_copies(chapters), bounded=small)
     return (pairs.join(copies, "chapter_id")
             .groupBy(*extra, "user_id", "course_id")
             .agg(F.sum("copies").alias("seen")))
 
 
-def chapters_seen_per_learner_course(views: DataFrame, chapters: DataFrame) -> DataFrame:
+def chapters_seen_per_learner_course(views: DataFrame, chapters: DataFrame, small: bool | None = None) -> DataFrame:
     """(user_id, course_id, seen): catalog rows of the course whose chapter the user viewed."""
-    return _seen_from_pairs(_viewed_pairs(views), chapters)
+    return _seen_from_pairs(_viewed_pairs(views), chapters, small=small)
 
 
-def _points(seen: DataFrame, chapters: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:
-    sizes = broadcast_if_bounded(_course_sizes(chapters))
+def _points(seen: DataFrame, chapters: DataFrame, tiers=DEFAULT_TIERS, small: bool | None = None) -> DataFrame:
+    sizes = broadcast_if_bounded(_course_sizes(chapters), bounded=small)
     ratio = F.col("seen") / F.col("total")
     return (seen.join(sizes, "course_id")
             .withColumn("ratio", ratio.cast("double"))
@@ -73,9 +73,14 @@ def _points(seen: DataFrame, chapters: DataFrame, tiers=DEFAULT_TIERS) -> DataFr
 
 
 def learner_course_points(views: DataFrame, chapters: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:
-    """Per learner and started course: seen, total, ratio and points."""
-    seen = chapters_seen_per_learner_course(views, chapters)
-    return _points(seen, chapters, tiers).select(
+    """Per learner and started course: seen, total, ratio and points.
+
+    The catalog is counted once; its per-course and per-chapter aggregates
+    are no larger, so both are broadcast on that one check.
+    """
+    small = is_bounded(chapters)
+    seen = chapters_seen_per_learner_course(views, chapters, small=small)
+    return _points(seen, chapters, tiers, small=small).select(
         "user_id", "course_id", "seen", "total", "ratio", "points")
 
 
@@ -118,8 +123,9 @@ def course_scores_by_month(views: DataFrame, chapters: DataFrame) -> DataFrame:
     monthly = (views.where(F.col("viewed_at").isNotNull())
                .select("user_id", "chapter_id", utc_month("viewed_at").alias("month")))
     pairs = _viewed_pairs(monthly, "month")
-    seen = _seen_from_pairs(pairs, chapters, "month")
-    return (_points(seen, chapters)
+    small = is_bounded(chapters)
+    seen = _seen_from_pairs(pairs, chapters, "month", small=small)
+    return (_points(seen, chapters, small=small)
             .groupBy("month", "course_id").agg(F.sum("points").cast("double").alias("score")))
 
 

@@ -42,23 +42,19 @@ def log_monthly_counts(entries: DataFrame) -> DataFrame:
 
 # Spark SQL run by log_monthly_counts_sql against the view name given to it.
 LOG_MONTHLY_COUNTS_SPARK_QUERY = """
-WITH timed AS (
+WITH parts AS (
+  SELECT level, datetime RLIKE '{pattern}' AS ok, split(datetime, '[-: T]') AS p FROM {view}
+), timed AS (
   SELECT level,
-         CASE WHEN datetime RLIKE '{pattern}' THEN
-           try_make_timestamp_ntz(
-             CAST(regexp_extract(datetime, '{pattern}', 1) AS INT),
-             CAST(regexp_extract(datetime, '{pattern}', 2) AS INT),
-             CAST(regexp_extract(datetime, '{pattern}', 3) AS INT),
-             CAST(coalesce(nullif(regexp_extract(datetime, '{pattern}', 4), ''), '0') AS INT),
-             CAST(coalesce(nullif(regexp_extract(datetime, '{pattern}', 5), ''), '0') AS INT),
-             CAST(coalesce(nullif(regexp_extract(datetime, '{pattern}', 6), ''), '0') AS DECIMAL(16, 6)))
-         END AS ts,
-         CAST(coalesce(nullif(regexp_extract(datetime, '{pattern}', 6), ''), '0') AS DECIMAL(16, 6)) AS sec
-  FROM {view}
+         CASE WHEN ok AND CAST(coalesce(get(p, 5), '0') AS DECIMAL(16, 6)) < 60 THEN
+           try_make_timestamp_ntz(CAST(get(p, 0) AS INT), CAST(get(p, 1) AS INT), CAST(get(p, 2) AS INT),
+                                  CAST(coalesce(get(p, 3), '0') AS INT), CAST(coalesce(get(p, 4), '0') AS INT),
+                                  CAST(coalesce(get(p, 5), '0') AS DECIMAL(16, 6)))
+         END AS ts
+  FROM parts
 ), grouped AS (
   SELECT level, month(ts) AS month_num, date_format(ts, 'MMM') AS month, count(*) AS total
-  FROM (SELECT level, CASE WHEN sec < 60 THEN ts END AS ts FROM timed)
-  GROUP BY level, month(ts), date_format(ts, 'MMM')
+  FROM timed GROUP BY level, month(ts), date_format(ts, 'MMM')
 )
 SELECT level, month, total FROM grouped
 ORDER BY month_num ASC NULLS FIRST, level ASC NULLS FIRST
