@@ -24,16 +24,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_log_time(c) -> Column:
-    """Read a log ``datetime`` text as TIMESTAMP_NTZ.
+def log_time_parts(c) -> Column:
+    """The separator-split fields of a log ``datetime`` text (see ``time_from_parts``)."""
+    return F.split(_col(c), "[-: T]")
+
+
+def time_from_parts(text, parts) -> Column:
+    """TIMESTAMP_NTZ from a log ``datetime`` text and its ``log_time_parts``.
 
     Accepts ``2016-4-3 7:05:09``, ``2016-04-03T07:05:09.250`` and a bare
     date (midnight). Impossible dates (``2016-02-30``), impossible clock
     values, other text and NULL give NULL. One pattern match validates the
-    text; the fields are then cut out with a single split.
+    text; the fields come from the single split.
     """
-    c = _col(c)
-    parts = F.split(c, "[-: T]")
+    text, parts = _col(text), _col(parts)
 
     def field(i: int) -> Column:
         return F.coalesce(F.get(parts, i), F.lit("0"))
@@ -44,7 +48,16 @@ def parse_log_time(c) -> Column:
         field(3).cast("int"), field(4).cast("int"), seconds)
     # make_timestamp rolls a 60th second into the next minute; a log time
     # with second 60 is impossible, so it is refused here.
-    return F.when(c.rlike(LOG_TIME_PATTERN) & (seconds < 60), made)
+    return F.when(text.rlike(LOG_TIME_PATTERN) & (seconds < 60), made)
+
+
+def parse_log_time(c) -> Column:
+    """Read a log ``datetime`` text as TIMESTAMP_NTZ (see ``time_from_parts``).
+
+    As a single expression the split is repeated per field; jobs over large
+    logs project ``log_time_parts`` first and call ``time_from_parts``.
+    """
+    return time_from_parts(c, log_time_parts(c))
 
 
 def month_short_name(ts) -> Column:

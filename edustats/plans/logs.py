@@ -16,15 +16,20 @@ from pyspark.sql import functions as F
 from edustats.functions.text import (
     is_number_token, log_level, log_message, log_third_field, report_sentence, space_split,
 )
-from edustats.functions.times import LOG_TIME_PATTERN, month_full_name, month_short_name, parse_log_time
+from edustats.functions.times import (
+    LOG_TIME_PATTERN, log_time_parts, month_full_name, month_short_name, time_from_parts,
+)
 
 # The level names a clean log entry may carry.
 LOG_LEVELS = ("DEBUG", "INFO", "WARN", "ERROR", "FATAL")
 MONTH_NUMBERS = tuple(range(1, 13))
 
 
-def with_log_time(entries: DataFrame, out: str = "logged_at") -> DataFrame:
-    return entries.withColumn(out, parse_log_time("datetime"))
+def with_log_time(entries: DataFrame, out: str = "ts") -> DataFrame:
+    """(level, ts): the time is parsed once and projected, so expressions that
+    read it several times (month number, month name) do not parse again."""
+    split = entries.select("level", "datetime", log_time_parts("datetime").alias("_parts"))
+    return split.select("level", time_from_parts("datetime", "_parts").alias(out))
 
 
 def log_monthly_counts(entries: DataFrame) -> DataFrame:
@@ -33,8 +38,9 @@ def log_monthly_counts(entries: DataFrame) -> DataFrame:
     The group key is the month number (an integer) with the name carried
     along, so the aggregate stays a hash aggregate.
     """
-    ts = parse_log_time("datetime")
-    counted = (entries.select("level", F.month(ts).alias("month_num"), month_short_name(ts).alias("month"))
+    ts = F.col("ts")
+    counted = (with_log_time(entries)
+               .select("level", F.month(ts).alias("month_num"), month_short_name(ts).alias("month"))
                .groupBy("level", "month_num", "month").agg(F.count(F.lit(1)).alias("total")))
     return (counted.orderBy(F.col("month_num").asc_nulls_first(), F.col("level").asc_nulls_first())
             .select("level", "month", "total"))
@@ -69,8 +75,8 @@ def log_monthly_counts_sql(spark: SparkSession, entries: DataFrame, view_name: s
 
 def log_month_name_counts(entries: DataFrame) -> DataFrame:
     """Entries per (level, full month name), years merged, unordered."""
-    ts = parse_log_time("datetime")
-    return (entries.select("level", F.month(ts).alias("m"), month_full_name(ts).alias("month"))
+    ts = F.col("ts")
+    return (with_log_time(entries).select("level", F.month(ts).alias("m"), month_full_name(ts).alias("month"))
             .groupBy("level", "m", "month").agg(F.count(F.lit(1)).alias("total"))
             .select("level", "month", "total"))
 
@@ -81,8 +87,7 @@ def log_month_pivot(entries: DataFrame, months=MONTH_NUMBERS) -> DataFrame:
     The month values are given, so the pivot needs no extra job to find
     them and the twelve columns are always present.
     """
-    ts = parse_log_time("datetime")
-    pivoted = (entries.select("level", F.month(ts).alias("month_num"))
+    pivoted = (with_log_time(entries).select("level", F.month("ts").alias("month_num"))
                .groupBy("level").pivot("month_num", list(months)).agg(F.count(F.lit(1))))
     return pivoted.select("level", *[F.col(str(m)).cast("bigint").alias(str(m)) for m in months])
 
@@ -94,16 +99,15 @@ def log_datetime_non_null_counts(entries: DataFrame) -> DataFrame:
 
 def log_level_year_month_counts(entries: DataFrame) -> DataFrame:
     """Entries per (level, year, month number), years kept apart."""
-    ts = parse_log_time("datetime")
-    return (entries.select("level", F.year(ts).alias("year"), F.month(ts).alias("month"))
+    ts = F.col("ts")
+    return (with_log_time(entries).select("level", F.year(ts).alias("year"), F.month(ts).alias("month"))
             .groupBy("level", "year", "month").agg(F.count(F.lit(1)).alias("total")))
 
 
 def log_error_share_by_month(entries: DataFrame) -> DataFrame:
     """Share of ERROR and FATAL entries per 'yyyy-MM' month (level trimmed and upper-cased)."""
-    ts = parse_log_time("datetime")
     clean = F.upper(F.trim(F.col("level")))
-    timed = entries.select(F.date_format(ts, "yyyy-MM").alias("month"),
+    timed = with_log_time(entries).select(F.date_format("ts", "yyyy-MM").alias("month"),
                            clean.isin("ERROR", "FATAL").alias("is_error")).where(F.col("month").isNotNull())
     return (timed.groupBy("month").agg(F.count(F.lit(1)).alias("entries"),
                                        F.count(F.when(F.col("is_error"), 1)).alias("errors"))
@@ -113,7 +117,8 @@ def log_error_share_by_month(entries: DataFrame) -> DataFrame:
 def _log_entry_checks(entries: DataFrame) -> DataFrame:
     clean = F.upper(F.trim(F.col("level")))
     return (entries.withColumn("clean_level", clean)
-            .withColumn("logged_at", parse_log_time("datetime"))
+            .withColumn("_parts", log_time_parts("datetime"))
+            .withColumn("logged_at", time_from_parts("datetime", "_parts"))
             .withColumn("reason",
                         F.when(F.col("level").isNull(), F.lit("missing level"))
                         .when(~F.col("clean_level").isin(*LOG_LEVELS), F.lit("unknown level"))

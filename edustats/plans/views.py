@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from edustats.functions.times import floor_seconds_between, utc_date
 from edustats.operators.joins import broadcast_if_bounded
-from edustats.operators.sequences import with_previous
 
 IDENTITY = ("user_id", "chapter_id", "viewed_at")
 # Delivery file name: views-YYYYMMDD-HH-cNNN.csv (NNN is the collector).
@@ -130,47 +129,40 @@ def duplicate_view_report(views: DataFrame) -> DataFrame:
                    F.lit(0)).cast("bigint").alias("resent_rows"))
 
 
-def view_sessions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def view_sessions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                  slice_micros: int = 3_600_000_000) -> DataFrame:
     """Each learner's sessions: views split where more than ``gap_seconds`` pass without one.
 
-    The per-user ordering is done in hourly slices (see ``with_previous``),
-    so a very active account is spread over many tasks.
+    Rows are ordered within (learner, hour slice) windows, so a very active
+    account is spread over many tasks. Each slice reports its first and
+    last time and the session starts inside it; a small per-learner window
+    over the slices decides whether a slice opens a session and how many
+    sessions came before it. Views at the same instant share a session.
     """
+    gap = gap_seconds * 1_000_000
     distinct = (views.where(F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull())
-                .select(*IDENTITY).distinct())
-    micros = F.unix_micros("viewed_at")
-    prev = with_previous(distinct.withColumn("t", micros), ["user_id"], "t", [], ["t"])
-    starts = prev.withColumn(
-        "is_start", F.col("prev_t").isNull() | ((F.col("t") - F.col("prev_t")) > gap_seconds * 1_000_000))
-    numbered = _running_count(starts, "user_id", "t", "is_start", "session_no")
-    sessions = numbered.groupBy("user_id", "session_no").agg(
-        F.min("viewed_at").alias("session_start"), F.max("viewed_at").alias("session_end"),
-        F.count(F.lit(1)).alias("views"))
-    chapters = (numbered.where(F.col("chapter_id").isNotNull())
-                .select("user_id", "session_no", "chapter_id").distinct()
-                .groupBy("user_id", "session_no").agg(F.count(F.lit(1)).alias("chapters")))
-    return (sessions.join(chapters, ["user_id", "session_no"], "left")
-            .select("user_id", F.col("session_no").cast("int").alias("session_no"), "session_start",
-                    "session_end", "views", F.coalesce("chapters", F.lit(0).cast("bigint")).alias("chapters")))
-
-
-def _running_count(df: DataFrame, key: str, order_col: str, flag: str, out: str,
-                   slice_micros: int = 3_600_000_000) -> DataFrame:
-    """Running count of ``flag`` per ``key`` in ``order_col`` order, computed in time slices.
-
-    Each (key, slice) is numbered locally; the slice offsets come from a
-    running sum over the small per-(key, slice) table.
-    """
-    sliced = df.withColumn("_slice", F.floor(F.col(order_col) / F.lit(slice_micros)))
-    local_w = (Window.partitionBy(key, "_slice").orderBy(order_col)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = sliced.withColumn("_local", F.sum(F.col(flag).cast("int")).over(local_w))
-    totals = sliced.groupBy(key, "_slice").agg(F.sum(F.col(flag).cast("int")).alias("_n"))
-    offset_w = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_n").over(offset_w), F.lit(0)))
-    return (local.join(offsets.select(key, "_slice", "_offset"), [key, "_slice"])
-            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_slice", "_local", "_offset"))
+                .select(*IDENTITY).distinct()
+                .withColumn("_t", F.unix_micros("viewed_at"))
+                .withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_micros))))
+    w = Window.partitionBy("user_id", "_slice").orderBy("_t")
+    local = (distinct.withColumn("_prev", F.lag("_t").over(w))
+             .withColumn("_start", (F.col("_prev").isNotNull() & ((F.col("_t") - F.col("_prev")) > gap)).cast("int"))
+             .withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    ws = Window.partitionBy("user_id").orderBy("_slice")
+    slices = (local.groupBy("user_id", "_slice").agg(
+        F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.sum("_start").alias("_inner"))
+        .withColumn("_opens", (F.lag("_hi").over(ws).isNull()
+                               | ((F.col("_lo") - F.lag("_hi").over(ws)) > gap)).cast("int"))
+        .withColumn("_offset", F.coalesce(F.sum(F.col("_opens") + F.col("_inner"))
+                                          .over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .select("user_id", "_slice", "_opens", "_offset"))
+    numbered = (local.join(slices, ["user_id", "_slice"])
+                .withColumn("session_no", (F.col("_offset") + F.col("_opens") + F.col("_run")).cast("int")))
+    per_chapter = numbered.groupBy("user_id", "session_no", "chapter_id").agg(
+        F.min("viewed_at").alias("lo"), F.max("viewed_at").alias("hi"), F.count(F.lit(1)).alias("n"))
+    return per_chapter.groupBy("user_id", "session_no").agg(
+        F.min("lo").alias("session_start"), F.max("hi").alias("session_end"),
+        F.sum("n").alias("views"), F.count("chapter_id").alias("chapters"))
 
 
 def daily_active_learners(views: DataFrame) -> DataFrame:

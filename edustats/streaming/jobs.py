@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edustats.functions.scoring import completion_points
 from edustats.functions.text import log_level
-from edustats.functions.times import month_short_name, parse_log_time, utc_date, utc_hour_start
+from edustats.functions.times import log_time_parts, month_short_name, time_from_parts, utc_date, utc_hour_start
 from edustats.sources.files import LOG_CSV_SCHEMA, VIEW_FILE_SCHEMA
 from edustats.plans.views import IDENTITY, view_rows_typed
 
@@ -62,8 +62,10 @@ def stream_log_monthly_counts(spark: SparkSession, source: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Entries per (level, month name) as headered CSV log files arrive, ordered like the batch report."""
     entries = spark.readStream.schema(LOG_CSV_SCHEMA).option("header", True).csv(source)
-    ts = parse_log_time("datetime")
-    counts = (entries.select("level", F.month(ts).alias("month_num"), month_short_name(ts).alias("month"))
+    ts = F.col("ts")
+    counts = (entries.select("level", "datetime", log_time_parts("datetime").alias("_parts"))
+              .select("level", time_from_parts("datetime", "_parts").alias("ts"))
+              .select("level", F.month(ts).alias("month_num"), month_short_name(ts).alias("month"))
               .groupBy("level", "month_num", "month").agg(F.count(F.lit(1)).alias("total")))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -187,3 +187,21 @@ def test_headerless_csv_keeps_two_fields(spark, scratch):
         fh.write("2,x,y\n3,Title with a space ,z\n")
     got = [tuple(r) for r in files.scan_csv_typed(spark, path, "k INT, v STRING").collect()]
     assert got == [(2, "x"), (3, "Title with a space ")]
+
+
+def test_sessions_across_hour_slices(spark):
+    import datetime as dt
+
+    from edustats.plans import views
+
+    t = dt.datetime(2024, 1, 1, 0, 50, 0)
+    sec = dt.timedelta(seconds=1)
+    rows = [(1, 10, t), (1, 11, t + 1800 * sec),                      # exactly 30 min: same session, next hour
+            (1, 12, t + 3600 * sec + dt.timedelta(microseconds=1)),    # 30 min and 1 us later: new session
+            (1, 12, t + 3600 * sec + dt.timedelta(microseconds=1)),    # exact repeat counts once
+            (1, 13, t + 3600 * sec + dt.timedelta(microseconds=1)),    # same instant, other chapter
+            (1, None, t + 5 * 3600 * sec),                             # hours later, no chapter
+            (2, 10, t), (None, 10, t), (3, 10, None)]
+    df = spark.createDataFrame([(u, c, ts, "f") for u, c, ts in rows], VIEWS)
+    got = sorted((r.user_id, r.session_no, r.views, r.chapters) for r in views.view_sessions(df).collect())
+    assert got == [(1, 1, 2, 2), (1, 2, 2, 2), (1, 3, 1, 0), (2, 1, 1, 1)]
