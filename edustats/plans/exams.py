@@ -242,7 +242,8 @@ def exam_results_quarantine(results: DataFrame) -> DataFrame:
             .select(*EXAM_COLUMNS, "reason"))
 
 
-def run_exam_results_typed(spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str) -> None:
+def run_exam_results_typed(spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str,
+        mode: str = "errorifexists") -> None:
     """Read the headered CSV export (all text), write the typed table and the quarantine."""
     from edustats.sources.files import EXAM_CSV_SCHEMA, scan_csv_header
     from edustats.sources.sinks import write_table
@@ -251,8 +252,8 @@ def run_exam_results_typed(spark: SparkSession, csv_path: str, table_path: str,
         F.col("student_id").try_cast("bigint").alias("student_id"),
         F.col("exam_center_id").try_cast("bigint").alias("exam_center_id"),
         "subject", "year", "quarter", "score", "grade")
-    write_table(exam_results_typed(raw), table_path)
-    write_table(exam_results_quarantine(raw), quarantine_path)
+    write_table(exam_results_typed(raw), table_path, mode=mode)
+    write_table(exam_results_quarantine(raw), quarantine_path, mode=mode)
 
 
 # --- DuckDB statements of the results above (tables registered as views) ----

@@ -7,7 +7,7 @@ the stored tables registered as DuckDB views under their own names.
 
 from edustats.plans import catalog, engagement, exams, keywords, learners, logs, view_store, views
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value
     for module in (engagement, learners, catalog, views, view_store, logs, exams, keywords)
     for name, value in vars(module).items()

@@ -55,9 +55,9 @@ def stopword_derive(lines: DataFrame) -> DataFrame:
     return per_word.where(F.col("courses") == F.lit(courses)).select("word")
 
 
-def save_word_list(words: DataFrame, path: str) -> None:
+def save_word_list(words: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Save a derived word list so later ranking runs can reuse it."""
-    words.select("word").write.mode("overwrite").parquet(path)
+    words.select("word").write.mode(mode).parquet(path)
 
 
 def keyword_ranking_derived(lines: DataFrame) -> DataFrame:

@@ -139,18 +139,19 @@ def log_entries_quarantine(entries: DataFrame) -> DataFrame:
             .select("level", "datetime", "reason"))
 
 
-def run_log_entries_ingest(spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str) -> None:
+def run_log_entries_ingest(spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str,
+        mode: str = "errorifexists") -> None:
     """Read the headered CSV log, write the typed table by (year, month) and the quarantine.
 
-    Both writes replace what a previous run wrote for the same partitions,
-    so the job can be re-run after a failure.
+    With ``mode="overwrite"`` both writes replace what a previous run wrote
+    for the same partitions, so the job can be re-run after a failure.
     """
     from edustats.sources.files import LOG_CSV_SCHEMA, scan_csv_header
     from edustats.sources.sinks import write_table
 
     raw = scan_csv_header(spark, csv_path, LOG_CSV_SCHEMA)
-    write_table(log_entries_ingest(raw), table_path, partition_by=("year", "month"))
-    write_table(log_entries_quarantine(raw), quarantine_path)
+    write_table(log_entries_ingest(raw), table_path, partition_by=("year", "month"), mode=mode)
+    write_table(log_entries_quarantine(raw), quarantine_path, mode=mode)
 
 
 # --- raw log lines ---------------------------------------------------------

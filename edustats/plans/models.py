@@ -63,14 +63,16 @@ def learner_segments(views: DataFrame, chapters: DataFrame, learners: DataFrame,
     is stable across runs.
     """
     feats = learner_features(views, chapters, learners)
+    # The features feed the scaler fit, the k-means fit and the scoring;
+    # keeping them avoids recomputing the view aggregates for each pass.
     logged = feats.select("user_id", *SEGMENT_FEATURES,
-                          *[F.log1p(F.col(c).cast("double")).alias(f"l_{c}") for c in SEGMENT_FEATURES])
+                          *[F.log1p(F.col(c).cast("double")).alias(f"l_{c}") for c in SEGMENT_FEATURES]).persist()
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=[f"l_{c}" for c in SEGMENT_FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
-    scored = pipe.fit(logged).transform(logged)
+    scored = pipe.fit(logged).transform(logged).persist()
     order = (scored.groupBy("cluster").agg(F.avg("views").alias("mv"))
              .withColumn("segment", F.row_number().over(Window.orderBy("mv", "cluster")) - 1))
     return (scored.join(broadcast_if_bounded(order.select("cluster", "segment")), "cluster")

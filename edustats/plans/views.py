@@ -59,24 +59,26 @@ def view_files_ingest(views: DataFrame) -> DataFrame:
             .select(*IDENTITY, utc_date("viewed_at").alias("view_date"), "first_file", "copies"))
 
 
-def run_view_files_ingest(spark: SparkSession, files_glob: str, table_path: str, quarantine_path: str) -> None:
+def run_view_files_ingest(spark: SparkSession, files_glob: str, table_path: str, quarantine_path: str,
+        mode: str = "errorifexists") -> None:
     """Read the delivered headerless CSV files, write the clean table by view_date and the quarantine.
 
     The clean table is a function of the whole set of files (copies and
-    first file look across files), so a run rewrites the partitions it
-    produces; running again over the same files, or after a stop, gives
-    the same table.
+    first file look across files). With ``mode="overwrite"`` a run replaces
+    the view_date partitions it produces, so running again over the same
+    files, or after a stop, gives the same table; by default an existing
+    table is left alone and the run fails.
     """
     from edustats.sources.files import scan_csv_glob
     from edustats.sources.sinks import write_table
 
     typed = view_rows_typed(scan_csv_glob(spark, files_glob))
     good = typed.where(F.col("reason").isNull()).select(*IDENTITY, "source_file")
-    write_table(view_files_ingest(good), table_path, partition_by=("view_date",))
+    write_table(view_files_ingest(good), table_path, partition_by=("view_date",), mode=mode)
     bad = typed.where(F.col("reason").isNotNull()).select(
         F.col("raw_user_id").alias("user_id"), F.col("raw_chapter_id").alias("chapter_id"),
         F.col("raw_viewed_at").alias("viewed_at"), "source_file", "reason")
-    write_table(bad, quarantine_path)
+    write_table(bad, quarantine_path, mode=mode)
 
 
 def _known_chapters(chapters: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Result writers.
 
-Writes are idempotent: a re-run overwrites the partitions it produces, so a
-job that was stopped half way can simply be run again.
+By default a writer refuses to touch a folder that already exists. A caller
+that wants a re-run to replace its earlier output passes
+``mode="overwrite"``; with ``partition_by`` only the partitions the job
+produces are replaced.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: Sequence[str] = (), single_file: bool = False,
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Write a whole result.
 
     ``partition_by`` uses dynamic partition overwrite, so only the
@@ -29,3 +31,39 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
         writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False))
     writer.format(fmt).save(path)
+
+
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Publish one complete result under ``root/batch=<id>``.
+
+    The folder name is made here, never taken from the data; a replay of
+    the same batch after a failure writes the same folder again.
+    """
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id:012d}")
+
+
+def latest_batch_path(spark, root: str) -> str | None:
+    """The newest ``batch=<id>`` folder under ``root`` whose write completed (``_SUCCESS``)."""
+    jvm, hpath, fs = _fs(spark, root)
+    if not fs.exists(hpath):
+        return None
+    done = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(name)
+    return f"{root.rstrip('/')}/{max(done)}" if done else None
+
+
+def read_published(spark, root: str) -> DataFrame:
+    """Read the newest complete published result under ``root``."""
+    path = latest_batch_path(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no complete result under {root}")
+    return spark.read.parquet(path)

@@ -1,4 +1,8 @@
-"""Streaming jobs: log counts, course scores, view ingest, hourly views, daily learners."""
+"""Streaming jobs: log counts, course scores, view ingest, hourly views, daily learners.
+
+Counters publish their whole current result once per micro-batch under
+``<result>/batch=<id>``; ``read_result`` returns the newest complete one.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from edustats.functions.text import log_level
 from edustats.functions.times import log_time_parts, month_short_name, time_from_parts, utc_date, utc_hour_start
 from edustats.sources.files import LOG_CSV_SCHEMA, VIEW_FILE_SCHEMA
 from edustats.plans.views import IDENTITY, view_rows_typed
+from edustats.sources.sinks import publish_batch, read_published
 
 # Schema of the stored view table when views arrive as Parquet files.
 VIEW_TABLE_SCHEMA = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, source_file STRING"
@@ -34,10 +39,9 @@ def read_view_stream(spark: SparkSession, path: str, fmt: str = "csv",
     return reader.schema(VIEW_TABLE_SCHEMA).format(fmt).load(path)
 
 
-def _overwrite(path: str, sort_cols: list | None = None):
+def _publish(result: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.orderBy(*sort_cols) if sort_cols else batch
-        out.write.mode("overwrite").parquet(path)
+        publish_batch(batch, result, batch_id)
     return write
 
 
@@ -55,7 +59,7 @@ def stream_log_level_counts(spark: SparkSession, source: str, checkpoint: str, r
     """Lines per level as text log files arrive; the result table holds the current counts."""
     lines = spark.readStream.format("text").load(source).withColumnRenamed("value", "line")
     counts = lines.groupBy(log_level("line").alias("level")).agg(F.count(F.lit(1)).alias("total"))
-    return _start(counts, checkpoint, _overwrite(result), available_now=available_now)
+    return _start(counts, checkpoint, _publish(result), available_now=available_now)
 
 
 def stream_log_monthly_counts(spark: SparkSession, source: str, checkpoint: str, result: str,
@@ -69,8 +73,8 @@ def stream_log_monthly_counts(spark: SparkSession, source: str, checkpoint: str,
               .groupBy("level", "month_num", "month").agg(F.count(F.lit(1)).alias("total")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.orderBy(F.col("month_num").asc_nulls_first(), F.col("level").asc_nulls_first())
-         .select("level", "month", "total").coalesce(1).write.mode("overwrite").parquet(result))
+        publish_batch(batch.orderBy(F.col("month_num").asc_nulls_first(), F.col("level").asc_nulls_first())
+                      .select("level", "month", "total").coalesce(1), result, batch_id)
 
     return _start(counts, checkpoint, write, available_now=available_now)
 
@@ -99,8 +103,8 @@ def stream_course_scores(spark: SparkSession, views: DataFrame, chapters: DataFr
         scores = (batch.join(F.broadcast(sizes), "course_id")
                   .withColumn("points", completion_points(ratio))
                   .groupBy("course_id").agg(F.sum("points").cast("double").alias("score")))
-        scores.join(F.broadcast(title_rows), "course_id").select("course_id", "score", "title") \
-            .write.mode("overwrite").parquet(result)
+        publish_batch(scores.join(F.broadcast(title_rows), "course_id").select("course_id", "score", "title"),
+                      result, batch_id)
 
     return _start(seen, checkpoint, write, available_now=available_now)
 
@@ -118,8 +122,7 @@ def stream_view_ingest(spark: SparkSession, views: DataFrame, checkpoint: str, t
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         valid = F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull() & F.col("viewed_at").isNotNull()
-        (batch.where(~valid).withColumn("reason", F.lit("missing value"))
-         .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+        publish_batch(batch.where(~valid).withColumn("reason", F.lit("missing value")), quarantine, batch_id)
         fresh = (batch.where(valid).select(*IDENTITY).distinct()
                  .withColumn("view_date", utc_date("viewed_at")))
         try:
@@ -145,7 +148,7 @@ def stream_hourly_course_views(spark: SparkSession, views: DataFrame, chapters:
               .join(F.broadcast(course_of), "chapter_id")
               .groupBy("course_id", utc_hour_start("viewed_at").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("views")))
-    return _start(counts, checkpoint, _overwrite(result), available_now=available_now)
+    return _start(counts, checkpoint, _publish(result), available_now=available_now)
 
 
 def stream_daily_active_learners(spark: SparkSession, views: DataFrame, checkpoint: str, result: str,
@@ -160,8 +163,8 @@ def stream_daily_active_learners(spark: SparkSession, views: DataFrame, checkpoi
                 .agg(F.count(F.lit(1)).alias("n")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("view_date").agg(F.count("user_id").alias("learners"), F.sum("n").alias("views"))
-         .write.mode("overwrite").parquet(result))
+        publish_batch(batch.groupBy("view_date").agg(F.count("user_id").alias("learners"),
+                                                      F.sum("n").alias("views")), result, batch_id)
 
     return _start(per_user, checkpoint, write, available_now=available_now)
 
@@ -171,3 +174,8 @@ def run_until_done(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def read_result(spark: SparkSession, result: str) -> DataFrame:
+    """The newest complete result a streaming counter has published."""
+    return read_published(spark, result)

@@ -5,24 +5,24 @@ import os
 import pytest
 
 from edustats.plans import registry
-from edustats.plans.reference_sql import REFERENCE_SQL
-from oracle import compare
+from edustats.plans.expected_sql import EXPECTED_SQL
+from duckdb_check import compare
 
 ORDERED = {"log_monthly_counts", "log_monthly_counts_sql", "keyword_ranking", "keyword_ranking_derived",
            "exam_years_desc", "exam_first_rows", "top_courses_by_score", "log_messages_sorted"}
-BATCH = sorted(n for n in REFERENCE_SQL if hasattr(registry, n))
+BATCH = sorted(n for n in EXPECTED_SQL if hasattr(registry, n))
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_expected_sql(spark, sf_dir, name):
     df = getattr(registry, name)(spark, sf_dir)
-    assert compare(df, sf_dir, REFERENCE_SQL[name], ordered=name in ORDERED) == []
+    assert compare(df, sf_dir, EXPECTED_SQL[name], ordered=name in ORDERED) == []
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_matches_expected_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-row table folder next to the scale folders")
     df = getattr(registry, name)(spark, odd)
-    assert compare(df, odd, REFERENCE_SQL[name], ordered=name in ORDERED) == []
+    assert compare(df, odd, EXPECTED_SQL[name], ordered=name in ORDERED) == []

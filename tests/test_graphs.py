@@ -95,3 +95,42 @@ def test_course_co_view_components_threshold(spark):
     got = {r.course_id: (r.component_id, r.size) for r in
            graphs.course_co_view_components(spark, views, chapters, blocks=3).collect()}
     assert got == {1: (1, 2), 2: (1, 2), 3: (3, 1), 4: (4, 1)}
+
+
+def test_co_view_components_on_stored_tables(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from edustats.sources.tables import Tables
+
+    t = Tables(spark, sf_dir)
+    got = {r.course_id: (r.component_id, r.size) for r in
+           graphs.course_co_view_components(spark, t.chapter_views, t.chapters).collect()}
+    reached = (t.chapter_views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
+               .join(t.chapters.where(F.col("course_id").isNotNull()), "chapter_id")
+               .select("user_id", "course_id").distinct().collect())
+    by_user = {}
+    for r in reached:
+        by_user.setdefault(r.user_id, set()).add(r.course_id)
+    shared = {}
+    for courses in by_user.values():
+        ordered = sorted(courses)
+        for i, a in enumerate(ordered):
+            for b in ordered[i + 1:]:
+                shared[(a, b)] = shared.get((a, b), 0) + 1
+    parent = {c: c for cs in by_user.values() for c in cs}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for (a, b), n in shared.items():
+        if n >= 5:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for c in parent:
+        members.setdefault(find(c), []).append(c)
+    want = {c: (min(m), len(m)) for m in members.values() for c in m}
+    assert got == want

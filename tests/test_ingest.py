@@ -12,8 +12,10 @@ def test_view_files_ingest_from_csv(spark, scratch):
         fh.write("1,10,2024-01-01 00:10:00,extra\n1,10,2024-01-01 00:10:00\nx,10,2024-01-01 00:11:00\n2,,2024-01-01 00:12:00\n")
     with open(f"{src}/views-20240101-01-c000.csv", "w") as fh:
         fh.write("1,10,2024-01-01 00:10:00\n3,11,2024-01-01 00:30:00\n3,11,not a time\n")
-    for _ in range(2):   # a second run over the same files gives the same table
-        views.run_view_files_ingest(spark, f"{src}/*.csv", f"{scratch}/clean", f"{scratch}/quarantine")
+    views.run_view_files_ingest(spark, f"{src}/*.csv", f"{scratch}/clean", f"{scratch}/quarantine")
+    # A second run over the same files, replacing the first run's output, gives the same table.
+    views.run_view_files_ingest(spark, f"{src}/*.csv", f"{scratch}/clean", f"{scratch}/quarantine",
+                                mode="overwrite")
     clean = sorted((r.user_id, r.chapter_id, r.first_file, r.copies)
                    for r in spark.read.parquet(f"{scratch}/clean").collect())
     assert clean == [(1, 10, "views-20240101-00-c000.csv", 3), (3, 11, "views-20240101-01-c000.csv", 1)]
@@ -44,3 +46,36 @@ def test_exam_results_typed_from_csv(spark, scratch):
     assert typed == [(1, 7, "Math", 2010, 1, 59.7, "B")]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect())
     assert reasons == ["unreadable score", "unreadable year"]
+
+
+def test_writers_refuse_an_existing_folder(spark, scratch):
+    import pytest
+
+    from edustats.sources.sinks import write_table
+
+    df = spark.createDataFrame([(1,)], "x INT")
+    write_table(df, f"{scratch}/t")
+    with pytest.raises(Exception):
+        write_table(df, f"{scratch}/t")
+    write_table(df, f"{scratch}/t", mode="overwrite")
+    assert spark.read.parquet(f"{scratch}/t").count() == 1
+
+
+def test_subtitle_files_read_with_names_and_line_numbers(spark, scratch):
+    from edustats.plans import keywords
+
+    folder = f"{scratch}/srt"
+    os.makedirs(folder)
+    # Made-up subtitle files for the test: one with CRLF endings and a byte-order mark.
+    with open(f"{folder}/c0012-ch003-u1.srt", "w", newline="") as fh:
+        fh.write("﻿1\r\n00:00:00,000 --> 00:00:01,000\r\nHello there\r\n\r\n")
+    with open(f"{folder}/c0007-ch001-u0.srt", "w") as fh:
+        fh.write("1\n00:00:00,000 --> 00:00:02,000\nDon't re-run it\n")
+    lines = keywords.read_subtitle_files(spark, f"{folder}/*.srt")
+    got = sorted((r.file_name, r.course_id, r.line_no, r.line) for r in lines.collect())
+    assert got[:3] == [("c0007-ch001-u0.srt", 7, 1, "1"), ("c0007-ch001-u0.srt", 7, 2, "00:00:00,000 --> 00:00:02,000"),
+                       ("c0007-ch001-u0.srt", 7, 3, "Don't re-run it")]
+    assert [g[2] for g in got if g[1] == 12] == [1, 2, 3, 4]
+    summary = {r.file_name: r for r in keywords.subtitle_file_summary(lines).collect()}
+    assert summary["c0012-ch003-u1.srt"].crlf and summary["c0012-ch003-u1.srt"].bom
+    assert summary["c0007-ch001-u0.srt"].words == 3 and not summary["c0007-ch001-u0.srt"].crlf

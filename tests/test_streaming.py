@@ -27,7 +27,7 @@ def test_log_level_counts_restart(spark, scratch):
     jobs.run_until_done(jobs.stream_log_level_counts(spark, src, f"{scratch}/cp", f"{scratch}/out"))
     _write_lines(f"{src}/2.txt", second)
     jobs.run_until_done(jobs.stream_log_level_counts(spark, src, f"{scratch}/cp", f"{scratch}/out"))
-    got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()), key=repr)
+    got = sorted((tuple(r) for r in jobs.read_result(spark, f"{scratch}/out").collect()), key=repr)
     want = sorted((tuple(r) for r in logs.log_level_counts(
         spark.createDataFrame([(x,) for x in first + second], "line STRING")).collect()), key=repr)
     assert got == want
@@ -68,14 +68,14 @@ def test_view_streams_survive_restart_and_resends(spark, scratch):
     def rows(df):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
-    assert rows(spark.read.parquet(f"{scratch}/scores")) == rows(engagement.course_scores(every, chapters, titles))
+    assert rows(jobs.read_result(spark, f"{scratch}/scores")) == rows(engagement.course_scores(every, chapters, titles))
     table = spark.read.parquet(f"{scratch}/table").select("user_id", "chapter_id", "viewed_at", "view_date")
     want = batch_views.view_files_ingest(every).select("user_id", "chapter_id", "viewed_at", "view_date")
     assert rows(table) == rows(want)
     assert spark.read.parquet(f"{scratch}/q").count() == 2
-    daily = spark.read.parquet(f"{scratch}/daily").select("view_date", "learners", "views")
+    daily = jobs.read_result(spark, f"{scratch}/daily").select("view_date", "learners", "views")
     assert rows(daily) == rows(batch_views.daily_active_learners(every))
-    hourly = {(r.course_id, r.hour_start): r.views for r in spark.read.parquet(f"{scratch}/hourly").collect()}
+    hourly = {(r.course_id, r.hour_start): r.views for r in jobs.read_result(spark, f"{scratch}/hourly").collect()}
     # Rows with a known chapter and time: six at t in course 1 (repeats and
     # the row without a user included), one three days late; the row
     # without a time is ignored.
@@ -89,5 +89,5 @@ def test_log_monthly_counts_stream_of_csv(spark, scratch):
     with open(f"{src}/a.csv", "w") as fh:
         fh.write('level,datetime\nWARN,2016-12-31 04:19:32\n"WARN ",2015-4-21 14:32:21\n,junk\n')
     jobs.run_until_done(jobs.stream_log_monthly_counts(spark, src, f"{scratch}/cp", f"{scratch}/out"))
-    got = [tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    got = [tuple(r) for r in jobs.read_result(spark, f"{scratch}/out").collect()]
     assert got == [(None, None, 1), ("WARN ", "Apr", 1), ("WARN", "Dec", 1)]
