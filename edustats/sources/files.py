@@ -44,13 +44,13 @@ def scan_text_files_with_name(spark: SparkSession, path: str) -> DataFrame:
     kept; each file is one task, which suits many small files such as
     subtitles.
     """
-    whole = spark.read.option("wholetext", True).text(path)
+    whole = spark.read.text(path, wholetext=True)
     lines = F.split(F.col("value"), "\n", -1)
     # A trailing newline ends the last line; it does not start a new one.
     lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return (whole
-            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                    F.posexplode(lines).alias("pos", "line"))
+    named = whole.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                         lines.alias("lines"))
+    return (named.select("file_name", F.posexplode("lines").alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
