@@ -1,8 +1,10 @@
 """Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
-whose registers merge by maximum, so an estimate does not depend on how
-rows are spread over tasks. Quantiles use ``percentile_approx``, which
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): a
+group's sketch starts as a small exact list and only grows into its fixed
+register array for large groups, so many small groups stay cheap. Sketches
+merge by register maximum, so an estimate does not depend on how rows are
+spread over tasks. Quantiles use ``percentile_approx``, which
 returns values that occur in the data. Frequent items use mergeable
 Misra-Gries summaries built per task in Arrow batches.
 """
@@ -15,15 +17,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count estimates: 1% gives
-# estimates well inside a 5% bound.
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: 2^14 registers give a relative standard
+# error of about 0.8%, so estimates stay well inside a 5% bound.
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(col: str, rsd: float = DISTINCT_RSD):
-    return F.approx_count_distinct(col, rsd)
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-null values of ``col`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
 def _misra_gries_prune(counts: pd.Series, capacity: int) -> pd.Series:

@@ -10,7 +10,6 @@ word costs one row per task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,11 +117,6 @@ def read_subtitle_files(spark: SparkSession, path: str) -> DataFrame:
                         "line_no", "line")
 
 
-def idf(n_courses: int, df_count: int) -> float:
-    """Inverse course frequency ln(N / df)."""
-    return math.log(n_courses / df_count)
-
-
 # --- DuckDB statements of the results above (tables registered as views) ----
 
 _WORDS = r"""words AS (

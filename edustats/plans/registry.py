@@ -17,107 +17,351 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 
 # engagement
-def course_scores(spark, d): t = _t(spark, d); return engagement.course_scores(t.chapter_views, t.chapters, t.course_titles)
-def distinct_views(spark, d): return engagement.distinct_views(_t(spark, d).chapter_views)
-def chapters_per_course(spark, d): return engagement.chapters_per_course(_t(spark, d).chapters)
-def chapters_seen_per_learner_course(spark, d): t = _t(spark, d); return engagement.chapters_seen_per_learner_course(t.chapter_views, t.chapters)
-def learner_course_points(spark, d): t = _t(spark, d); return engagement.learner_course_points(t.chapter_views, t.chapters)
-def course_completion_distribution(spark, d): t = _t(spark, d); return engagement.course_completion_distribution(t.chapter_views, t.chapters)
-def top_courses_by_score(spark, d): t = _t(spark, d); return engagement.top_courses_by_score(t.chapter_views, t.chapters, t.course_titles)
-def course_scores_by_month(spark, d): t = _t(spark, d); return engagement.course_scores_by_month(t.chapter_views, t.chapters)
-def chapter_view_counts(spark, d): t = _t(spark, d); return engagement.chapter_view_counts(t.chapter_views, t.chapters)
-def course_dropoff(spark, d): t = _t(spark, d); return engagement.course_dropoff(t.chapter_views, t.chapters)
-def learner_engagement_summary(spark, d): t = _t(spark, d); return engagement.learner_engagement_summary(t.learners, t.chapter_views, t.chapters)
-def course_overview(spark, d): t = _t(spark, d); return engagement.course_overview(t.chapters, t.chapter_views, t.course_titles)
-def course_month_grid(spark, d): t = _t(spark, d); return engagement.course_month_grid(t.course_titles, t.chapter_views, t.chapters)
+def course_scores(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.course_scores(t.chapter_views, t.chapters, t.course_titles)
+
+
+def distinct_views(spark: SparkSession, d: str) -> DataFrame:
+    return engagement.distinct_views(_t(spark, d).chapter_views)
+
+
+def chapters_per_course(spark: SparkSession, d: str) -> DataFrame:
+    return engagement.chapters_per_course(_t(spark, d).chapters)
+
+
+def chapters_seen_per_learner_course(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.chapters_seen_per_learner_course(t.chapter_views, t.chapters)
+
+
+def learner_course_points(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.learner_course_points(t.chapter_views, t.chapters)
+
+
+def course_completion_distribution(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.course_completion_distribution(t.chapter_views, t.chapters)
+
+
+def top_courses_by_score(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.top_courses_by_score(t.chapter_views, t.chapters, t.course_titles)
+
+
+def course_scores_by_month(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.course_scores_by_month(t.chapter_views, t.chapters)
+
+
+def chapter_view_counts(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.chapter_view_counts(t.chapter_views, t.chapters)
+
+
+def course_dropoff(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.course_dropoff(t.chapter_views, t.chapters)
+
+
+def learner_engagement_summary(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.learner_engagement_summary(t.learners, t.chapter_views, t.chapters)
+
+
+def course_overview(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.course_overview(t.chapters, t.chapter_views, t.course_titles)
+
+
+def course_month_grid(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.course_month_grid(t.course_titles, t.chapter_views, t.chapters)
 
 
 # learners and catalog
-def learner_visits_inner(spark, d): t = _t(spark, d); return learners.learner_visits_inner(t.learners, t.chapter_views)
-def learner_visits_left(spark, d): t = _t(spark, d); return learners.learner_visits_left(t.learners, t.chapter_views)
-def learner_visits_right(spark, d): t = _t(spark, d); return learners.learner_visits_right(t.chapter_views, t.learners)
-def learner_visits_full(spark, d): t = _t(spark, d); return learners.learner_visits_full(t.chapter_views, t.learners)
-def catalog_validation(spark, d): t = _t(spark, d); return catalog.catalog_validation(t.chapters, t.course_titles)
-def table_row_counts(spark, d):
+def learner_visits_inner(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return learners.learner_visits_inner(t.learners, t.chapter_views)
+
+
+def learner_visits_left(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return learners.learner_visits_left(t.learners, t.chapter_views)
+
+
+def learner_visits_right(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return learners.learner_visits_right(t.chapter_views, t.learners)
+
+
+def learner_visits_full(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return learners.learner_visits_full(t.chapter_views, t.learners)
+
+
+def catalog_validation(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return catalog.catalog_validation(t.chapters, t.course_titles)
+
+
+def table_row_counts(spark: SparkSession, d: str) -> DataFrame:
     t = _t(spark, d)
     return catalog.table_row_counts({name: getattr(t, name) for name in PLATFORM_TABLES})
 
 
 # views
-def view_files_ingest(spark, d): return views.view_files_ingest(_t(spark, d).chapter_views)
-def unknown_chapter_views(spark, d): t = _t(spark, d); return views.unknown_chapter_views(t.chapter_views, t.chapters)
-def late_view_report(spark, d): return views.late_view_report(_t(spark, d).chapter_views)
-def duplicate_view_report(spark, d): return views.duplicate_view_report(_t(spark, d).chapter_views)
-def view_sessions(spark, d): return views.view_sessions(_t(spark, d).chapter_views)
-def daily_active_learners(spark, d): return views.daily_active_learners(_t(spark, d).chapter_views)
-def view_sample(spark, d): return views.view_sample(_t(spark, d).chapter_views)
+def view_files_ingest(spark: SparkSession, d: str) -> DataFrame:
+    return views.view_files_ingest(_t(spark, d).chapter_views)
+
+
+def unknown_chapter_views(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return views.unknown_chapter_views(t.chapter_views, t.chapters)
+
+
+def late_view_report(spark: SparkSession, d: str) -> DataFrame:
+    return views.late_view_report(_t(spark, d).chapter_views)
+
+
+def duplicate_view_report(spark: SparkSession, d: str) -> DataFrame:
+    return views.duplicate_view_report(_t(spark, d).chapter_views)
+
+
+def view_sessions(spark: SparkSession, d: str) -> DataFrame:
+    return views.view_sessions(_t(spark, d).chapter_views)
+
+
+def daily_active_learners(spark: SparkSession, d: str) -> DataFrame:
+    return views.daily_active_learners(_t(spark, d).chapter_views)
+
+
+def view_sample(spark: SparkSession, d: str) -> DataFrame:
+    return views.view_sample(_t(spark, d).chapter_views)
 
 
 # logs
-def log_monthly_counts(spark, d): return logs.log_monthly_counts(_t(spark, d).log_entries)
-def log_monthly_counts_sql(spark, d): return logs.log_monthly_counts_sql(spark, _t(spark, d).log_entries)
-def log_month_name_counts(spark, d): return logs.log_month_name_counts(_t(spark, d).log_entries)
-def log_month_pivot(spark, d): return logs.log_month_pivot(_t(spark, d).log_entries)
-def log_datetime_non_null_counts(spark, d): return logs.log_datetime_non_null_counts(_t(spark, d).log_entries)
-def log_level_year_month_counts(spark, d): return logs.log_level_year_month_counts(_t(spark, d).log_entries)
-def log_error_share_by_month(spark, d): return logs.log_error_share_by_month(_t(spark, d).log_entries)
-def log_entries_ingest(spark, d): return logs.log_entries_ingest(_t(spark, d).log_entries)
-def log_level_counts(spark, d): return logs.log_level_counts(_t(spark, d).log_lines)
-def log_level_report(spark, d): return logs.log_level_report(_t(spark, d).log_lines)
-def log_line_fields(spark, d): return logs.log_line_fields(_t(spark, d).log_lines)
-def log_messages_sorted(spark, d): return logs.log_messages_sorted(_t(spark, d).log_lines)
-def content_tokens(spark, d): return logs.content_tokens(_t(spark, d).log_lines)
-def log_component_counts(spark, d): return logs.log_component_counts(_t(spark, d).log_lines)
+def log_monthly_counts(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_monthly_counts(_t(spark, d).log_entries)
+
+
+def log_monthly_counts_sql(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_monthly_counts_sql(spark, _t(spark, d).log_entries)
+
+
+def log_month_name_counts(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_month_name_counts(_t(spark, d).log_entries)
+
+
+def log_month_pivot(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_month_pivot(_t(spark, d).log_entries)
+
+
+def log_datetime_non_null_counts(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_datetime_non_null_counts(_t(spark, d).log_entries)
+
+
+def log_level_year_month_counts(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_level_year_month_counts(_t(spark, d).log_entries)
+
+
+def log_error_share_by_month(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_error_share_by_month(_t(spark, d).log_entries)
+
+
+def log_entries_ingest(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_entries_ingest(_t(spark, d).log_entries)
+
+
+def log_level_counts(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_level_counts(_t(spark, d).log_lines)
+
+
+def log_level_report(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_level_report(_t(spark, d).log_lines)
+
+
+def log_line_fields(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_line_fields(_t(spark, d).log_lines)
+
+
+def log_messages_sorted(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_messages_sorted(_t(spark, d).log_lines)
+
+
+def content_tokens(spark: SparkSession, d: str) -> DataFrame:
+    return logs.content_tokens(_t(spark, d).log_lines)
+
+
+def log_component_counts(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_component_counts(_t(spark, d).log_lines)
 
 
 # exams
-def exam_score_roots(spark, d): return exams.exam_score_roots(_t(spark, d).exam_results)
-def exam_pass_rate_by_subject_year(spark, d): return exams.exam_pass_rate_by_subject_year(_t(spark, d).exam_results)
-def exam_center_ranking(spark, d): return exams.exam_center_ranking(_t(spark, d).exam_results)
-def exam_grade_distribution(spark, d): return exams.exam_grade_distribution(_t(spark, d).exam_results)
-def exam_median_score_by_subject(spark, d): return exams.exam_median_score_by_subject(_t(spark, d).exam_results)
-def exam_subject_year_rollup(spark, d): return exams.exam_subject_year_rollup(_t(spark, d).exam_results)
-def exam_student_best_scores(spark, d): return exams.exam_student_best_scores(_t(spark, d).exam_results)
-def exam_duplicate_results(spark, d): return exams.exam_duplicate_results(_t(spark, d).exam_results)
-def exam_results_typed(spark, d): return exams.exam_results_typed(_t(spark, d).exam_results)
-def exam_pass_flags(spark, d): return exams.exam_pass_flags(_t(spark, d).exam_results)
-def exam_pass_flags_udf(spark, d):
+def exam_score_roots(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_score_roots(_t(spark, d).exam_results)
+
+
+def exam_pass_rate_by_subject_year(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_pass_rate_by_subject_year(_t(spark, d).exam_results)
+
+
+def exam_center_ranking(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_center_ranking(_t(spark, d).exam_results)
+
+
+def exam_grade_distribution(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_grade_distribution(_t(spark, d).exam_results)
+
+
+def exam_median_score_by_subject(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_median_score_by_subject(_t(spark, d).exam_results)
+
+
+def exam_subject_year_rollup(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_subject_year_rollup(_t(spark, d).exam_results)
+
+
+def exam_student_best_scores(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_student_best_scores(_t(spark, d).exam_results)
+
+
+def exam_duplicate_results(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_duplicate_results(_t(spark, d).exam_results)
+
+
+def exam_results_typed(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_results_typed(_t(spark, d).exam_results)
+
+
+def exam_pass_flags(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_pass_flags(_t(spark, d).exam_results)
+
+
+def exam_pass_flags_udf(spark: SparkSession, d: str) -> DataFrame:
     name = exams.register_pass_test(spark)
     return exams.exam_pass_flags_by_name(_t(spark, d).exam_results, name)
-def exam_score_stats(spark, d): return exams.exam_score_stats(_t(spark, d).exam_results)
-def exam_year_pivot(spark, d): return exams.exam_year_pivot(_t(spark, d).exam_results)
-def modern_art_since_2007(spark, d): return exams.modern_art_since_2007(_t(spark, d).exam_results)
-def modern_art_since_2007_by_row(spark, d): return exams.modern_art_since_2007_by_row(_t(spark, d).exam_results)
-def art_or_g_subjects_since_2007(spark, d): return exams.art_or_g_subjects_since_2007(_t(spark, d).exam_results)
-def exam_years_desc(spark, d): return exams.exam_years_desc(_t(spark, d).exam_results)
-def exam_first_rows(spark, d): return exams.exam_first_rows(_t(spark, d).exam_results)
-def exam_score_sum(spark, d): return exams.exam_score_sum(_t(spark, d).exam_results)
+def exam_score_stats(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_score_stats(_t(spark, d).exam_results)
+
+
+def exam_year_pivot(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_year_pivot(_t(spark, d).exam_results)
+
+
+def modern_art_since_2007(spark: SparkSession, d: str) -> DataFrame:
+    return exams.modern_art_since_2007(_t(spark, d).exam_results)
+
+
+def modern_art_since_2007_by_row(spark: SparkSession, d: str) -> DataFrame:
+    return exams.modern_art_since_2007_by_row(_t(spark, d).exam_results)
+
+
+def art_or_g_subjects_since_2007(spark: SparkSession, d: str) -> DataFrame:
+    return exams.art_or_g_subjects_since_2007(_t(spark, d).exam_results)
+
+
+def exam_years_desc(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_years_desc(_t(spark, d).exam_results)
+
+
+def exam_first_rows(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_first_rows(_t(spark, d).exam_results)
+
+
+def exam_score_sum(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_score_sum(_t(spark, d).exam_results)
 
 
 # keywords
-def subtitle_words(spark, d): return keywords.subtitle_words(_t(spark, d).subtitle_lines)
-def keyword_ranking(spark, d): t = _t(spark, d); return keywords.keyword_ranking(t.subtitle_lines, t.boring_words)
-def stopword_derive(spark, d): return keywords.stopword_derive(_t(spark, d).subtitle_lines)
-def keyword_ranking_derived(spark, d): return keywords.keyword_ranking_derived(_t(spark, d).subtitle_lines)
-def boring_word_occurrences(spark, d): t = _t(spark, d); return keywords.boring_word_occurrences(t.subtitle_lines, t.boring_words)
-def keyword_ranking_per_course(spark, d): t = _t(spark, d); return keywords.keyword_ranking_per_course(t.subtitle_lines, t.boring_words)
-def course_distinctive_keywords(spark, d): return keywords.course_distinctive_keywords(_t(spark, d).subtitle_lines)
-def subtitle_file_summary(spark, d): return keywords.subtitle_file_summary(_t(spark, d).subtitle_lines)
+def subtitle_words(spark: SparkSession, d: str) -> DataFrame:
+    return keywords.subtitle_words(_t(spark, d).subtitle_lines)
+
+
+def keyword_ranking(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return keywords.keyword_ranking(t.subtitle_lines, t.boring_words)
+
+
+def stopword_derive(spark: SparkSession, d: str) -> DataFrame:
+    return keywords.stopword_derive(_t(spark, d).subtitle_lines)
+
+
+def keyword_ranking_derived(spark: SparkSession, d: str) -> DataFrame:
+    return keywords.keyword_ranking_derived(_t(spark, d).subtitle_lines)
+
+
+def boring_word_occurrences(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return keywords.boring_word_occurrences(t.subtitle_lines, t.boring_words)
+
+
+def keyword_ranking_per_course(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return keywords.keyword_ranking_per_course(t.subtitle_lines, t.boring_words)
+
+
+def course_distinctive_keywords(spark: SparkSession, d: str) -> DataFrame:
+    return keywords.course_distinctive_keywords(_t(spark, d).subtitle_lines)
+
+
+def subtitle_file_summary(spark: SparkSession, d: str) -> DataFrame:
+    return keywords.subtitle_file_summary(_t(spark, d).subtitle_lines)
 
 
 # estimates
-def approx_daily_active_learners(spark, d): return estimates.approx_daily_active_learners(_t(spark, d).chapter_views)
-def approx_chapter_viewers(spark, d): return estimates.approx_chapter_viewers(_t(spark, d).chapter_views)
-def approx_exam_score_quartiles(spark, d): return estimates.approx_exam_score_quartiles(_t(spark, d).exam_results)
-def approx_course_distinct_words(spark, d): return estimates.approx_course_distinct_words(_t(spark, d).subtitle_lines)
-def approx_top_keywords(spark, d): t = _t(spark, d); return estimates.approx_top_keywords(t.subtitle_lines, t.boring_words)
+def approx_daily_active_learners(spark: SparkSession, d: str) -> DataFrame:
+    return estimates.approx_daily_active_learners(_t(spark, d).chapter_views)
+
+
+def approx_chapter_viewers(spark: SparkSession, d: str) -> DataFrame:
+    return estimates.approx_chapter_viewers(_t(spark, d).chapter_views)
+
+
+def approx_exam_score_quartiles(spark: SparkSession, d: str) -> DataFrame:
+    return estimates.approx_exam_score_quartiles(_t(spark, d).exam_results)
+
+
+def approx_course_distinct_words(spark: SparkSession, d: str) -> DataFrame:
+    return estimates.approx_course_distinct_words(_t(spark, d).subtitle_lines)
+
+
+def approx_top_keywords(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return estimates.approx_top_keywords(t.subtitle_lines, t.boring_words)
 
 
 # graphs and models
-def chapter_transition_rank(spark, d): return graphs.chapter_transition_rank(spark, _t(spark, d).chapter_views)
-def course_co_view_components(spark, d): t = _t(spark, d); return graphs.course_co_view_components(spark, t.chapter_views, t.chapters)
-def learner_segments(spark, d): t = _t(spark, d); return models.learner_segments(t.chapter_views, t.chapters, t.learners)
-def course_topic_clusters(spark, d): t = _t(spark, d); return models.course_topic_clusters(t.subtitle_lines, t.boring_words)
-def course_recommendations(spark, d): t = _t(spark, d); return models.course_recommendations(t.chapter_views, t.chapters, t.course_titles)
-def course_completion_predictor(spark, d): t = _t(spark, d); return models.course_completion_predictor(t.chapter_views, t.chapters)
-def log_level_classifier(spark, d): return models.log_level_classifier(_t(spark, d).log_lines)
+def chapter_transition_rank(spark: SparkSession, d: str) -> DataFrame:
+    return graphs.chapter_transition_rank(spark, _t(spark, d).chapter_views)
+
+
+def course_co_view_components(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return graphs.course_co_view_components(spark, t.chapter_views, t.chapters)
+
+
+def learner_segments(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return models.learner_segments(t.chapter_views, t.chapters, t.learners)
+
+
+def course_topic_clusters(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return models.course_topic_clusters(t.subtitle_lines, t.boring_words)
+
+
+def course_recommendations(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return models.course_recommendations(t.chapter_views, t.chapters, t.course_titles)
+
+
+def course_completion_predictor(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return models.course_completion_predictor(t.chapter_views, t.chapters)
+
+
+def log_level_classifier(spark: SparkSession, d: str) -> DataFrame:
+    return models.log_level_classifier(_t(spark, d).log_lines)
+
