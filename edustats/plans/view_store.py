@@ -2,8 +2,9 @@
 
 The store lives in one folder:
 
-- ``events/merge=<n>``: the distinct (user, chapter, time) views first seen
-  in merge n, so a re-sent row is never counted twice;
+- ``events/view_date=<d>/merge=<n>``: the distinct (user, chapter, time)
+  views first seen in merge n, so a re-sent row is never counted twice; a
+  merge reads only the view dates its new rows fall on;
 - ``summary/v=<n>``: the store after merge n, one row per (user, chapter);
 - ``merged/merge=<n>``: the delivery files folded in by merge n.
 
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edustats.functions.times import utc_date
+
 STORE_COLUMNS = ("user_id", "chapter_id", "first_viewed_at", "last_viewed_at", "views", "last_file")
 
 
@@ -70,13 +73,18 @@ def merge_view_files(spark: SparkSession, store: str, delivered: DataFrame) -> i
             .join(F.broadcast(done), "source_file", "left_anti"))
     valid = rows.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
                        & F.col("viewed_at").isNotNull())
-    fresh = valid.select("user_id", "chapter_id", "viewed_at").distinct()
+    fresh = (valid.select("user_id", "chapter_id", "viewed_at").distinct()
+             .withColumn("view_date", utc_date("viewed_at")))
     if versions:
+        dates = fresh.select("view_date").distinct()
+        # Joining on the partition column lets Spark prune the stored events
+        # to the dates of this merge's rows.
         seen = (spark.read.parquet(f"{store}/events").where(F.col("merge") <= versions[-1])
-                .select("user_id", "chapter_id", "viewed_at"))
-        fresh = fresh.join(seen, ["user_id", "chapter_id", "viewed_at"], "left_anti")
+                .join(F.broadcast(dates), "view_date")
+                .select("user_id", "chapter_id", "viewed_at", "view_date"))
+        fresh = fresh.join(seen, ["user_id", "chapter_id", "viewed_at", "view_date"], "left_anti")
     fresh.withColumn("merge", F.lit(version)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("merge").parquet(f"{store}/events")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("view_date", "merge").parquet(f"{store}/events")
     (rows.select("source_file").distinct().withColumn("merge", F.lit(version)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("merge").parquet(f"{store}/merged"))
     new_events = (spark.read.parquet(f"{store}/events").where(F.col("merge") == version)
