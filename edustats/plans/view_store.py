@@ -5,12 +5,15 @@ The store lives in one folder:
 - ``events/view_date=<d>/merge=<n>``: the distinct (user, chapter, time)
   views first seen in merge n, so a re-sent row is never counted twice; a
   merge reads only the view dates its new rows fall on;
-- ``summary/v=<n>``: the store after merge n, one row per (user, chapter);
+- ``summary/v=<n>/bucket=<b>``: the new rows of learner bucket b after
+  merge n, one row per (user, chapter); a merge writes only the buckets it
+  touches, and a bucket's current rows are those of its newest version;
 - ``merged/merge=<n>``: the delivery files folded in by merge n.
 
 A merge writes its events and file list first and its summary version
 last; readers only trust merges whose summary version is complete
-(``_SUCCESS``). A merge that failed half way is simply run again: it
+(``_SUCCESS``), so the cost of a merge follows the size of the delivery,
+not the size of the store. A merge that failed half way is simply run again: it
 rewrites its own ``merge=<n>`` folders. Files already listed as merged are
 skipped, so merging a file twice changes nothing.
 """
@@ -39,13 +42,38 @@ def _complete_versions(spark: SparkSession, store: str) -> list[int]:
     return sorted(versions)
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The latest complete version of the store (empty before the first merge)."""
-    versions = _complete_versions(spark, store)
-    if not versions:
-        return spark.createDataFrame([], "user_id BIGINT, chapter_id BIGINT, first_viewed_at TIMESTAMP, "
-                                         "last_viewed_at TIMESTAMP, views BIGINT, last_file STRING")
-    return spark.read.parquet(f"{store}/summary/v={versions[-1]}")
+# Number of learner buckets the summary is split into.
+SUMMARY_BUCKETS = 64
+_EMPTY_STORE = ("user_id BIGINT, chapter_id BIGINT, first_viewed_at TIMESTAMP, "
+                "last_viewed_at TIMESTAMP, views BIGINT, last_file STRING")
+
+
+def _bucket_of(col: str = "user_id", buckets: int = SUMMARY_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _bucket_paths(spark: SparkSession, store: str, buckets=None) -> list[str]:
+    """Newest complete version folder of every bucket (optionally only the given buckets)."""
+    jvm = spark.sparkContext._jvm
+    latest: dict[int, str] = {}
+    for v in _complete_versions(spark, store):
+        path = jvm.org.apache.hadoop.fs.Path(f"{store}/summary/v={v}")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("bucket="):
+                latest[int(name[len("bucket="):])] = f"{store}/summary/v={v}/{name}"
+    wanted = latest if buckets is None else {b: p for b, p in latest.items() if b in set(buckets)}
+    return [wanted[b] for b in sorted(wanted)]
+
+
+def read_store(spark: SparkSession, store: str, buckets=None) -> DataFrame:
+    """The current store (empty before the first merge), optionally limited to some buckets."""
+    paths = _bucket_paths(spark, store, buckets)
+    if not paths:
+        return spark.createDataFrame([], _EMPTY_STORE)
+    return (spark.read.option("basePath", f"{store}/summary").parquet(*paths)
+            .select(*STORE_COLUMNS))
 
 
 def merged_files(spark: SparkSession, store: str) -> DataFrame:
@@ -91,15 +119,18 @@ def merge_view_files(spark: SparkSession, store: str, delivered: DataFrame) -> i
                   .groupBy("user_id", "chapter_id").agg(F.count(F.lit(1)).alias("new_views")))
     touched = valid.groupBy("user_id", "chapter_id").agg(
         F.min("viewed_at").alias("lo"), F.max("viewed_at").alias("hi"), F.max("source_file").alias("file"))
-    old = read_store(spark, store)
+    # Only the learner buckets this delivery touches are read and rewritten.
+    buckets = [r["b"] for r in touched.select(_bucket_of().alias("b")).distinct().collect()]
+    old = read_store(spark, store, buckets)
     keys = ["user_id", "chapter_id"]
     merged = (old.join(touched, keys, "full").join(new_events, keys, "left")
               .select(*keys,
                       F.least("first_viewed_at", "lo").alias("first_viewed_at"),
                       F.greatest("last_viewed_at", "hi").alias("last_viewed_at"),
                       (F.coalesce("views", F.lit(0)) + F.coalesce("new_views", F.lit(0))).cast("bigint").alias("views"),
-                      F.greatest("last_file", "file").alias("last_file")))
-    merged.write.mode("overwrite").parquet(f"{store}/summary/v={version}")
+                      F.greatest("last_file", "file").alias("last_file"))
+              .withColumn("bucket", _bucket_of()))
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/summary/v={version}")
     return version
 
 
