@@ -39,6 +39,11 @@ def _fs(spark, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark, path: str) -> bool:
+    _, hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def publish_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Publish one complete result under ``root/batch=<id>``.
 

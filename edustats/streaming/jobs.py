@@ -15,7 +15,7 @@ from edustats.functions.text import log_level
 from edustats.functions.times import log_time_parts, month_short_name, time_from_parts, utc_date, utc_hour_start
 from edustats.sources.files import LOG_CSV_SCHEMA, VIEW_FILE_SCHEMA
 from edustats.plans.views import IDENTITY, view_rows_typed
-from edustats.sources.sinks import publish_batch, read_published
+from edustats.sources.sinks import path_exists, publish_batch, read_published
 
 # Schema of the stored view table when views arrive as Parquet files.
 VIEW_TABLE_SCHEMA = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, source_file STRING"
@@ -125,11 +125,8 @@ def stream_view_ingest(spark: SparkSession, views: DataFrame, checkpoint: str, t
         publish_batch(batch.where(~valid).withColumn("reason", F.lit("missing value")), quarantine, batch_id)
         fresh = (batch.where(valid).select(*IDENTITY).distinct()
                  .withColumn("view_date", utc_date("viewed_at")))
-        try:
+        if path_exists(spark, table):
             stored = spark.read.parquet(table).select(*IDENTITY, "view_date")
-        except Exception:
-            stored = None
-        if stored is not None:
             dates = fresh.select("view_date").distinct()
             existing = stored.join(F.broadcast(dates), "view_date")
             fresh = fresh.join(existing, [*IDENTITY, "view_date"], "left_anti")
@@ -155,18 +152,45 @@ def stream_daily_active_learners(spark: SparkSession, views: DataFrame, checkpoi
                                  available_now: bool = True) -> StreamingQuery:
     """Exact distinct learners and view rows per UTC day as files arrive.
 
-    State is one counter per (day, learner); each micro-batch folds it into
-    per-day figures and overwrites the result table.
+    The stored tables are the state, not the streaming state store:
+
+    - ``<result>/keys/view_date=<d>/batch=<id>``: the (day, learner) pairs a
+      batch saw first;
+    - ``<result>/deltas/batch=<id>``: per day, the new learners and the view
+      rows of that batch.
+
+    A batch finds its new pairs by an anti join against the pairs of
+    earlier batches on its own days only, so its cost follows the delivery,
+    not the history. A replayed batch ignores its own earlier attempt
+    (only smaller batch ids count as history) and rewrites the same
+    folders. The published result is the sum of the deltas per day.
     """
-    per_user = (views.where(F.col("viewed_at").isNotNull())
-                .groupBy(utc_date("viewed_at").alias("view_date"), "user_id")
-                .agg(F.count(F.lit(1)).alias("n")))
+    timed = views.where(F.col("viewed_at").isNotNull()).select(
+        utc_date("viewed_at").alias("view_date"), "user_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch.groupBy("view_date").agg(F.count("user_id").alias("learners"),
-                                                      F.sum("n").alias("views")), result, batch_id)
+        batch = batch.persist()
+        pairs = batch.where(F.col("user_id").isNotNull()).select("view_date", "user_id").distinct()
+        days = pairs.select("view_date").distinct()
+        if path_exists(spark, f"{result}/keys"):
+            earlier = (spark.read.parquet(f"{result}/keys").where(F.col("batch") < batch_id)
+                       .join(F.broadcast(days), "view_date").select("view_date", "user_id"))
+            pairs = pairs.join(earlier, ["view_date", "user_id"], "left_anti")
+        (pairs.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("view_date", "batch")
+         .parquet(f"{result}/keys"))
+        new_learners = pairs.groupBy("view_date").agg(F.count(F.lit(1)).alias("learners"))
+        rows = batch.groupBy("view_date").agg(F.count(F.lit(1)).alias("views"))
+        delta = rows.join(new_learners, "view_date", "left").select(
+            "view_date", F.coalesce("learners", F.lit(0)).cast("bigint").alias("learners"), "views")
+        publish_batch(delta, f"{result}/deltas", batch_id)
+        deltas = spark.read.parquet(f"{result}/deltas").where(F.col("batch") <= batch_id)
+        current = deltas.groupBy("view_date").agg(F.sum("learners").cast("bigint").alias("learners"),
+                                                  F.sum("views").cast("bigint").alias("views"))
+        publish_batch(current, result, batch_id)
+        batch.unpersist()
 
-    return _start(per_user, checkpoint, write, available_now=available_now)
+    return _start(timed, checkpoint, write, mode="append", available_now=available_now)
 
 
 def run_until_done(query: StreamingQuery) -> None:
