@@ -79,34 +79,83 @@ def stream_log_monthly_counts(spark: SparkSession, source: str, checkpoint: str,
     return _start(counts, checkpoint, write, available_now=available_now)
 
 
+# Learner buckets of the course-score state tables.
+STATE_BUCKETS = 64
+
+
 def stream_course_scores(spark: SparkSession, views: DataFrame, chapters: DataFrame, titles: DataFrame,
                          checkpoint: str, result: str, available_now: bool = True) -> StreamingQuery:
     """Course scores kept current as view files arrive.
 
-    State: the distinct (user, chapter) pairs (deduplicated however late a
-    repeat arrives) and the per-(user, course) chapter counts. Each
-    micro-batch turns the counts into points and course scores against the
-    static catalog and titles, and overwrites the result table.
+    The stored tables are the state, split by learner bucket:
+
+    - ``<result>/pairs/bucket=<b>/batch=<id>``: (learner, chapter) pairs a
+      batch saw first, so a repeat counts once however late it arrives;
+    - ``<result>/seen/bucket=<b>/batch=<id>``: increments of each learner's
+      count of seen catalog rows per course;
+    - ``<result>/deltas/batch=<id>``: the change of each course's score.
+
+    A batch reads only the buckets of its own learners, computes their old
+    and new points per course, and records the difference. A replayed
+    batch ignores its own earlier attempt (only smaller batch ids count as
+    history) and rewrites the same folders. The published result is the
+    sum of the score deltas per course, joined to every title row.
     """
     copies = (chapters.where(F.col("course_id").isNotNull() & F.col("chapter_id").isNotNull())
               .groupBy("chapter_id", "course_id").agg(F.count(F.lit(1)).alias("copies")))
     sizes = (chapters.where(F.col("course_id").isNotNull())
              .groupBy("course_id").agg(F.count(F.lit(1)).alias("total")))
-    pairs = (views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
-             .select("user_id", "chapter_id").dropDuplicates(["user_id", "chapter_id"]))
-    seen = (pairs.join(F.broadcast(copies), "chapter_id")
-            .groupBy("user_id", "course_id").agg(F.sum("copies").alias("seen")))
     title_rows = titles.select("course_id", "title")
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(STATE_BUCKETS)).cast("int")
+    pairs_in = (views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
+                .select("user_id", "chapter_id"))
+
+    def history(name: str, buckets: DataFrame, batch_id: int):
+        if not path_exists(spark, f"{result}/{name}"):
+            return None
+        return (spark.read.parquet(f"{result}/{name}").where(F.col("batch") < batch_id)
+                .join(F.broadcast(buckets), "bucket"))
+
+    def points(seen_col: str):
+        return F.coalesce(completion_points((F.col(seen_col) / F.col("total")).cast("double")), F.lit(0.0))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ratio = (F.col("seen") / F.col("total")).cast("double")
-        scores = (batch.join(F.broadcast(sizes), "course_id")
-                  .withColumn("points", completion_points(ratio))
-                  .groupBy("course_id").agg(F.sum("points").cast("double").alias("score")))
-        publish_batch(scores.join(F.broadcast(title_rows), "course_id").select("course_id", "score", "title"),
-                      result, batch_id)
-
-    return _start(seen, checkpoint, write, available_now=available_now)
+        fresh = batch.distinct().withColumn("bucket", bucket)
+        buckets = fresh.select("bucket").distinct()
+        earlier = history("pairs", buckets, batch_id)
+        if earlier is not None:
+            fresh = fresh.join(earlier.select("bucket", "user_id", "chapter_id"),
+                               ["bucket", "user_id", "chapter_id"], "left_anti")
+        fresh = fresh.persist()
+        (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(f"{result}/pairs"))
+        added = (fresh.join(F.broadcast(copies), "chapter_id")
+                 .groupBy("bucket", "user_id", "course_id").agg(F.sum("copies").alias("added")))
+        (added.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(f"{result}/seen"))
+        before = history("seen", buckets, batch_id)
+        if before is None:
+            old = added.select("user_id", "course_id", F.lit(0).cast("bigint").alias("old_seen"))
+        else:
+            old = (before.join(added.select("user_id", "course_id"), ["user_id", "course_id"])
+                   .groupBy("user_id", "course_id").agg(F.sum("added").alias("old_seen")))
+        change = (added.join(old, ["user_id", "course_id"], "left")
+                  .withColumn("old_seen", F.coalesce("old_seen", F.lit(0)))
+                  .withColumn("new_seen", F.col("old_seen") + F.col("added"))
+                  .join(F.broadcast(sizes), "course_id")
+                  .withColumn("delta", points("new_seen") - F.when(F.col("old_seen") > 0, points("old_seen"))
+                              .otherwise(F.lit(0.0)))
+                  .withColumn("learner", (F.col("old_seen") == 0).cast("bigint")))
+        deltas = change.groupBy("course_id").agg(F.sum("delta").alias("delta"), F.sum("learner").alias("learners"))
+        publish_batch(deltas, f"{result}/deltas", batch_id)
+        fresh.unpersist()
+        totals = (spark.read.parquet(f"{result}/deltas").where(F.col("batch") <= batch_id)
+                  .groupBy("course_id").agg(F.sum("delta").alias("score"), F.sum("learners").alias("learners"))
+                  .where(F.col("learners") > 0))
+        publish_batch(totals.join(F.broadcast(title_rows), "course_id")
+                      .select("course_id", F.col("score").cast("double").alias("score"), "title"), result, batch_id)
+
+    return _start(pairs_in, checkpoint, write, mode="append", available_now=available_now)
 
 
 def stream_view_ingest(spark: SparkSession, views: DataFrame, checkpoint: str, table: str,
