@@ -91,3 +91,21 @@ def test_log_monthly_counts_stream_of_csv(spark, scratch):
     jobs.run_until_done(jobs.stream_log_monthly_counts(spark, src, f"{scratch}/cp", f"{scratch}/out"))
     got = [tuple(r) for r in jobs.read_result(spark, f"{scratch}/out").collect()]
     assert got == [(None, None, 1), ("WARN ", "Apr", 1), ("WARN", "Dec", 1)]
+
+
+def test_view_ingest_stream_of_delivery_csv(spark, scratch):
+    import os
+
+    src = f"{scratch}/deliveries"
+    os.makedirs(src)
+    with open(f"{src}/views-20240301-10-c000.csv", "w") as fh:
+        fh.write("1,10,2024-03-01 09:55:00,extra\n1,10,2024-03-01 09:55:00\nx,10,2024-03-01 09:56:00\n")
+    stream = jobs.read_view_stream(spark, src, fmt="csv")
+    jobs.run_until_done(jobs.stream_view_ingest(spark, stream, f"{scratch}/cp", f"{scratch}/table", f"{scratch}/q"))
+    with open(f"{src}/views-20240301-11-c001.csv", "w") as fh:
+        fh.write("1,10,2024-03-01 09:55:00\n2,11,2024-03-01 10:30:00\n")
+    stream = jobs.read_view_stream(spark, src, fmt="csv")
+    jobs.run_until_done(jobs.stream_view_ingest(spark, stream, f"{scratch}/cp", f"{scratch}/table", f"{scratch}/q"))
+    rows = sorted((r.user_id, r.chapter_id, str(r.view_date)) for r in spark.read.parquet(f"{scratch}/table").collect())
+    assert rows == [(1, 10, "2024-03-01"), (2, 11, "2024-03-01")]
+    assert spark.read.parquet(f"{scratch}/q").count() == 1
