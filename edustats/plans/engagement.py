@@ -237,6 +237,25 @@ def course_month_grid(titles: DataFrame, views: DataFrame, chapters: DataFrame)
 
 
 
+
+def course_weekly_active_learners(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Distinct learners and view rows per course and UTC week (weeks start on Monday).
+
+    A view counts once for each course that lists its chapter. Learners are
+    counted in two steps, (course, week, learner) then (course, week), so a
+    hot course or account is pre-aggregated on every task.
+    """
+    course_of = broadcast_if_bounded(
+        chapters.where(F.col("course_id").isNotNull() & F.col("chapter_id").isNotNull())
+        .select("chapter_id", "course_id").distinct())
+    week = F.date_trunc("week", utc_date("viewed_at").cast("timestamp")).cast("date")
+    per_learner = (views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull())
+                   .select("chapter_id", "user_id", week.alias("week_start"))
+                   .join(course_of, "chapter_id")
+                   .groupBy("course_id", "week_start", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    return per_learner.groupBy("course_id", "week_start").agg(
+        F.count("user_id").alias("learners"), F.sum("n").alias("views"))
+
 # --- DuckDB statements of the results above (tables registered as views) ----
 
 _PAIRS = """pairs AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views
@@ -342,3 +361,11 @@ WITH bounds AS (SELECT date_trunc('month', min(viewed_at AT TIME ZONE 'UTC'))::D
 SELECT c.course_id, m.month, coalesce(n.views, 0) AS views
 FROM courses c JOIN months m ON TRUE
 LEFT JOIN counts n ON n.course_id = c.course_id AND n.month = m.month"""
+
+COURSE_WEEKLY_ACTIVE_LEARNERS_SQL = """
+WITH cc AS (SELECT DISTINCT chapter_id, course_id FROM chapters
+            WHERE chapter_id IS NOT NULL AND course_id IS NOT NULL)
+SELECT cc.course_id, CAST(date_trunc('week', CAST(v.viewed_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week_start,
+       count(DISTINCT v.user_id) AS learners, count(*) AS views
+FROM chapter_views v JOIN cc ON v.chapter_id = cc.chapter_id
+WHERE v.viewed_at IS NOT NULL GROUP BY ALL"""

@@ -80,6 +80,11 @@ def course_month_grid(spark: SparkSession, d: str) -> DataFrame:
     return engagement.course_month_grid(t.course_titles, t.chapter_views, t.chapters)
 
 
+def course_weekly_active_learners(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.course_weekly_active_learners(t.chapter_views, t.chapters)
+
+
 # learners and catalog
 def learner_visits_inner(spark: SparkSession, d: str) -> DataFrame:
     t = _t(spark, d)
