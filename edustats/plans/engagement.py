@@ -256,6 +256,27 @@ def course_weekly_active_learners(views: DataFrame, chapters: DataFrame) -> Data
     return per_learner.groupBy("course_id", "week_start").agg(
         F.count("user_id").alias("learners"), F.sum("n").alias("views"))
 
+
+def learner_course_streaks(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per learner and course: active days and the longest run of consecutive UTC viewing days.
+
+    Days are first reduced to distinct (learner, course, day) rows, so the
+    ordering window over a (learner, course) holds at most one row per day.
+    Consecutive days share ``day - row_number``, which labels each run.
+    """
+    course_of = broadcast_if_bounded(
+        chapters.where(F.col("course_id").isNotNull() & F.col("chapter_id").isNotNull())
+        .select("chapter_id", "course_id").distinct())
+    days = (views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
+                        & F.col("viewed_at").isNotNull())
+            .select("user_id", "chapter_id", utc_date("viewed_at").alias("day"))
+            .join(course_of, "chapter_id").select("user_id", "course_id", "day").distinct())
+    w = Window.partitionBy("user_id", "course_id").orderBy("day")
+    runs = (days.withColumn("run", F.date_sub("day", F.row_number().over(w)))
+            .groupBy("user_id", "course_id", "run").agg(F.count(F.lit(1)).alias("length")))
+    return runs.groupBy("user_id", "course_id").agg(
+        F.sum("length").alias("active_days"), F.max("length").alias("longest_streak"))
+
 # --- DuckDB statements of the results above (tables registered as views) ----
 
 _PAIRS = """pairs AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views
@@ -369,3 +390,15 @@ SELECT cc.course_id, CAST(date_trunc('week', CAST(v.viewed_at AT TIME ZONE 'UTC'
        count(DISTINCT v.user_id) AS learners, count(*) AS views
 FROM chapter_views v JOIN cc ON v.chapter_id = cc.chapter_id
 WHERE v.viewed_at IS NOT NULL GROUP BY ALL"""
+
+LEARNER_COURSE_STREAKS_SQL = """
+WITH cc AS (SELECT DISTINCT chapter_id, course_id FROM chapters
+            WHERE chapter_id IS NOT NULL AND course_id IS NOT NULL),
+     d AS (SELECT DISTINCT v.user_id, cc.course_id, CAST(v.viewed_at AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM chapter_views v JOIN cc ON v.chapter_id = cc.chapter_id
+           WHERE v.user_id IS NOT NULL AND v.viewed_at IS NOT NULL),
+     r AS (SELECT user_id, course_id,
+                  day - CAST(row_number() OVER (PARTITION BY user_id, course_id ORDER BY day) AS INTEGER) AS run
+           FROM d)
+SELECT user_id, course_id, sum(n) AS active_days, max(n) AS longest_streak
+FROM (SELECT user_id, course_id, run, count(*) AS n FROM r GROUP BY ALL) GROUP BY user_id, course_id"""

@@ -85,6 +85,11 @@ def course_weekly_active_learners(spark: SparkSession, d: str) -> DataFrame:
     return engagement.course_weekly_active_learners(t.chapter_views, t.chapters)
 
 
+def learner_course_streaks(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.learner_course_streaks(t.chapter_views, t.chapters)
+
+
 # learners and catalog
 def learner_visits_inner(spark: SparkSession, d: str) -> DataFrame:
     t = _t(spark, d)
