@@ -15,6 +15,7 @@ from edustats.functions.text import log_level
 from edustats.functions.times import log_time_parts, month_short_name, time_from_parts, utc_date, utc_hour_start
 from edustats.sources.files import LOG_CSV_SCHEMA, VIEW_FILE_SCHEMA
 from edustats.plans.views import IDENTITY, view_rows_typed
+from edustats.session import cut_lineage
 from edustats.sources.sinks import path_exists, publish_batch, read_published
 
 # Schema of the stored view table when views arrive as Parquet files.
@@ -185,6 +186,52 @@ def stream_view_ingest(spark: SparkSession, views: DataFrame, checkpoint: str, t
     return _start(views, checkpoint, write, mode="append", available_now=available_now)
 
 
+def ingest_view_files(spark: SparkSession, source: str, checkpoint: str, table: str, quarantine: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Incrementally load delivered headerless view CSV files into the clean view table.
+
+    The file source takes each file once and the checkpoint lets a stopped
+    run resume. Each micro-batch types its rows, publishes the bad ones
+    with a reason to ``<quarantine>/batch=<id>``, and folds the good ones
+    into the view_date partitions they touch: copies add up and the first
+    file is the least one. Every row carries the batch that last merged its
+    date, so a replayed batch skips dates it already merged. The merged
+    partitions are checkpointed before they replace the stored ones, so the
+    rewrite never reads the files it is replacing.
+    """
+    raw = (spark.readStream.schema(VIEW_FILE_SCHEMA).option("header", False).csv(source)
+           .withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1)))
+    typed = view_rows_typed(raw)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        publish_batch(batch.where(F.col("reason").isNotNull()).select(
+            F.col("raw_user_id").alias("user_id"), F.col("raw_chapter_id").alias("chapter_id"),
+            F.col("raw_viewed_at").alias("viewed_at"), "source_file", "reason"), quarantine, batch_id)
+        fresh = (batch.where(F.col("reason").isNull()).groupBy(*IDENTITY)
+                 .agg(F.count(F.lit(1)).alias("copies"), F.min("source_file").alias("first_file"))
+                 .withColumn("view_date", utc_date("viewed_at")))
+        if path_exists(spark, table):
+            dates = fresh.select("view_date").distinct()
+            stored = spark.read.parquet(table).join(F.broadcast(dates), "view_date")
+            merged_already = (stored.groupBy("view_date").agg(F.max("merged_batch").alias("m"))
+                              .where(F.col("m") >= batch_id).select("view_date"))
+            fresh = fresh.join(F.broadcast(merged_already), "view_date", "left_anti")
+            old = stored.join(F.broadcast(merged_already), "view_date", "left_anti")
+            fresh = (old.select(*IDENTITY, "view_date", F.col("copies").alias("c0"), F.col("first_file").alias("f0"))
+                     .join(fresh, [*IDENTITY, "view_date"], "full")
+                     .select(*IDENTITY, "view_date",
+                             (F.coalesce("c0", F.lit(0)) + F.coalesce("copies", F.lit(0))).alias("copies"),
+                             F.least("f0", "first_file").alias("first_file")))
+        merged = cut_lineage(spark, fresh.withColumn("merged_batch", F.lit(batch_id)))
+        (merged.select(*IDENTITY, "first_file", "copies", "merged_batch", "view_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("view_date").parquet(table))
+        batch.unpersist()
+
+    return _start(typed, checkpoint, write, mode="append", available_now=available_now)
+
+
 def stream_hourly_course_views(spark: SparkSession, views: DataFrame, chapters: DataFrame,
                                checkpoint: str, result: str, available_now: bool = True) -> StreamingQuery:
     """Views per (course, UTC hour) as files arrive; late rows update their own hour."""

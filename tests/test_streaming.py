@@ -109,3 +109,37 @@ def test_view_ingest_stream_of_delivery_csv(spark, scratch):
     rows = sorted((r.user_id, r.chapter_id, str(r.view_date)) for r in spark.read.parquet(f"{scratch}/table").collect())
     assert rows == [(1, 10, "2024-03-01"), (2, 11, "2024-03-01")]
     assert spark.read.parquet(f"{scratch}/q").count() == 1
+
+
+def test_incremental_view_file_ingest(spark, scratch):
+    import os
+
+    src = f"{scratch}/deliveries"
+    os.makedirs(src)
+    files = {
+        "views-20240301-10-c000.csv": "1,10,2024-03-01 09:55:00,extra\n1,10,2024-03-01 09:55:00\nx,10,2024-03-01 09:56:00\n",
+        "views-20240301-11-c001.csv": "2,11,2024-03-01 10:30:00\n3,12,\n",
+        "views-20240302-09-c000.csv": "1,10,2024-03-01 09:55:00\n2,11,2024-03-02 08:00:00\n",
+    }
+    names = sorted(files)
+
+    def deliver(name):
+        with open(f"{src}/{name}", "w") as fh:
+            fh.write(files[name])
+
+    def run():
+        jobs.run_until_done(jobs.ingest_view_files(spark, src, f"{scratch}/cp", f"{scratch}/table", f"{scratch}/q"))
+
+    deliver(names[0])
+    deliver(names[1])
+    run()
+    run()                 # a restart with nothing new changes nothing
+    deliver(names[2])     # re-sends a row of the first day
+    run()
+    got = sorted((r.user_id, r.chapter_id, str(r.viewed_at), str(r.view_date), r.first_file, r.copies)
+                 for r in spark.read.parquet(f"{scratch}/table").collect())
+    assert got == [(1, 10, "2024-03-01 09:55:00", "2024-03-01", names[0], 3),
+                   (2, 11, "2024-03-01 10:30:00", "2024-03-01", names[1], 1),
+                   (2, 11, "2024-03-02 08:00:00", "2024-03-02", names[2], 1)]
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/q").collect())
+    assert reasons == ["malformed user_id", "missing viewed_at"]
