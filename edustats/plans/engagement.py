@@ -277,6 +277,33 @@ def learner_course_streaks(views: DataFrame, chapters: DataFrame) -> DataFrame:
     return runs.groupBy("user_id", "course_id").agg(
         F.sum("length").alias("active_days"), F.max("length").alias("longest_streak"))
 
+
+def run_course_scores(spark, views_glob: str, chapters: DataFrame, titles: DataFrame, result_path: str,
+                      quarantine_path: str, mode: str = "errorifexists") -> int:
+    """Score courses from delivered view files and write the result; return the rows set aside.
+
+    The files are headerless CSV read with a fixed positional schema (user,
+    chapter, time; later fields ignored). Rows whose user or chapter id is
+    missing or not an integer go to the quarantine with a reason; the
+    viewing time plays no part in the score, so it is not checked here.
+    """
+    from edustats.plans.views import view_rows_typed
+    from edustats.sources.files import scan_csv_glob
+    from edustats.sources.sinks import write_table
+
+    typed = view_rows_typed(scan_csv_glob(spark, views_glob)).persist()
+    id_problem = F.col("reason").isin("missing user_id", "malformed user_id",
+                                      "missing chapter_id", "malformed chapter_id")
+    bad = typed.where(id_problem).select(
+        F.col("raw_user_id").alias("user_id"), F.col("raw_chapter_id").alias("chapter_id"),
+        F.col("raw_viewed_at").alias("viewed_at"), "source_file", "reason")
+    write_table(bad, quarantine_path, mode=mode)
+    good = typed.where(~id_problem | F.col("reason").isNull()).select("user_id", "chapter_id")
+    write_table(course_scores(good, chapters, titles), result_path, mode=mode)
+    set_aside = spark.read.parquet(quarantine_path).count()
+    typed.unpersist()
+    return set_aside
+
 # --- DuckDB statements of the results above (tables registered as views) ----
 
 _PAIRS = """pairs AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views

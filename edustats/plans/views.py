@@ -100,6 +100,15 @@ def unknown_chapter_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
         F.min("lo").alias("first_seen"), F.max("hi").alias("last_seen"))
 
 
+def run_unknown_chapter_views(views: DataFrame, chapters: DataFrame, report_path: str, quarantine_path: str,
+                              mode: str = "errorifexists") -> None:
+    """Write the per-chapter summary of unknown chapters and the unknown view rows themselves."""
+    from edustats.sources.sinks import write_table
+
+    write_table(unknown_chapter_views(views, chapters), report_path, mode=mode)
+    write_table(unknown_view_rows(views, chapters), quarantine_path, mode=mode)
+
+
 def late_view_report(views: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per delivery file: rows, rows later than ``late_after`` seconds, and the greatest lateness."""
     def part(i):

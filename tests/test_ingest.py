@@ -79,3 +79,36 @@ def test_subtitle_files_read_with_names_and_line_numbers(spark, scratch):
     summary = {r.file_name: r for r in keywords.subtitle_file_summary(lines).collect()}
     assert summary["c0012-ch003-u1.srt"].crlf and summary["c0012-ch003-u1.srt"].bom
     assert summary["c0007-ch001-u0.srt"].words == 3 and not summary["c0007-ch001-u0.srt"].crlf
+
+
+def test_course_scores_from_delivered_files(spark, scratch):
+    from edustats.plans import engagement
+
+    src = f"{scratch}/deliveries"
+    os.makedirs(src)
+    with open(f"{src}/views-20240101-00-c000.csv", "w") as fh:
+        fh.write("14,96,2024-01-01 00:01:00,x\n14,97,2024-01-01 00:02:00\n13,96,bad time\n14,x7,2024-01-01 00:03:00\n"
+                 ",99,2024-01-01 00:04:00\n14,99,2024-01-01 00:05:00\n")
+    chapters = spark.createDataFrame([(96, 1), (97, 1), (98, 1), (99, 2)], "chapter_id BIGINT, course_id BIGINT")
+    titles = spark.createDataFrame([(1, "One"), (2, "Two")], "course_id BIGINT, title STRING")
+    set_aside = engagement.run_course_scores(spark, f"{src}/*.csv", chapters, titles, f"{scratch}/scores",
+                                             f"{scratch}/quarantine")
+    assert set_aside == 2
+    scores = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/scores").collect())
+    # user 14 saw 2 of 3 chapters of course 1 (4 points) and all of course 2 (10);
+    # user 13 saw 1 of 3 (2 points), its bad time does not matter.
+    assert scores == [(1, 6.0, "One"), (2, 10.0, "Two")]
+
+
+def test_unknown_chapter_rows_written(spark, scratch):
+    import datetime as dt
+
+    from edustats.plans import views
+
+    t = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(1, 5, t, "f"), (2, 5, t, "f"), (1, 6, t, "f"), (1, None, t, "f")],
+                                 "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, source_file STRING")
+    chapters = spark.createDataFrame([(6, 1)], "chapter_id BIGINT, course_id BIGINT")
+    views.run_unknown_chapter_views(rows, chapters, f"{scratch}/report", f"{scratch}/rows")
+    assert [(r.chapter_id, r.views, r.viewers) for r in spark.read.parquet(f"{scratch}/report").collect()] == [(5, 2, 2)]
+    assert spark.read.parquet(f"{scratch}/rows").count() == 2
