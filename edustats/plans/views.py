@@ -111,11 +111,13 @@ def run_unknown_chapter_views(views: DataFrame, chapters: DataFrame, report_path
 
 def late_view_report(views: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per delivery file: rows, rows later than ``late_after`` seconds, and the greatest lateness."""
-    def part(i):
-        return F.regexp_extract("source_file", VIEW_FILE_NAME, i).cast("int")
+    # The name has a fixed layout, so after one pattern check the fields
+    # are cut out by position: views-YYYYMMDD-HH-cNNN.csv.
+    def part(pos, length):
+        return F.substring("source_file", pos, length).cast("int")
 
     file_hour = F.when(F.col("source_file").rlike(VIEW_FILE_NAME),
-                       F.try_make_timestamp(part(1), part(2), part(3), part(4), F.lit(0), F.lit(0),
+                       F.try_make_timestamp(part(7, 4), part(11, 2), part(13, 2), part(16, 2), F.lit(0), F.lit(0),
                                             F.lit("UTC")))
     rows = views.select("source_file", floor_seconds_between(file_hour, "viewed_at").alias("lateness"))
     return rows.groupBy("source_file").agg(
