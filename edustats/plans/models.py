@@ -19,7 +19,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edustats.functions.text import log_level, log_message
+from edustats.functions.text import log_level
 from edustats.operators.indexing import dense_index
 from edustats.operators.joins import broadcast_if_bounded, collect_bounded, remove_listed
 from edustats.plans.engagement import learner_course_points
@@ -231,58 +231,56 @@ def course_completion_predictor(views: DataFrame, chapters: DataFrame) -> DataFr
 
 # --- log level classifier ---------------------------------------------------
 
-def log_level_classifier(lines: DataFrame, num_features: int = 1 << 14) -> DataFrame:
-    """Assign a level to lines whose level field is missing or malformed.
-
-    Lines whose first field, trimmed, is a known level (in any case) train
-    a multinomial logistic regression on hashed message words; the model
-    then labels the other lines. Output: every unlabelled line with its
-    predicted level.
-    """
-    fields = lines.select("line", log_level("line").alias("raw_level"), log_message("line").alias("message"))
-    clean = F.upper(F.trim(F.col("raw_level")))
-    labelled = fields.withColumn("level", F.when(clean.isin(*LOG_LEVELS), clean))
+def _level_documents(lines: DataFrame) -> DataFrame:
+    """(line, raw_level, level, tokens): ``level`` is the clean level when the first field,
+    trimmed and upper-cased, is a known level, else NULL; tokens are the lower-cased words
+    of the text after the level field."""
+    raw = log_level("line")
+    clean = F.upper(F.trim(raw))
     text = F.regexp_replace(F.col("line"), r"^:*[^:]+:+", "")
-    tokens = F.filter(F.split(F.lower(F.regexp_replace(text, r"[^A-Za-z ]", " ")), " "),
-                      lambda t: F.length(t) > 1)
-    docs = labelled.withColumn("tokens", tokens)
+    tokens = F.filter(F.split(F.lower(F.regexp_replace(text, r"[^A-Za-z ]", " ")), " "), lambda t: F.length(t) > 1)
+    return lines.select("line", raw.alias("raw_level"), F.when(clean.isin(*LOG_LEVELS), clean).alias("level"),
+                        tokens.alias("tokens"))
+
+
+def _level_label():
     index = {lvl: float(i) for i, lvl in enumerate(LOG_LEVELS)}
-    label = F.create_map(*[x for lvl, i in index.items() for x in (F.lit(lvl), F.lit(i))])[F.col("level")]
-    train = docs.where(F.col("level").isNotNull()).withColumn("label", label)
-    pipe = Pipeline(stages=[
+    return F.create_map(*[x for lvl, i in index.items() for x in (F.lit(lvl), F.lit(i))])[F.col("level")]
+
+
+def _level_pipeline(num_features: int) -> Pipeline:
+    return Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            maxIter=50, regParam=0.001),
     ])
-    model = pipe.fit(train)
-    unlabelled = docs.where(F.col("level").isNull())
+
+
+def log_level_classifier(lines: DataFrame, num_features: int = 1 << 14) -> DataFrame:
+    """Assign a level to lines whose level field is missing or malformed.
+
+    Lines whose first field, trimmed, is a known level (in any case) train
+    a multinomial logistic regression on hashed words of the text after
+    the level; the model then labels the other lines. Output: every
+    unlabelled line with its predicted level.
+    """
+    docs = _level_documents(lines)
+    model = _level_pipeline(num_features).fit(docs.where(F.col("level").isNotNull()).withColumn("label", _level_label()))
     names = F.array(*[F.lit(lvl) for lvl in LOG_LEVELS])
-    return model.transform(unlabelled).select(
+    return model.transform(docs.where(F.col("level").isNull())).select(
         "line", "raw_level", F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_level"))
 
 
 def log_level_classifier_accuracy(lines: DataFrame, num_features: int = 1 << 14) -> tuple[float, float]:
     """Held-out accuracy of the level classifier on lines whose level is known,
     with the accuracy of always answering the most common training level."""
-    fields = lines.select("line", log_level("line").alias("raw_level"), log_message("line").alias("message"))
-    clean = F.upper(F.trim(F.col("raw_level")))
-    known = fields.where(clean.isin(*LOG_LEVELS)).withColumn("level", clean)
-    text = F.regexp_replace(F.col("line"), r"^:*[^:]+:+", "")
-    docs = known.withColumn("tokens", F.filter(
-        F.split(F.lower(F.regexp_replace(text, r"[^A-Za-z ]", " ")), " "), lambda t: F.length(t) > 1))
-    index = {lvl: float(i) for i, lvl in enumerate(LOG_LEVELS)}
-    label = F.create_map(*[x for lvl, i in index.items() for x in (F.lit(lvl), F.lit(i))])[F.col("level")]
-    docs = docs.withColumn("label", label).withColumn("held_out", _split_flag("line"))
-    pipe = Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=50, regParam=0.001),
-    ])
-    model = pipe.fit(docs.where(~F.col("held_out")))
+    docs = (_level_documents(lines).where(F.col("level").isNotNull())
+            .withColumn("label", _level_label()).withColumn("held_out", _split_flag("line")))
+    train = docs.where(~F.col("held_out"))
+    model = _level_pipeline(num_features).fit(train)
     scored = model.transform(docs.where(F.col("held_out")))
-    row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
-    common = (docs.where(~F.col("held_out")).groupBy("label").count().orderBy(F.desc("count")).first()["label"])
+    accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()["a"]
+    common = train.groupBy("label").count().orderBy(F.desc("count")).first()["label"]
     base = scored.agg(F.avg((F.col("label") == F.lit(common)).cast("double")).alias("b")).first()["b"]
-    return float(row["acc"] or 0.0), float(base or 0.0)
+    return float(accuracy or 0.0), float(base or 0.0)
