@@ -234,14 +234,36 @@ def ingest_view_files(spark: SparkSession, source: str, checkpoint: str, table:
 
 def stream_hourly_course_views(spark: SparkSession, views: DataFrame, chapters: DataFrame,
                                checkpoint: str, result: str, available_now: bool = True) -> StreamingQuery:
-    """Views per (course, UTC hour) as files arrive; late rows update their own hour."""
+    """Views per (course, UTC hour) as files arrive; late rows update their own hour.
+
+    The state store keeps the running total of every (course, hour); in
+    update mode a micro-batch emits only the totals it changed. The result
+    is a table partitioned by the hour's date, and a batch replaces only
+    the date partitions its hours fall on, merging its new totals over the
+    stored ones. Totals are absolute, so a replayed batch writes the same
+    values. Read the result with ``spark.read.parquet(result)``.
+    """
     course_of = (chapters.where(F.col("course_id").isNotNull() & F.col("chapter_id").isNotNull())
                  .select("chapter_id", "course_id").distinct())
     counts = (views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull())
               .join(F.broadcast(course_of), "chapter_id")
               .groupBy("course_id", utc_hour_start("viewed_at").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("views")))
-    return _start(counts, checkpoint, _publish(result), available_now=available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("hour_date", utc_date("hour_start"))
+        if path_exists(spark, result):
+            dates = changed.select("hour_date").distinct()
+            kept = (spark.read.parquet(result).join(F.broadcast(dates), "hour_date")
+                    .join(changed.select("course_id", "hour_start"), ["course_id", "hour_start"], "left_anti"))
+            changed = kept.select("course_id", "hour_start", "views", "hour_date").unionByName(changed)
+        # The merged partitions are checkpointed first: they are read from the
+        # partitions they are about to replace.
+        merged = cut_lineage(spark, changed.select("course_id", "hour_start", "views", "hour_date"))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour_date").parquet(result))
+
+    return _start(counts, checkpoint, write, mode="update", available_now=available_now)
 
 
 def stream_daily_active_learners(spark: SparkSession, views: DataFrame, checkpoint: str, result: str,
