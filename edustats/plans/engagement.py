@@ -304,6 +304,30 @@ def run_course_scores(spark, views_glob: str, chapters: DataFrame, titles: DataF
     typed.unpersist()
     return set_aside
 
+
+def course_reentries(views: DataFrame, chapters: DataFrame, idle_days: int = 30) -> DataFrame:
+    """Per course: learners, learners who came back after ``idle_days`` or more idle days, and re-entries.
+
+    A re-entry is a UTC viewing day of a learner in a course that follows
+    the learner's previous viewing day in that course by at least
+    ``idle_days`` days. The ordering window runs over distinct
+    (learner, course, day) rows, at most one row per day.
+    """
+    course_of = broadcast_if_bounded(
+        chapters.where(F.col("course_id").isNotNull() & F.col("chapter_id").isNotNull())
+        .select("chapter_id", "course_id").distinct())
+    days = (views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
+                        & F.col("viewed_at").isNotNull())
+            .select("user_id", "chapter_id", utc_date("viewed_at").alias("day"))
+            .join(course_of, "chapter_id").select("user_id", "course_id", "day").distinct())
+    w = Window.partitionBy("user_id", "course_id").orderBy("day")
+    gaps = days.withColumn("reentry", (F.datediff("day", F.lag("day").over(w)) >= idle_days).cast("int"))
+    per_learner = gaps.groupBy("course_id", "user_id").agg(F.coalesce(F.sum("reentry"), F.lit(0)).alias("n"))
+    return per_learner.groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("learners"),
+        F.count(F.when(F.col("n") > 0, 1)).alias("returning_learners"),
+        F.sum("n").cast("bigint").alias("reentries"))
+
 # --- DuckDB statements of the results above (tables registered as views) ----
 
 _PAIRS = """pairs AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views
@@ -429,3 +453,18 @@ WITH cc AS (SELECT DISTINCT chapter_id, course_id FROM chapters
            FROM d)
 SELECT user_id, course_id, sum(n) AS active_days, max(n) AS longest_streak
 FROM (SELECT user_id, course_id, run, count(*) AS n FROM r GROUP BY ALL) GROUP BY user_id, course_id"""
+
+COURSE_REENTRIES_SQL = """
+WITH cc AS (SELECT DISTINCT chapter_id, course_id FROM chapters
+            WHERE chapter_id IS NOT NULL AND course_id IS NOT NULL),
+     d AS (SELECT DISTINCT v.user_id, cc.course_id, CAST(v.viewed_at AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM chapter_views v JOIN cc ON v.chapter_id = cc.chapter_id
+           WHERE v.user_id IS NOT NULL AND v.viewed_at IS NOT NULL),
+     g AS (SELECT user_id, course_id,
+                  CASE WHEN day - lag(day) OVER (PARTITION BY user_id, course_id ORDER BY day) >= 30
+                       THEN 1 ELSE 0 END AS reentry
+           FROM d),
+     p AS (SELECT course_id, user_id, sum(reentry) AS n FROM g GROUP BY ALL)
+SELECT course_id, count(*) AS learners, count(*) FILTER (WHERE n > 0) AS returning_learners,
+       CAST(sum(n) AS BIGINT) AS reentries
+FROM p GROUP BY course_id"""

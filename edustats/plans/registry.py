@@ -90,6 +90,11 @@ def learner_course_streaks(spark: SparkSession, d: str) -> DataFrame:
     return engagement.learner_course_streaks(t.chapter_views, t.chapters)
 
 
+def course_reentries(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return engagement.course_reentries(t.chapter_views, t.chapters)
+
+
 # learners and catalog
 def learner_visits_inner(spark: SparkSession, d: str) -> DataFrame:
     t = _t(spark, d)
