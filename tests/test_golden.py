@@ -205,3 +205,20 @@ def test_sessions_across_hour_slices(spark):
     df = spark.createDataFrame([(u, c, ts, "f") for u, c, ts in rows], VIEWS)
     got = sorted((r.user_id, r.session_no, r.views, r.chapters) for r in views.view_sessions(df).collect())
     assert got == [(1, 1, 2, 2), (1, 2, 2, 2), (1, 3, 1, 0), (2, 1, 1, 1)]
+
+
+def test_streaks_and_reentries_edges(spark):
+    import datetime as dt
+
+    day = dt.datetime(2024, 1, 1, 12)
+    d = dt.timedelta(days=1)
+    # Learner 1 in course 1: days 0, 1, 2, then 32 (a 30-day gap), then 61 (29 days later).
+    # Learner 2 in course 1: days 0 and 1 at two chapters of the same course.
+    rows = [(1, 10, day), (1, 10, day + d), (1, 11, day + 2 * d), (1, 10, day + 32 * d), (1, 11, day + 61 * d),
+            (2, 10, day), (2, 11, day + d), (2, 99, day + 90 * d), (None, 10, day)]
+    views = spark.createDataFrame([(u, c, t, "f") for u, c, t in rows], VIEWS)
+    chapters = spark.createDataFrame([(10, 1), (11, 1), (11, 1)], "chapter_id BIGINT, course_id BIGINT")
+    streaks = sorted(tuple(r) for r in engagement.learner_course_streaks(views, chapters).collect())
+    assert streaks == [(1, 1, 5, 3), (2, 1, 2, 2)]
+    back = [tuple(r) for r in engagement.course_reentries(views, chapters).collect()]
+    assert back == [(1, 2, 1, 1)]
