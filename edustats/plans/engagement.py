@@ -164,21 +164,28 @@ def course_dropoff(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
 
 def learner_engagement_summary(learners: DataFrame, views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """One row per registered learner: views, chapters, courses started and completed, first and last view."""
-    known_views = views.where(F.col("user_id").isNotNull())
-    activity = known_views.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("views"), F.min("viewed_at").alias("first_view"),
-        F.max("viewed_at").alias("last_view"))
-    chapter_counts = (known_views.where(F.col("chapter_id").isNotNull())
-                      .select("user_id", "chapter_id").distinct()
-                      .groupBy("user_id").agg(F.count(F.lit(1)).alias("chapters")))
-    courses = learner_course_points(views, chapters).groupBy("user_id").agg(
+    """One row per registered learner: views, chapters, courses started and completed, first and last view.
+
+    The view table is aggregated once per (learner, chapter), with row
+    counts and first and last times; both the per-learner activity and the
+    course points are derived from that aggregate, whose exchange Spark
+    reuses for the two branches.
+    """
+    per_pair = (views.where(F.col("user_id").isNotNull())
+                .groupBy("user_id", "chapter_id").agg(
+                    F.count(F.lit(1)).alias("n"), F.min("viewed_at").alias("lo"), F.max("viewed_at").alias("hi")))
+    activity = per_pair.groupBy("user_id").agg(
+        F.sum("n").alias("views"), F.count("chapter_id").alias("chapters"),
+        F.min("lo").alias("first_view"), F.max("hi").alias("last_view"))
+    pairs = per_pair.where(F.col("chapter_id").isNotNull()).select("user_id", "chapter_id")
+    small = is_bounded(chapters)
+    points = _points(_seen_from_pairs(pairs, chapters, small=small), chapters, small=small)
+    courses = points.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("courses_started"),
         F.count(F.when(F.col("ratio") > 0.9, 1)).alias("courses_completed"))
     zero = F.lit(0).cast("bigint")
     return (learners.select("user_id", "name")
             .join(activity, "user_id", "left")
-            .join(chapter_counts, "user_id", "left")
             .join(courses, "user_id", "left")
             .select("user_id", "name",
                     F.coalesce("views", zero).alias("views"),
