@@ -114,7 +114,7 @@ def top_courses_by_score(views: DataFrame, chapters: DataFrame, titles: DataFram
                          k: int = 10) -> DataFrame:
     """The ``k`` best-scoring titled courses, ranked by score, then id, then title."""
     scored = course_scores(views, chapters, titles)
-    order = [F.col("score").desc(), F.col("course_id").asc(), F.col("title").asc()]
+    order = [F.col("score").desc(), F.col("course_id").asc(), F.col("title").asc_nulls_first()]
     return top_k(scored, order, k).select("rank", "course_id", "title", "score").orderBy("rank")
 
 
@@ -371,7 +371,7 @@ COURSE_SCORES_SQL = f"""WITH {_SEEN},
 SELECT s.course_id, s.score, t.title FROM scores s JOIN course_titles t ON s.course_id = t.course_id"""
 
 TOP_COURSES_BY_SCORE_SQL = f"""WITH scored AS ({COURSE_SCORES_SQL})
-SELECT CAST(row_number() OVER (ORDER BY score DESC, course_id, title) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY score DESC, course_id, title NULLS FIRST) AS INTEGER) AS rank,
        course_id, title, score
 FROM scored ORDER BY rank LIMIT 10"""
 
