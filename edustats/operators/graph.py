@@ -75,39 +75,36 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
         "node", (F.coalesce("y", F.lit(0.0)) + F.lit(base)).alias("rank"))
 
 
-def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
-                         max_iter: int = 1000, block: int = ITERATIONS_PER_BLOCK,
-                         max_broadcast_nodes: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the least vertex id of its component (undirected edges a, b).
 
-    Min-label propagation: each round every vertex takes the least label
-    among itself and its neighbours (a self-loop per vertex makes "itself"
-    one more neighbour, so a round reads the previous labels once). It
-    stops when a block of rounds changes nothing.
+    Alternates two steps on the edge list until it no longer changes. The
+    large-star step links every larger neighbour of a vertex to the vertex's
+    least neighbour, the small-star step does so for the smaller neighbours.
+    What is left is one star per component around its least id. The number of
+    rounds grows with the logarithm of a component's size, not its diameter.
+    Vertices without edges are their own component. Returns (node, label).
     """
-    loops = vertices.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    both = cut_lineage(spark, edges.select("a", "b")
-                       .union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                       .union(loops).distinct())
-    labels = cut_lineage(spark, vertices.select(F.col("node"), F.col("node").alias("label")))
-    bounded = labels.count() <= max_broadcast_nodes
-    done = 0
-    while done < max_iter:
-        cur = labels
-        steps = []
-        for _ in range(min(block, max_iter - done)):
-            cur = (both.join(_maybe_broadcast(cur.withColumnRenamed("node", "a"), bounded), "a")
-                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("label")))
-            if len(steps) < block - 1:
-                cur = cur.cache()
-                steps.append(cur)
-            done += 1
-        new = cut_lineage(spark, cur)
-        for step in steps:
-            step.unpersist()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+    cur = cut_lineage(spark, edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    size = _fingerprint(cur)
+    while size[0]:
+        both = cur.union(cur.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.where("a <> b").distinct()
+        # Here every row has a > b, so the least smaller neighbour of a is its minimum b.
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        moved = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        cur = cut_lineage(spark, moved.union(least).distinct())
+        before, size = size, _fingerprint(cur)
+        if size == before:
             break
-    return labels
+    return (vertices.select("node").join(cur.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and an order-free hash of the rows; equal for equal edge sets."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+    return row[0], row[1]

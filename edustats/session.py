@@ -7,9 +7,11 @@ under the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should carry. Adaptive execution re-plans joins and
 # partition counts at run time and splits skewed shuffle partitions.
@@ -38,14 +40,17 @@ def build_session(master: str | None = None, app_name: str = "edustats",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    It is read from ``spark.checkpoint.dir``; a job that needs durable
-    scratch space fails loudly when the cluster has not named one.
+    It is read from ``spark.checkpoint.dir``. A single-process session
+    (``local[...]``) without one gets a fresh temporary folder; on a cluster,
+    where executors do not share local disks, the missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -54,24 +59,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared checkpoint folder and read it back.
 
+    Later jobs read the table instead of computing the plan again, also after
+    executors are lost. The folder is scratch space: expire its contents as
+    for any checkpoint folder.
+    """
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-def cut_lineage(spark: SparkSession, df):
-    """Cut a long lineage with a reliable checkpoint in the shared folder.
 
-    Used by iterative jobs (graph ranks, components) so a lost executor
-    recomputes one stretch, not the whole chain. Without a configured
-    checkpoint folder the plan is still truncated by a materialised
-    persist, but then a lost executor recomputes from the sources.
-    """
-    if has_checkpoint_dir(spark):
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Cut a long lineage with a reliable checkpoint in the shared folder."""
+    root = checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
