@@ -49,7 +49,7 @@ PROSE_RULES = (
     Rule("mean_word_chars", least=3, most=10),
     Rule("symbols_per_word", most=0.1),
     Rule("stop_word_share", least=0.01),
-    Rule("dup_line_share", most=0.3),
+    Rule("dup_line_share", most=0.5),
 )
 
 
@@ -65,16 +65,16 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(body, SPACE + "+"), "")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.withColumns({"_words": words, "_lines": lines})
+    split = docs.withColumns({"_words": words, "_lines": lines}).withColumn("_bits", F.length(F.bin(F.size("_words"))))
     counted = split.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.regexp_replace(body, SPACE + "+", "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": _repeated_words(F.col("_words")),
-        "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long"),
-    }).drop("_words", "_lines")
+        "n_repeat_words": _repeated_words(F.col("_words"), F.col("_bits")),
+        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS, *map(str.capitalize, STOP_WORDS)))).cast("long"),
+    }).drop("_words", "_lines", "_bits")
     per = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     return counted.withColumns({
         "repeat_word_share": per("n_repeat_words", "n_words"),
@@ -85,24 +85,23 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     })
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words(words: Column, bits: Column) -> Column:
     """Number of words covered by windows of ``WINDOW`` words that occur at least twice.
 
-    Each window is one long: a hash above, its position below. Sorted, equal
-    windows stand side by side, so the text costs a sort and not a comparison
-    of all windows. The hash has all bits that the position leaves free.
+    Each window is one long: a hash above, its position in the lower ``bits``.
+    Sorted, equal windows stand side by side, so the text costs a sort and not
+    a comparison of all windows. The hash has all bits that the position leaves
+    free.
     """
-    n = F.size(words)
-    bits = F.length(F.bin(n))
     shift = lambda name, value: F.call_function(name, value, bits)
     windows = F.transform(
-        F.slice(words, F.lit(1), F.greatest(n - (WINDOW - 1), F.lit(0))),
-        lambda _, i: shift("shiftleft", F.xxhash64(*(F.get(words, i + j) for j in range(WINDOW)))).bitwiseOR(i.cast("long")))
+        F.slice(words, F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))),
+        lambda _, i: shift("shiftleft", F.xxhash64(*(F.get(words, i + j) for j in range(WINDOW)))).bitwiseOR(i))
 
     def positions(ordered: Column) -> Column:
-        same = lambda x, other: F.coalesce(shift("shiftright", x) == shift("shiftright", other), F.lit(False))
+        same = lambda x, other: shift("shiftright", x.bitwiseXOR(F.coalesce(other, F.bitwise_not(x)))) == 0
         twice = F.filter(ordered, lambda x, i: same(x, F.get(ordered, i + 1)) | same(x, F.get(ordered, i - 1)))
-        return F.array_sort(F.transform(twice, lambda x: x - shift("shiftleft", shift("shiftright", x))))
+        return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(shift("shiftleft", F.lit(1).cast("long")) - 1)))
 
     def covered(at: Column) -> Column:
         own = F.transform(at, lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - x, F.lit(WINDOW))))

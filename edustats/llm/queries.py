@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edustats.llm import near_duplicates as near
-from edustats.llm import quality_rules, url_filter
+from edustats.llm import quality_rules, surrogates, url_filter
 from edustats.sources.tables import load_table
 
 
@@ -39,3 +39,9 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page by its URL."""
     pages = load_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(spark, pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
+    """Every document with surrogates in place of personal data: doc_id, text, n_entities."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(spark, docs, key)
