@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edustats.llm import near_duplicates as near
-from edustats.llm import quality_rules, surrogates, url_filter
+from edustats.llm import quality_rules, sampled_encoding, surrogates, token_counts, url_filter
 from edustats.sources.tables import load_table
 
 
@@ -45,3 +45,13 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str
     """Every document with surrogates in place of personal data: doc_id, text, n_entities."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(spark, docs, key)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document: doc_id, n_tokens."""
+    return token_counts.count_tokens(load_table(spark, data_dir, "documents"))
+
+
+def documents_sampled_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in sampled word pieces, and the text read back from them: doc_id, ids, text."""
+    return sampled_encoding.decode(sampled_encoding.encode_sampled(load_table(spark, data_dir, "documents")))
