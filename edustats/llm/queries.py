@@ -7,9 +7,10 @@ whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edustats.llm import near_duplicates as near
-from edustats.llm import quality_rules, sampled_encoding, surrogates, token_counts, url_filter
+from edustats.llm import html_text, packing, quality_rules, sampled_encoding, surrogates, token_counts, url_filter
 from edustats.sources.tables import load_table
 
 
@@ -55,3 +56,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_sampled_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in sampled word pieces, and the text read back from them: doc_id, ids, text."""
     return sampled_encoding.decode(sampled_encoding.encode_sampled(load_table(spark, data_dir, "documents")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 1024 tokens."""
+    return packing.pack(spark, load_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every crawled page: page_id, url, text, n_chars."""
+    texts = html_text.extract_text(load_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
