@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edustats.llm import near_duplicates as near
-from edustats.llm import html_text, packing, quality_rules, sampled_encoding, surrogates, token_counts, url_filter
+from edustats.llm import (
+    html_text, packing, quality_rules, sampled_encoding, similar_vectors, surrogates, token_counts, url_filter,
+)
 from edustats.sources.tables import load_table
 
 
@@ -67,3 +69,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every crawled page: page_id, url, text, n_chars."""
     texts = html_text.extract_text(load_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every embedding to those with a cosine of 0.95 or more."""
+    return similar_vectors.similar_vectors(spark, load_table(spark, data_dir, "embeddings"))
