@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from edustats.llm import near_duplicates as near
 from edustats.llm import (
-    html_text, packing, quality_rules, sampled_encoding, similar_vectors, surrogates, token_counts, url_filter,
+    html_text, packing, quality_rules, repeated_passages, sampled_encoding, similar_vectors, surrogates, token_counts,
+    url_filter,
 )
 from edustats.sources.tables import load_table
 
@@ -74,3 +75,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of every embedding to those with a cosine of 0.95 or more."""
     return similar_vectors.similar_vectors(spark, load_table(spark, data_dir, "embeddings"))
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of passages of 50 words or more that also stand in an earlier document."""
+    return repeated_passages.repeated_passages(spark, load_table(spark, data_dir, "documents"))
