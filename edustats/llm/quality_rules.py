@@ -2,7 +2,7 @@
 
 ``measures`` turns a text into counts and ratios of its length, symbols, stop
 words and lines. A rule is a row of a threshold table: a measure with a least
-and a most value. ``apply_rules`` compiles the table into Boolean columns, so
+and a most value. ``apply_rules`` compiles the table into one expression, so
 Spark reads a text once and nothing is shuffled.
 
 A word is a run of characters other than space, tab, newline, vertical tab,
@@ -53,36 +53,45 @@ PROSE_RULES = (
 )
 
 
-def measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Append the measures of every text; a NULL text counts as an empty one.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words",
+            "repeat_word_share", "mean_word_chars", "symbols_per_word", "stop_word_share", "dup_line_share")
+
+
+def measures(text: Column) -> Column:
+    """All ``MEASURES`` of a text as one struct; a NULL text counts as an empty one.
 
     n_words, word_chars (characters in words), n_symbols (characters of
     ``SYMBOLS``), n_lines (lines with a word), n_dup_lines (of these, the lines
     equal to an earlier one), n_repeat_words (words that lie in a window of three
     words found at least twice in the text), n_stop_words, and ratios of these.
-    Columns of these names are replaced.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
+    body = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(body, SPACE + "+"), "")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.withColumns({"_words": words, "_lines": lines}).withColumn("_bits", F.length(F.bin(F.size("_words"))))
-    counted = split.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.regexp_replace(body, SPACE + "+", "")).cast("long"),
-        "n_symbols": F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")).cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": _repeated_words(F.col("_words"), F.col("_bits")),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS, *map(str.capitalize, STOP_WORDS)))).cast("long"),
-    }).drop("_words", "_lines", "_bits")
-    per = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
-    return counted.withColumns({
-        "repeat_word_share": per("n_repeat_words", "n_words"),
-        "mean_word_chars": per("word_chars", "n_words"),
-        "symbols_per_word": per("n_symbols", "n_words"),
-        "stop_word_share": per("n_stop_words", "n_words"),
-        "dup_line_share": per("n_dup_lines", "n_lines"),
-    })
+
+    def counts(split: Column) -> Column:
+        words, lines = split["words"], split["lines"]
+        found = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.regexp_replace(body, SPACE + "+", "")),
+            "n_symbols": F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _let(F.length(F.bin(F.size(words))), lambda bits: _repeated_words(words, bits)),
+            "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS, *map(str.capitalize, STOP_WORDS)))),
+        }
+        return F.struct(*(value.cast("long").alias(name) for name, value in found.items()))
+
+    def ratios(count: Column) -> Column:
+        per = lambda part, whole: count[part] / F.greatest(count[whole], F.lit(1))
+        return F.struct(*(count[name].alias(name) for name in MEASURES[:7]),
+                        per("n_repeat_words", "n_words").alias("repeat_word_share"),
+                        per("word_chars", "n_words").alias("mean_word_chars"),
+                        per("n_symbols", "n_words").alias("symbols_per_word"),
+                        per("n_stop_words", "n_words").alias("stop_word_share"),
+                        per("n_dup_lines", "n_lines").alias("dup_line_share"))
+
+    return _let(_let(F.struct(words.alias("words"), lines.alias("lines")), counts), ratios)
 
 
 def _repeated_words(words: Column, bits: Column) -> Column:
@@ -115,23 +124,28 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def passes(rules: tuple[Rule, ...]) -> Column:
-    """The conjunction of a threshold table as one Boolean column."""
+def passes(measured: Column, rules: tuple[Rule, ...]) -> Column:
+    """The conjunction of a threshold table over a struct of measures."""
     kept = F.lit(True)
     for rule in rules:
         if rule.least is not None:
-            kept = kept & (F.col(rule.measure) >= rule.least)
+            kept = kept & (measured[rule.measure] >= rule.least)
         if rule.most is not None:
-            kept = kept & (F.col(rule.measure) <= rule.most)
+            kept = kept & (measured[rule.measure] <= rule.most)
     return kept
 
 
 def apply_rules(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES, prose: tuple[Rule, ...] = PROSE_RULES,
                 text: str = "text") -> DataFrame:
-    """Append the measures, base_failed and kept to every document.
+    """Append a struct ``quality`` to every document: the measures, base_failed and kept.
 
     Every row gets a verdict, repeated rows one each; an empty or NULL text
-    fails the base rules.
+    fails the base rules. A column named quality is replaced. The struct is one
+    expression, so a filter on the verdict reads each text once as well.
     """
-    return (measures(docs, text).withColumn("base_failed", ~passes(base))
-            .withColumn("kept", ~F.col("base_failed") & passes(prose)))
+    def judged(measured: Column) -> Column:
+        sound = passes(measured, base)
+        return F.struct(*(measured[name].alias(name) for name in MEASURES), (~sound).alias("base_failed"),
+                        (sound & passes(measured, prose)).alias("kept"))
+
+    return docs.withColumn("quality", _let(measures(F.col(text)), judged))

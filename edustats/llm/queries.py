@@ -25,8 +25,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     judged = quality_rules.apply_rules(load_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept")
+    return judged.select("doc_id", *(f"quality.{name}" for name in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")))
 
 
 #: The site policy for crawled pages.
