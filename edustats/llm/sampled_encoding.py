@@ -98,6 +98,6 @@ def decode(encoded: DataFrame, ids: str = "ids", text: str = "text", model_path:
     @F.pandas_udf("string")
     def joined(column):
         names = load_pieces(model).text
-        return column.map(lambda row: None if row is None else b"".join(map(names.__getitem__, row))[1:].decode("utf-8", "replace"))
+        return column.map(lambda row: None if row is None else b"".join(map(names.__getitem__, row.tolist()))[1:].decode("utf-8", "replace"))
 
     return encoded.withColumn(text, joined(ids))
