@@ -42,7 +42,10 @@ def time_from_parts(text, parts) -> Column:
     def field(i: int) -> Column:
         return F.coalesce(F.get(parts, i), F.lit("0"))
 
-    seconds = field(5).cast("decimal(16,6)")
+    # Further digits are cut, not rounded: 59.9999999 is still within its minute.
+    given = field(5)
+    seconds = F.when(F.length(given) > 8, F.regexp_replace(given, "([.][0-9]{6})[0-9]+", "$1")).otherwise(given) \
+        .cast("decimal(16,6)")
     made = F.try_make_timestamp_ntz(
         field(0).cast("int"), field(1).cast("int"), field(2).cast("int"),
         field(3).cast("int"), field(4).cast("int"), seconds)

@@ -71,6 +71,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
             checked_y, checked_base = y, base
             if moved < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks have not converged to {tol} after {max_iter} iterations")
     return nodes.join(y, "node", "left").select(
         "node", (F.coalesce("y", F.lit(0.0)) + F.lit(base)).alias("rank"))
 

@@ -44,10 +44,3 @@ def keep_listed(words: DataFrame, listed: DataFrame, column: str = "word",
     """Keep rows whose ``column`` equals a listed value exactly (semi join)."""
     keys = listed.select(column).where(F.col(column).isNotNull()).distinct()
     return words.join(broadcast_if_bounded(keys, max_rows), column, "left_semi")
-
-
-def collect_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS):
-    """Bring a small table to the driver as pandas, refusing one above ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"table has more than {max_rows} rows; it is too large to bring to the driver")
-    return df.toPandas()

@@ -154,7 +154,9 @@ def exam_center_ranking(results: DataFrame) -> DataFrame:
               .where(F.col("score").isNotNull()))
     # Ties are decided on the exact decimal mean, so the order of summation
     # cannot split two equal means.
-    exact = F.sum(F.col("score").cast("decimal(38,6)")) / F.count(F.lit(1))
+    # The types leave the quotient 17 decimals, so close but unequal means stay apart.
+    exact = (F.sum(F.col("score").cast("decimal(20,6)")).cast("decimal(20,6)")
+             / F.count(F.lit(1)).cast("decimal(10,0)"))
     means = scored.groupBy("subject", "exam_center_id").agg(
         F.count(F.lit(1)).alias("exams"), F.avg("score").alias("mean_score"), exact.alias("exact_mean"))
     w = Window.partitionBy("subject").orderBy(F.col("exact_mean").desc())
@@ -162,6 +164,21 @@ def exam_center_ranking(results: DataFrame) -> DataFrame:
             .select("subject", "exam_center_id", "exams", "mean_score", "rank"))
 
 
+def exam_center_trend(results: DataFrame) -> DataFrame:
+    """Mean score per centre, subject and year, and its change from the calendar year before.
+
+    Rows without a readable score or year are left out. ``change`` is NULL
+    when the centre has no result in the subject in the year before.
+    """
+    means = (results.select("exam_center_id", "subject", read_whole("year").cast("int").alias("year"),
+                            read_decimal("score").alias("score"))
+             .where(F.col("score").isNotNull() & F.col("year").isNotNull())
+             .groupBy("exam_center_id", "subject", "year")
+             .agg(F.count(F.lit(1)).alias("exams"), F.avg("score").alias("mean_score")))
+    w = Window.partitionBy("exam_center_id", "subject").orderBy("year").rangeBetween(-1, -1)
+    return means.withColumn("change", F.round(F.col("mean_score") - F.first("mean_score").over(w), 6))
+
+
 def exam_grade_distribution(results: DataFrame) -> DataFrame:
     """Results per subject and exact grade as a grid; other grades (and NULL) in ``other``."""
     cells = [F.count(F.when(F.col("grade") == g, 1)).alias(name) for g, name in GRADE_COLUMNS]
@@ -277,7 +294,7 @@ WHERE year IS NOT NULL GROUP BY subject, year"""
 EXAM_CENTER_RANKING_SQL = f"""
 WITH s AS (SELECT subject, exam_center_id, {_SCORE} AS score FROM exam_results),
      m AS (SELECT subject, exam_center_id, count(*) AS exams, avg(score) AS mean_score,
-                  sum(CAST(score AS DECIMAL(38, 6))) / count(*) AS exact_mean
+                  CAST(sum(CAST(score AS DECIMAL(20, 6))) AS DECIMAL(38, 6)) / count(*) AS exact_mean
            FROM s WHERE score IS NOT NULL GROUP BY ALL)
 SELECT subject, exam_center_id, exams, mean_score,
        CAST(rank() OVER (PARTITION BY subject ORDER BY exact_mean DESC) AS INTEGER) AS rank FROM m"""

@@ -19,6 +19,7 @@ from edustats.functions.text import (
 from edustats.functions.times import (
     LOG_TIME_PATTERN, log_time_parts, month_full_name, month_short_name, time_from_parts,
 )
+from edustats.sources.files import scan_text_lines
 
 # The level names a clean log entry may carry.
 LOG_LEVELS = ("DEBUG", "INFO", "WARN", "ERROR", "FATAL")
@@ -49,7 +50,8 @@ def log_monthly_counts(entries: DataFrame) -> DataFrame:
 # Spark SQL run by log_monthly_counts_sql against the view name given to it.
 LOG_MONTHLY_COUNTS_SPARK_QUERY = """
 WITH parts AS (
-  SELECT level, datetime RLIKE '{pattern}' AS ok, split(datetime, '[-: T]') AS p FROM {view}
+  SELECT level, datetime RLIKE '{pattern}' AS ok,
+         split(regexp_replace(datetime, '([.][0-9]{{6}})[0-9]+$', '$1'), '[-: T]') AS p FROM {view}
 ), timed AS (
   SELECT level,
          CASE WHEN ok AND CAST(coalesce(get(p, 5), '0') AS DECIMAL(16, 6)) < 60 THEN
@@ -166,6 +168,11 @@ def log_level_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy(log_level("line").alias("level")).agg(F.count(F.lit(1)).alias("total"))
 
 
+def log_level_counts_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """``log_level_counts`` of raw text log files, one row per line."""
+    return log_level_counts(scan_text_lines(spark, path))
+
+
 def log_level_report(lines: DataFrame) -> DataFrame:
     """The level counts rendered as ``<level> has <n> instances``."""
     return log_level_counts(lines).withColumn("report", report_sentence("level", "total"))

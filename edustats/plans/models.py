@@ -15,13 +15,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edustats.functions.text import log_level
 from edustats.operators.indexing import dense_index
-from edustats.operators.joins import broadcast_if_bounded, collect_bounded, remove_listed
+from edustats.operators.joins import broadcast_if_bounded, remove_listed
 from edustats.plans.engagement import learner_course_points
 from edustats.plans.keywords import subtitle_words
 from edustats.plans.logs import LOG_LEVELS
@@ -81,50 +82,41 @@ def learner_segments(views: DataFrame, chapters: DataFrame, learners: DataFrame,
 
 # --- course topic clusters --------------------------------------------------
 
-def course_topic_clusters(lines: DataFrame, boring: DataFrame, k: int = 8, num_features: int = 1 << 16,
+def course_topic_clusters(lines: DataFrame, boring: DataFrame, k: int = 8, num_features: int = 1 << 12,
                           seed: int = 5) -> DataFrame:
     """Cluster courses by their subtitle words (TF-IDF vectors, cosine k-means).
 
-    Word counts are aggregated per (course, word) first; each course's
-    vector is assembled from its distinct words only, so its size grows
-    with the course vocabulary, not with the amount of text.
+    Words are hashed to ``num_features`` slots and counted per (course, slot)
+    before a course's vector is built, so its size does not grow with its
+    vocabulary. Every course with subtitles gets a row; one without words that
+    tell it from the others has a NULL cluster.
     """
+    courses = lines.select("course_id").distinct()
     words = remove_listed(subtitle_words(lines).select("course_id", "word"), boring)
     counts = words.groupBy("course_id", "word").agg(F.count(F.lit(1)).alias("n"))
-    per_course = counts.groupBy("course_id").agg(F.collect_list(F.struct("word", "n")).alias("wn"))
-    weighted = _weighted_tf(per_course, num_features)
-    pipe = Pipeline(stages=[
-        IDF(inputCol="tf", outputCol="tfidf"),
-        Normalizer(inputCol="tfidf", outputCol="features"),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", distanceMeasure="cosine"),
-    ])
-    scored = pipe.fit(weighted).transform(weighted)
-    n_words = F.aggregate("wn", F.lit(0).cast("bigint"), lambda acc, s: acc + s["n"])
-    return scored.select("course_id", F.col("cluster").cast("int").alias("cluster"),
-                         n_words.alias("words"), F.size("wn").cast("bigint").alias("distinct_words"))
-
-
-def _weighted_tf(per_course: DataFrame, num_features: int) -> DataFrame:
-    """Build each course's sparse term-count vector from its (word, n) list.
-
-    Words are hashed to ``num_features`` slots with Spark's murmur3
-    ``hash``; the vector is assembled once per course.
-    """
-    from pyspark.ml.linalg import SparseVector, VectorUDT
-
-    slots = per_course.select("course_id", "wn", F.transform(
-        "wn", lambda s: F.struct(F.pmod(F.hash(s["word"]), F.lit(num_features)).alias("i"),
-                                 s["n"].alias("n"))).alias("slots"))
-
-    @F.udf(VectorUDT())
-    def to_vector(pairs):
-        acc: dict[int, float] = {}
-        for i, n in pairs:
-            acc[i] = acc.get(i, 0.0) + float(n)
-        keys = sorted(acc)
-        return SparseVector(num_features, keys, [acc[i] for i in keys])
-
-    return slots.withColumn("tf", to_vector("slots"))
+    slots = counts.groupBy("course_id", F.pmod(F.hash("word"), F.lit(num_features)).alias("slot")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
+    per_course = slots.groupBy("course_id").agg(
+        F.sum("n").alias("words"), F.sum("words").alias("distinct_words"),
+        F.map_from_entries(F.collect_list(F.struct("slot", F.col("n").cast("double")))).alias("by_slot"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(num_features - 1)),
+                        lambda i: F.coalesce(F.try_element_at("by_slot", i), F.lit(0.0)))
+    counted = per_course.select("course_id", "words", "distinct_words", array_to_vector(dense).alias("tf"))
+    none = F.lit(None).cast("int").alias("cluster")
+    if counted.isEmpty():
+        return courses.select("course_id", none, F.lit(0).cast("bigint").alias("words"),
+                              F.lit(0).cast("bigint").alias("distinct_words"))
+    weighted = IDF(inputCol="tf", outputCol="tfidf").fit(counted).transform(counted)
+    telling = Normalizer(inputCol="tfidf", outputCol="features").transform(
+        weighted.where(F.exists(vector_to_array("tfidf"), lambda x: x != 0)))
+    clusters = telling.select("course_id", none)
+    if telling.limit(k).count() == k:
+        clusters = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", distanceMeasure="cosine") \
+            .fit(telling).transform(telling).select("course_id", F.col("cluster").cast("int").alias("cluster"))
+    return (courses.join(counted.select("course_id", "words", "distinct_words"), "course_id", "left")
+            .join(clusters, "course_id", "left")
+            .select("course_id", "cluster", F.coalesce("words", F.lit(0)).cast("bigint").alias("words"),
+                    F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words")))
 
 
 # --- course recommendations -------------------------------------------------
@@ -134,8 +126,8 @@ def course_recommendations(views: DataFrame, chapters: DataFrame, titles: DataFr
     """For each learner, the ``k`` unstarted courses with the highest implicit-ALS score.
 
     Confidence is the number of a course's chapters the learner has seen.
-    Course factors form a small matrix (one row per course), checked and
-    broadcast; each learner's scores for every course are computed exactly
+    Course factors form a small matrix (one row per course), sent to every
+    executor; each learner's scores for every course are computed exactly
     with numpy in Arrow batches, started courses are masked, and the best
     ``k`` kept. No learner-course cross product is materialised in Spark.
     """
@@ -147,8 +139,7 @@ def course_recommendations(views: DataFrame, chapters: DataFrame, titles: DataFr
     courses = broadcast_if_bounded(dense_index(seen, "course_id", "iid"))
     train = seen.join(users, "user_id").join(courses, "course_id")
     model = als.fit(train)
-    item_pdf = collect_bounded(model.itemFactors.join(
-        courses.withColumnRenamed("iid", "id"), "id").select("course_id", "features"))
+    item_pdf = model.itemFactors.join(courses.withColumnRenamed("iid", "id"), "id").select("course_id", "features").toPandas()
     item_ids = item_pdf["course_id"].to_numpy(dtype="int64")
     item_mat = np.vstack(item_pdf["features"].map(np.asarray).to_list()) if len(item_pdf) else np.zeros((0, rank))
     spark = seen.sparkSession
@@ -207,10 +198,11 @@ def first_week_features(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
 
 def course_completion_predictor(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """Predict completion (ratio > 0.9) from the first week; scored rows of the held-out learners.
+    """Predict completion (ratio > 0.9) of every started course from the learner's first week in it.
 
-    Learners are split by a hash of their id, so no learner is in both
-    the training and the held-out part.
+    Learners are split by a hash of their id, so no learner is in both the
+    training and the held-out part; ``held_out`` tells the learners that the
+    model has not seen.
     """
     feats = first_week_features(views, chapters).withColumn("held_out", _split_flag("user_id"))
     cols = ["week_views", "week_chapters", "week_days", "week_ratio", "total"]
@@ -222,11 +214,10 @@ def course_completion_predictor(views: DataFrame, chapters: DataFrame) -> DataFr
     pipe = Pipeline(stages=[scaler, LogisticRegression(featuresCol="features", labelCol="label",
                                                        maxIter=50, regParam=0.01)])
     model = pipe.fit(train)
-    scored = model.transform(assembled.where(F.col("held_out")))
-    prob = F.udf(lambda v: float(v[1]), "double")
+    scored = model.transform(assembled)
     return scored.select("user_id", "course_id", "week_ratio", F.col("label").cast("int").alias("completed"),
                          F.col("prediction").cast("int").alias("predicted"),
-                         prob("probability").alias("probability"))
+                         F.get(vector_to_array("probability"), F.lit(1)).alias("probability"), "held_out")
 
 
 # --- log level classifier ---------------------------------------------------
@@ -234,10 +225,10 @@ def course_completion_predictor(views: DataFrame, chapters: DataFrame) -> DataFr
 def _level_documents(lines: DataFrame) -> DataFrame:
     """(line, raw_level, level, tokens): ``level`` is the clean level when the first field,
     trimmed and upper-cased, is a known level, else NULL; tokens are the lower-cased words
-    of the text after the level field."""
+    of the message: the text after a known level, else the whole line."""
     raw = log_level("line")
     clean = F.upper(F.trim(raw))
-    text = F.regexp_replace(F.col("line"), r"^:*[^:]+:+", "")
+    text = F.when(clean.isin(*LOG_LEVELS), F.regexp_replace("line", r"^:*[^:]+:+", "")).otherwise(F.col("line"))
     tokens = F.filter(F.split(F.lower(F.regexp_replace(text, r"[^A-Za-z ]", " ")), " "), lambda t: F.length(t) > 1)
     return lines.select("line", raw.alias("raw_level"), F.when(clean.isin(*LOG_LEVELS), clean).alias("level"),
                         tokens.alias("tokens"))
@@ -263,13 +254,14 @@ def log_level_classifier(lines: DataFrame, num_features: int = 1 << 14) -> DataF
     Lines whose first field, trimmed, is a known level (in any case) train
     a multinomial logistic regression on hashed words of the text after
     the level; the model then labels the other lines. Output: every
-    unlabelled line with its predicted level.
+    unlabelled line with its predicted level, NULL for a line without words.
     """
     docs = _level_documents(lines)
     model = _level_pipeline(num_features).fit(docs.where(F.col("level").isNotNull()).withColumn("label", _level_label()))
     names = F.array(*[F.lit(lvl) for lvl in LOG_LEVELS])
     return model.transform(docs.where(F.col("level").isNull())).select(
-        "line", "raw_level", F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_level"))
+        "line", "raw_level", F.when(F.size("tokens") > 0, F.element_at(names, F.col("prediction").cast("int") + 1))
+        .alias("predicted_level"))
 
 
 def log_level_classifier_accuracy(lines: DataFrame, num_features: int = 1 << 14) -> tuple[float, float]:

@@ -222,6 +222,10 @@ def exam_pass_rate_by_subject_year(spark: SparkSession, d: str) -> DataFrame:
     return exams.exam_pass_rate_by_subject_year(_t(spark, d).exam_results)
 
 
+def exam_center_trend(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_center_trend(_t(spark, d).exam_results)
+
+
 def exam_center_ranking(spark: SparkSession, d: str) -> DataFrame:
     return exams.exam_center_ranking(_t(spark, d).exam_results)
 
@@ -257,6 +261,8 @@ def exam_pass_flags(spark: SparkSession, d: str) -> DataFrame:
 def exam_pass_flags_udf(spark: SparkSession, d: str) -> DataFrame:
     name = exams.register_pass_test(spark)
     return exams.exam_pass_flags_by_name(_t(spark, d).exam_results, name)
+
+
 def exam_score_stats(spark: SparkSession, d: str) -> DataFrame:
     return exams.exam_score_stats(_t(spark, d).exam_results)
 

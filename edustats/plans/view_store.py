@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edustats.functions.times import utc_date
+from edustats.sources.sinks import read_state
 
 STORE_COLUMNS = ("user_id", "chapter_id", "first_viewed_at", "last_viewed_at", "views", "last_file")
 
@@ -44,6 +45,7 @@ def _complete_versions(spark: SparkSession, store: str) -> list[int]:
 
 # Number of learner buckets the summary is split into.
 SUMMARY_BUCKETS = 64
+EVENT_SCHEMA = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, view_date DATE, merge INT"
 _EMPTY_STORE = ("user_id BIGINT, chapter_id BIGINT, first_viewed_at TIMESTAMP, "
                 "last_viewed_at TIMESTAMP, views BIGINT, last_file STRING")
 
@@ -76,12 +78,25 @@ def read_store(spark: SparkSession, store: str, buckets=None) -> DataFrame:
             .select(*STORE_COLUMNS))
 
 
+def _next_version(spark: SparkSession, store: str) -> int:
+    """A merge number that no attempt has used, finished or not."""
+    jvm = spark.sparkContext._jvm
+    used = [0]
+    for folder, prefix in ((f"{store}/summary", "v="), (f"{store}/merged", "merge=")):
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            names = [status.getPath().getName() for status in fs.listStatus(path)]
+            used += [int(name[len(prefix):]) for name in names if name.startswith(prefix)]
+    return max(used) + 1
+
+
 def merged_files(spark: SparkSession, store: str) -> DataFrame:
-    """Delivery files folded into the latest complete version."""
+    """Delivery files of all complete merges; those of a failed merge are still to be merged."""
     versions = _complete_versions(spark, store)
     if not versions:
         return spark.createDataFrame([], "source_file STRING")
-    return (spark.read.parquet(f"{store}/merged").where(F.col("merge") <= versions[-1])
+    return (spark.read.schema("source_file STRING, merge INT").parquet(f"{store}/merged").where(F.col("merge").isin(versions))
             .select("source_file"))
 
 
@@ -95,27 +110,24 @@ def merge_view_files(spark: SparkSession, store: str, delivered: DataFrame) -> i
     store.
     """
     versions = _complete_versions(spark, store)
-    version = (versions[-1] + 1) if versions else 1
+    version = _next_version(spark, store)
     done = merged_files(spark, store)
     rows = (delivered.select("user_id", "chapter_id", "viewed_at", "source_file")
-            .join(F.broadcast(done), "source_file", "left_anti"))
+            .join(done, "source_file", "left_anti"))
     valid = rows.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
                        & F.col("viewed_at").isNotNull())
     fresh = (valid.select("user_id", "chapter_id", "viewed_at").distinct()
              .withColumn("view_date", utc_date("viewed_at")))
     if versions:
-        dates = fresh.select("view_date").distinct()
-        # Joining on the partition column lets Spark prune the stored events
-        # to the dates of this merge's rows.
-        seen = (spark.read.parquet(f"{store}/events").where(F.col("merge") <= versions[-1])
-                .join(F.broadcast(dates), "view_date")
+        seen = (read_state(spark, f"{store}/events", EVENT_SCHEMA, view_date=fresh).where(F.col("merge").isin(versions))
                 .select("user_id", "chapter_id", "viewed_at", "view_date"))
         fresh = fresh.join(seen, ["user_id", "chapter_id", "viewed_at", "view_date"], "left_anti")
-    fresh.withColumn("merge", F.lit(version)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("view_date", "merge").parquet(f"{store}/events")
     (rows.select("source_file").distinct().withColumn("merge", F.lit(version)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("merge").parquet(f"{store}/merged"))
-    new_events = (spark.read.parquet(f"{store}/events").where(F.col("merge") == version)
+    # Written after the merge number is taken, so a later attempt cannot meet leftovers of this one.
+    fresh.withColumn("merge", F.lit(version)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("view_date", "merge").parquet(f"{store}/events")
+    new_events = (spark.read.schema(EVENT_SCHEMA).parquet(f"{store}/events").where(F.col("merge") == version)
                   .groupBy("user_id", "chapter_id").agg(F.count(F.lit(1)).alias("new_views")))
     touched = valid.groupBy("user_id", "chapter_id").agg(
         F.min("viewed_at").alias("lo"), F.max("viewed_at").alias("hi"), F.max("source_file").alias("file"))

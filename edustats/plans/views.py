@@ -14,6 +14,7 @@ from edustats.functions.times import floor_seconds_between, utc_date
 from edustats.operators.joins import broadcast_if_bounded
 
 IDENTITY = ("user_id", "chapter_id", "viewed_at")
+IDENTITY_SCHEMA = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP"
 # Delivery file name: views-YYYYMMDD-HH-cNNN.csv (NNN is the collector).
 VIEW_FILE_NAME = r"^views-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})-c[0-9]{3}\.csv$"
 LATE_AFTER_SECONDS = 7200
@@ -26,7 +27,7 @@ def view_rows_typed(raw: DataFrame) -> DataFrame:
     Adds ``reason``: NULL for a good row, else what is missing or malformed.
     """
     def as_id(c):
-        return F.when(F.trim(F.col(c)).rlike(r"^[0-9]+$"), F.trim(F.col(c)).try_cast("bigint"))
+        return F.when(F.trim(F.col(c)).rlike(r"^[+-]?[0-9]+$"), F.trim(F.col(c)).try_cast("bigint"))
 
     typed = raw.select(
         F.col("user_id").alias("raw_user_id"), F.col("chapter_id").alias("raw_chapter_id"),
@@ -66,14 +67,21 @@ def run_view_files_ingest(spark: SparkSession, files_glob: str, table_path: str,
     The clean table is a function of the whole set of files (copies and
     first file look across files). With ``mode="overwrite"`` a run replaces
     the view_date partitions it produces, so running again over the same
-    files, or after a stop, gives the same table; by default an existing
-    table is left alone and the run fails.
+    files, or after a stop, gives the same table; a run that leaves out files
+    the table holds is refused, as it would delete their views. By default an
+    existing table is left alone and the run fails.
     """
     from edustats.sources.files import scan_csv_glob
-    from edustats.sources.sinks import write_table
+    from edustats.sources.sinks import read_state, write_table
 
     typed = view_rows_typed(scan_csv_glob(spark, files_glob))
     good = typed.where(F.col("reason").isNull()).select(*IDENTITY, "source_file")
+    held = read_state(spark, table_path, "first_file STRING")
+    if mode == "overwrite" and held is not None:
+        missing = held.select(F.col("first_file").alias("source_file")).join(typed, "source_file", "left_anti").first()
+        if missing is not None:
+            raise ValueError(f"the table holds views of {missing[0]}, which is not among the files; pass the whole set, "
+                             "or load new files with streaming.jobs.ingest_view_files")
     write_table(view_files_ingest(good), table_path, partition_by=("view_date",), mode=mode)
     bad = typed.where(F.col("reason").isNotNull()).select(
         F.col("raw_user_id").alias("user_id"), F.col("raw_chapter_id").alias("chapter_id"),
@@ -188,8 +196,14 @@ def daily_active_learners(views: DataFrame) -> DataFrame:
 
 
 def view_sample(views: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A repeatable Bernoulli sample: each row kept independently with ``fraction``."""
-    return views.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A repeatable Bernoulli sample of a stored table: each row kept independently with ``fraction``.
+
+    A row is drawn by a hash of the seed, its file and its place in the file,
+    so the same rows come back however Spark splits the files. ``views`` must
+    be read from files.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32))
+    return views.where(draw < int(fraction * (1 << 32)))
 
 
 def view_store_summary(views: DataFrame) -> DataFrame:

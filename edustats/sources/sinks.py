@@ -26,6 +26,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
         df = df.coalesce(1)
     writer = df.write.mode(mode)
     if partition_by:
+        # A few files for each partition value instead of one from every task; large values are split.
+        writer = df.hint("rebalance", *partition_by).write.mode(mode)
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     if fmt == "csv":
         writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
@@ -44,6 +46,22 @@ def path_exists(spark, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_state(spark, path: str, schema: str, **values) -> DataFrame | None:
+    """The stored rows of a state table, None before its first write.
+
+    ``values`` names a partition column and the frame that holds its wanted
+    values. They are few (the days or buckets of one batch) and become literals,
+    so only their partitions are read. The schema is given, as a table written
+    from an empty batch has no file to infer it from.
+    """
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.schema(schema).parquet(path)
+    for column, frame in values.items():
+        rows = rows.where(rows[column].isin([r[0] for r in frame.select(column).distinct().collect()]))
+    return rows
+
+
 def publish_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Publish one complete result under ``root/batch=<id>``.
 

@@ -14,9 +14,9 @@ from edustats.functions.scoring import completion_points
 from edustats.functions.text import log_level
 from edustats.functions.times import log_time_parts, month_short_name, time_from_parts, utc_date, utc_hour_start
 from edustats.sources.files import LOG_CSV_SCHEMA, VIEW_FILE_SCHEMA
-from edustats.plans.views import IDENTITY, view_rows_typed
+from edustats.plans.views import IDENTITY, IDENTITY_SCHEMA, view_rows_typed
 from edustats.session import cut_lineage
-from edustats.sources.sinks import path_exists, publish_batch, read_published
+from edustats.sources.sinks import publish_batch, read_published, read_state
 
 # Schema of the stored view table when views arrive as Parquet files.
 VIEW_TABLE_SCHEMA = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, source_file STRING"
@@ -111,11 +111,9 @@ def stream_course_scores(spark: SparkSession, views: DataFrame, chapters: DataFr
     pairs_in = (views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
                 .select("user_id", "chapter_id"))
 
-    def history(name: str, buckets: DataFrame, batch_id: int):
-        if not path_exists(spark, f"{result}/{name}"):
-            return None
-        return (spark.read.parquet(f"{result}/{name}").where(F.col("batch") < batch_id)
-                .join(F.broadcast(buckets), "bucket"))
+    def history(name: str, columns: str, buckets: DataFrame, batch_id: int):
+        rows = read_state(spark, f"{result}/{name}", f"{columns}, bucket INT, batch INT", bucket=buckets)
+        return None if rows is None else rows.where(F.col("batch") < batch_id)
 
     def points(seen_col: str):
         return F.coalesce(completion_points((F.col(seen_col) / F.col("total")).cast("double")), F.lit(0.0))
@@ -123,18 +121,19 @@ def stream_course_scores(spark: SparkSession, views: DataFrame, chapters: DataFr
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct().withColumn("bucket", bucket)
         buckets = fresh.select("bucket").distinct()
-        earlier = history("pairs", buckets, batch_id)
+        earlier = history("pairs", "user_id BIGINT, chapter_id BIGINT", buckets, batch_id)
         if earlier is not None:
             fresh = fresh.join(earlier.select("bucket", "user_id", "chapter_id"),
                                ["bucket", "user_id", "chapter_id"], "left_anti")
-        fresh = fresh.persist()
+        # Cut from the state it was compared with, which the next write changes.
+        fresh = cut_lineage(spark, fresh)
         (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(f"{result}/pairs"))
         added = (fresh.join(F.broadcast(copies), "chapter_id")
                  .groupBy("bucket", "user_id", "course_id").agg(F.sum("copies").alias("added")))
         (added.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(f"{result}/seen"))
-        before = history("seen", buckets, batch_id)
+        before = history("seen", "user_id BIGINT, course_id BIGINT, added BIGINT", buckets, batch_id)
         if before is None:
             old = added.select("user_id", "course_id", F.lit(0).cast("bigint").alias("old_seen"))
         else:
@@ -149,9 +148,8 @@ def stream_course_scores(spark: SparkSession, views: DataFrame, chapters: DataFr
                   .withColumn("learner", (F.col("old_seen") == 0).cast("bigint")))
         deltas = change.groupBy("course_id").agg(F.sum("delta").alias("delta"), F.sum("learner").alias("learners"))
         publish_batch(deltas, f"{result}/deltas", batch_id)
-        fresh.unpersist()
-        totals = (spark.read.parquet(f"{result}/deltas").where(F.col("batch") <= batch_id)
-                  .groupBy("course_id").agg(F.sum("delta").alias("score"), F.sum("learners").alias("learners"))
+        totals = (read_state(spark, f"{result}/deltas", "course_id BIGINT, delta DOUBLE, learners BIGINT, batch INT")
+                  .where(F.col("batch") <= batch_id).groupBy("course_id").agg(F.sum("delta").alias("score"), F.sum("learners").alias("learners"))
                   .where(F.col("learners") > 0))
         publish_batch(totals.join(F.broadcast(title_rows), "course_id")
                       .select("course_id", F.col("score").cast("double").alias("score"), "title"), result, batch_id)
@@ -175,10 +173,8 @@ def stream_view_ingest(spark: SparkSession, views: DataFrame, checkpoint: str, t
         publish_batch(batch.where(~valid).withColumn("reason", F.lit("missing value")), quarantine, batch_id)
         fresh = (batch.where(valid).select(*IDENTITY).distinct()
                  .withColumn("view_date", utc_date("viewed_at")))
-        if path_exists(spark, table):
-            stored = spark.read.parquet(table).select(*IDENTITY, "view_date")
-            dates = fresh.select("view_date").distinct()
-            existing = stored.join(F.broadcast(dates), "view_date")
+        existing = read_state(spark, table, f"{IDENTITY_SCHEMA}, view_date DATE", view_date=fresh)
+        if existing is not None:
             fresh = fresh.join(existing, [*IDENTITY, "view_date"], "left_anti")
         fresh.write.mode("append").partitionBy("view_date").parquet(table)
         batch.unpersist()
@@ -211,9 +207,9 @@ def ingest_view_files(spark: SparkSession, source: str, checkpoint: str, table:
         fresh = (batch.where(F.col("reason").isNull()).groupBy(*IDENTITY)
                  .agg(F.count(F.lit(1)).alias("copies"), F.min("source_file").alias("first_file"))
                  .withColumn("view_date", utc_date("viewed_at")))
-        if path_exists(spark, table):
-            dates = fresh.select("view_date").distinct()
-            stored = spark.read.parquet(table).join(F.broadcast(dates), "view_date")
+        stored = read_state(spark, table, f"{IDENTITY_SCHEMA}, first_file STRING, copies BIGINT, merged_batch INT, "
+                            "view_date DATE", view_date=fresh)
+        if stored is not None:
             merged_already = (stored.groupBy("view_date").agg(F.max("merged_batch").alias("m"))
                               .where(F.col("m") >= batch_id).select("view_date"))
             fresh = fresh.join(F.broadcast(merged_already), "view_date", "left_anti")
@@ -252,10 +248,10 @@ def stream_hourly_course_views(spark: SparkSession, views: DataFrame, chapters:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("hour_date", utc_date("hour_start"))
-        if path_exists(spark, result):
-            dates = changed.select("hour_date").distinct()
-            kept = (spark.read.parquet(result).join(F.broadcast(dates), "hour_date")
-                    .join(changed.select("course_id", "hour_start"), ["course_id", "hour_start"], "left_anti"))
+        stored = read_state(spark, result, "course_id BIGINT, hour_start TIMESTAMP, views BIGINT, hour_date DATE",
+                            hour_date=changed)
+        if stored is not None:
+            kept = (stored.join(changed.select("course_id", "hour_start"), ["course_id", "hour_start"], "left_anti"))
             changed = kept.select("course_id", "hour_start", "views", "hour_date").unionByName(changed)
         # The merged partitions are checkpointed first: they are read from the
         # partitions they are about to replace.
@@ -289,11 +285,10 @@ def stream_daily_active_learners(spark: SparkSession, views: DataFrame, checkpoi
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         pairs = batch.where(F.col("user_id").isNotNull()).select("view_date", "user_id").distinct()
-        days = pairs.select("view_date").distinct()
-        if path_exists(spark, f"{result}/keys"):
-            earlier = (spark.read.parquet(f"{result}/keys").where(F.col("batch") < batch_id)
-                       .join(F.broadcast(days), "view_date").select("view_date", "user_id"))
-            pairs = pairs.join(earlier, ["view_date", "user_id"], "left_anti")
+        earlier = read_state(spark, f"{result}/keys", "user_id BIGINT, view_date DATE, batch INT", view_date=pairs)
+        if earlier is not None:
+            pairs = pairs.join(earlier.where(F.col("batch") < batch_id), ["view_date", "user_id"], "left_anti")
+        pairs = cut_lineage(spark, pairs)
         (pairs.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("view_date", "batch")
          .parquet(f"{result}/keys"))
@@ -302,7 +297,8 @@ def stream_daily_active_learners(spark: SparkSession, views: DataFrame, checkpoi
         delta = rows.join(new_learners, "view_date", "left").select(
             "view_date", F.coalesce("learners", F.lit(0)).cast("bigint").alias("learners"), "views")
         publish_batch(delta, f"{result}/deltas", batch_id)
-        deltas = spark.read.parquet(f"{result}/deltas").where(F.col("batch") <= batch_id)
+        deltas = read_state(spark, f"{result}/deltas", "view_date DATE, learners BIGINT, views BIGINT, batch INT") \
+            .where(F.col("batch") <= batch_id)
         current = deltas.groupBy("view_date").agg(F.sum("learners").cast("bigint").alias("learners"),
                                                   F.sum("views").cast("bigint").alias("views"))
         publish_batch(current, result, batch_id)

@@ -13,7 +13,17 @@ def test_log_level_classifier_learns(spark, sf_dir):
     # the model must at least match always answering the most common level.
     assert accuracy >= majority - 0.03
     out = models.log_level_classifier(t.log_lines)
-    assert out.where(F.col("predicted_level").isNull()).count() == 0
+    has_words = F.regexp_replace("line", "[^A-Za-z]+", " ").rlike("[A-Za-z]{2}")
+    assert out.where(F.col("predicted_level").isNull() == has_words).count() == 0
+
+
+def test_log_level_classifier_reads_unlabelled_text(spark):
+    # Log lines made up for this test: the message alone tells the level.
+    known = [f"{level}: {text} {i}" for i in range(40) for level, text in (("ERROR", "disk broken"), ("INFO", "user arrived"))]
+    out = models.log_level_classifier(spark.createDataFrame(
+        [(x,) for x in [*known, "disk broken again", "user arrived: late", ": 17"]], "line string")).collect()
+    assert {r.line: r.predicted_level for r in out} == {
+        "disk broken again": "ERROR", "user arrived: late": "INFO", ": 17": None}
 
 
 def test_recommendations_skip_started_courses(spark, sf_dir):
@@ -34,7 +44,9 @@ def test_segments_cover_every_learner(spark, sf_dir):
 
 def test_completion_predictor_beats_majority(spark, sf_dir):
     t = Tables(spark, sf_dir)
-    scored = models.course_completion_predictor(t.chapter_views, t.chapters)
+    every = models.course_completion_predictor(t.chapter_views, t.chapters)
+    assert every.count() == models.first_week_features(t.chapter_views, t.chapters).count()
+    scored = every.where("held_out")
     stats = scored.agg(F.avg((F.col("completed") == F.col("predicted")).cast("double")).alias("acc"),
                        F.avg("completed").alias("rate")).first()
     assert stats.acc >= max(stats.rate, 1 - stats.rate) - 0.02
@@ -44,4 +56,13 @@ def test_topic_clusters_one_row_per_course(spark, sf_dir):
     t = Tables(spark, sf_dir)
     clusters = models.course_topic_clusters(t.subtitle_lines, t.boring_words, k=3)
     courses = t.subtitle_lines.select("course_id").distinct().count()
-    assert clusters.count() <= courses and clusters.select("course_id").distinct().count() == clusters.count()
+    assert clusters.count() == courses == clusters.select("course_id").distinct().count()
+
+
+def test_topic_clusters_keep_courses_without_telling_words(spark):
+    rows = [(c, "f", i, text) for c, words in ((1, "common alpha beta"), (2, "common gamma delta"), (3, "common"), (4, "12"))
+            for i, text in enumerate(words.split())]
+    lines = spark.createDataFrame(rows, "course_id long, file_name string, line_no int, line string")
+    got = {r.course_id: r.cluster for r in models.course_topic_clusters(
+        lines, spark.createDataFrame([], "word string"), k=2).collect()}
+    assert set(got) == {1, 2, 3, 4} and got[4] is None and None not in (got[1], got[2])
