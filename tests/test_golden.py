@@ -19,7 +19,7 @@ def test_course_scores_course_guide_sample(spark):
     views = _views(spark, [(14, 96), (14, 97), (13, 96), (13, 96), (13, 96), (14, 99), (13, 100)])
     chapters = spark.createDataFrame(
         [(96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)], "chapter_id BIGINT, course_id BIGINT")
-    titles = spark.createDataFrame([(1, "How to find a better job"), (2, "Work faster"), (3, "Content")],
+    titles = spark.createDataFrame([(1, "Sourdough for beginners"), (2, "Reading weather maps"), (3, "Bicycle repair")],
                                    "course_id BIGINT, title STRING")
     got = {r.course_id: r.score for r in engagement.course_scores(views, chapters, titles).collect()}
     assert got == {1: 6.0, 2: 10.0, 3: 0.0}
