@@ -235,20 +235,28 @@ def exam_duplicate_results(results: DataFrame) -> DataFrame:
 
 
 def _typed_checks(results: DataFrame) -> DataFrame:
-    return (results.withColumn("year_n", read_whole("year"))
+    ids = {c: F.col(c).try_cast("bigint") for c in ("student_id", "exam_center_id")}
+    return (results.withColumns({f"{c}_n": number for c, number in ids.items()})
+            .withColumn("year_n", read_whole("year"))
             .withColumn("quarter_n", read_whole("quarter"))
             .withColumn("score_n", read_decimal("score"))
             .withColumn("reason",
                         F.when(F.col("year_n").isNull(), F.lit("unreadable year"))
                         .when(F.col("quarter_n").isNull(), F.lit("unreadable quarter"))
-                        .when(F.col("score_n").isNull(), F.lit("unreadable score"))))
+                        .when(F.col("score_n").isNull(), F.lit("unreadable score"))
+                        .when(F.col("student_id").isNotNull() & F.col("student_id_n").isNull(), F.lit("unreadable student_id"))
+                        .when(F.col("exam_center_id").isNotNull() & F.col("exam_center_id_n").isNull(),
+                              F.lit("unreadable exam_center_id"))))
 
 
 def exam_results_typed(results: DataFrame) -> DataFrame:
-    """Typed results: rows with a readable year, quarter and score; exact resends kept once."""
+    """Typed results: rows with a readable year, quarter and score, and ids that are whole numbers or missing.
+
+    Exact resends are kept once.
+    """
     checked = _typed_checks(results.dropDuplicates(list(EXAM_COLUMNS)))
     return (checked.where(F.col("reason").isNull())
-            .select("student_id", "exam_center_id", "subject",
+            .select(F.col("student_id_n").alias("student_id"), F.col("exam_center_id_n").alias("exam_center_id"), "subject",
                     F.col("year_n").alias("year"), F.col("quarter_n").alias("quarter"),
                     F.col("score_n").alias("score"), "grade"))
 
@@ -265,10 +273,7 @@ def run_exam_results_typed(spark: SparkSession, csv_path: str, table_path: str,
     from edustats.sources.files import EXAM_CSV_SCHEMA, scan_csv_header
     from edustats.sources.sinks import write_table
 
-    raw = scan_csv_header(spark, csv_path, EXAM_CSV_SCHEMA).select(
-        F.col("student_id").try_cast("bigint").alias("student_id"),
-        F.col("exam_center_id").try_cast("bigint").alias("exam_center_id"),
-        "subject", "year", "quarter", "score", "grade")
+    raw = scan_csv_header(spark, csv_path, EXAM_CSV_SCHEMA)
     write_table(exam_results_typed(raw), table_path, mode=mode)
     write_table(exam_results_quarantine(raw), quarantine_path, mode=mode)
 

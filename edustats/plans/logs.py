@@ -128,32 +128,34 @@ def _log_entry_checks(entries: DataFrame) -> DataFrame:
                         .when(F.col("logged_at").isNull(), F.lit("unreadable datetime"))))
 
 
-def log_entries_ingest(entries: DataFrame) -> DataFrame:
-    """Valid entries as a typed table: clean level, time, year and month; repeats kept."""
+def log_entries_ingest(entries: DataFrame, *kept: str) -> DataFrame:
+    """Valid entries as a typed table: clean level, time, year and month, and the columns ``kept``; repeats kept."""
     checked = _log_entry_checks(entries).where(F.col("reason").isNull())
     return checked.select(F.col("clean_level").alias("level"), "logged_at",
-                          F.year("logged_at").alias("year"), F.month("logged_at").alias("month"))
+                          F.year("logged_at").alias("year"), F.month("logged_at").alias("month"), *kept)
 
 
-def log_entries_quarantine(entries: DataFrame) -> DataFrame:
+def log_entries_quarantine(entries: DataFrame, *kept: str) -> DataFrame:
     """Invalid entries with their raw values and the reason they were set aside."""
     return (_log_entry_checks(entries).where(F.col("reason").isNotNull())
-            .select("level", "datetime", "reason"))
+            .select("level", "datetime", "reason", *kept))
 
 
 def run_log_entries_ingest(spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str,
         mode: str = "errorifexists") -> None:
-    """Read the headered CSV log, write the typed table by (year, month) and the quarantine.
+    """Read headered CSV logs, write the typed table and the quarantine.
 
-    With ``mode="overwrite"`` both writes replace what a previous run wrote
-    for the same partitions, so the job can be re-run after a failure.
+    Both are split by the file that the entries came from, the table also by year
+    and month. With ``mode="overwrite"`` a run replaces what an earlier run
+    wrote for the same files, so it can be repeated after a failure, and entries
+    of other files stay. Files are told apart by their names.
     """
     from edustats.sources.files import LOG_CSV_SCHEMA, scan_csv_header
     from edustats.sources.sinks import write_table
 
-    raw = scan_csv_header(spark, csv_path, LOG_CSV_SCHEMA)
-    write_table(log_entries_ingest(raw), table_path, partition_by=("year", "month"), mode=mode)
-    write_table(log_entries_quarantine(raw), quarantine_path, mode=mode)
+    raw = scan_csv_header(spark, csv_path, LOG_CSV_SCHEMA).withColumn("source_file", F.col("_metadata.file_name"))
+    write_table(log_entries_ingest(raw, "source_file"), table_path, partition_by=("year", "month", "source_file"), mode=mode)
+    write_table(log_entries_quarantine(raw, "source_file"), quarantine_path, partition_by=("source_file",), mode=mode)
 
 
 # --- raw log lines ---------------------------------------------------------
@@ -183,10 +185,12 @@ def log_messages_sorted(lines: DataFrame) -> DataFrame:
 
     This is the distributed form of "all messages of a level as one sorted
     list": a range-partitioned sort spreads a dominant level over many
-    tasks instead of building one huge row.
+    tasks instead of building one huge row. The place of a row is the last sort
+    key, so that equal lines are spread as well.
     """
     fields = log_line_fields(lines).where(F.col("message").isNotNull())
-    return fields.select("level", "message").orderBy(F.col("level").asc_nulls_first(), "message")
+    placed = fields.select("level", "message", F.monotonically_increasing_id().alias("place"))
+    return placed.orderBy(F.col("level").asc_nulls_first(), "message", "place").drop("place")
 
 
 def content_tokens(lines: DataFrame) -> DataFrame:

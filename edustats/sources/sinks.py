@@ -62,13 +62,15 @@ def read_state(spark, path: str, schema: str, **values) -> DataFrame | None:
     return rows
 
 
-def publish_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Publish one complete result under ``root/batch=<id>``.
+def publish_batch(df: DataFrame, root: str, batch_id: int, *partition_by: str) -> None:
+    """Publish one complete result under ``root/batch=<id>``, with a few files for each partition value.
 
     The folder name is made here, never taken from the data; a replay of
     the same batch after a failure writes the same folder again.
     """
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id:012d}")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/batch={batch_id:012d}")
 
 
 def latest_batch_path(spark, root: str) -> str | None:

@@ -14,7 +14,7 @@ from edustats.functions.scoring import completion_points
 from edustats.functions.text import log_level
 from edustats.functions.times import log_time_parts, month_short_name, time_from_parts, utc_date, utc_hour_start
 from edustats.sources.files import LOG_CSV_SCHEMA, VIEW_FILE_SCHEMA
-from edustats.plans.views import IDENTITY, IDENTITY_SCHEMA, view_rows_typed
+from edustats.plans.views import IDENTITY, IDENTITY_SCHEMA, view_files_ingest, view_rows_typed
 from edustats.session import cut_lineage
 from edustats.sources.sinks import publish_batch, read_published, read_state
 
@@ -188,12 +188,10 @@ def ingest_view_files(spark: SparkSession, source: str, checkpoint: str, table:
 
     The file source takes each file once and the checkpoint lets a stopped
     run resume. Each micro-batch types its rows, publishes the bad ones
-    with a reason to ``<quarantine>/batch=<id>``, and folds the good ones
-    into the view_date partitions they touch: copies add up and the first
-    file is the least one. Every row carries the batch that last merged its
-    date, so a replayed batch skips dates it already merged. The merged
-    partitions are checkpointed before they replace the stored ones, so the
-    rewrite never reads the files it is replacing.
+    with a reason to ``<quarantine>/batch=<id>`` and its distinct good ones, split
+    by view_date, to ``<table>/batch=<id>``. Earlier batches are neither read nor
+    changed, so a batch costs what it delivers, and a replay rewrites its own
+    folder only. ``read_ingested_views`` merges the batches.
     """
     raw = (spark.readStream.schema(VIEW_FILE_SCHEMA).option("header", False).csv(source)
            .withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1)))
@@ -204,40 +202,30 @@ def ingest_view_files(spark: SparkSession, source: str, checkpoint: str, table:
         publish_batch(batch.where(F.col("reason").isNotNull()).select(
             F.col("raw_user_id").alias("user_id"), F.col("raw_chapter_id").alias("chapter_id"),
             F.col("raw_viewed_at").alias("viewed_at"), "source_file", "reason"), quarantine, batch_id)
-        fresh = (batch.where(F.col("reason").isNull()).groupBy(*IDENTITY)
-                 .agg(F.count(F.lit(1)).alias("copies"), F.min("source_file").alias("first_file"))
-                 .withColumn("view_date", utc_date("viewed_at")))
-        stored = read_state(spark, table, f"{IDENTITY_SCHEMA}, first_file STRING, copies BIGINT, merged_batch INT, "
-                            "view_date DATE", view_date=fresh)
-        if stored is not None:
-            merged_already = (stored.groupBy("view_date").agg(F.max("merged_batch").alias("m"))
-                              .where(F.col("m") >= batch_id).select("view_date"))
-            fresh = fresh.join(F.broadcast(merged_already), "view_date", "left_anti")
-            old = stored.join(F.broadcast(merged_already), "view_date", "left_anti")
-            fresh = (old.select(*IDENTITY, "view_date", F.col("copies").alias("c0"), F.col("first_file").alias("f0"))
-                     .join(fresh, [*IDENTITY, "view_date"], "full")
-                     .select(*IDENTITY, "view_date",
-                             (F.coalesce("c0", F.lit(0)) + F.coalesce("copies", F.lit(0))).alias("copies"),
-                             F.least("f0", "first_file").alias("first_file")))
-        merged = cut_lineage(spark, fresh.withColumn("merged_batch", F.lit(batch_id)))
-        (merged.select(*IDENTITY, "first_file", "copies", "merged_batch", "view_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("view_date").parquet(table))
+        publish_batch(view_files_ingest(batch.where(F.col("reason").isNull())), table, batch_id, "view_date")
         batch.unpersist()
 
     return _start(typed, checkpoint, write, mode="append", available_now=available_now)
 
 
+def read_ingested_views(spark: SparkSession, table: str) -> DataFrame:
+    """The clean view table that ``ingest_view_files`` keeps: one row per view, with copies and first file.
+
+    A filter on view_date reads only the folders of those days.
+    """
+    rows = spark.read.schema(f"{IDENTITY_SCHEMA}, first_file STRING, copies BIGINT, batch INT, view_date DATE").parquet(table)
+    return rows.groupBy(*IDENTITY, "view_date").agg(F.min("first_file").alias("first_file"), F.sum("copies").alias("copies"))
+
+
 def stream_hourly_course_views(spark: SparkSession, views: DataFrame, chapters: DataFrame,
                                checkpoint: str, result: str, available_now: bool = True) -> StreamingQuery:
     """Views per (course, UTC hour) as files arrive; late rows update their own hour.
 
     The state store keeps the running total of every (course, hour); in
-    update mode a micro-batch emits only the totals it changed. The result
-    is a table partitioned by the hour's date, and a batch replaces only
-    the date partitions its hours fall on, merging its new totals over the
-    stored ones. Totals are absolute, so a replayed batch writes the same
-    values. Read the result with ``spark.read.parquet(result)``.
+    update mode a micro-batch emits only the totals it changed, and they are
+    published, split by the hour's date, to ``<result>/batch=<id>``. Totals are
+    absolute, so a replayed batch writes the same values.
+    ``read_hourly_course_views`` gives the current ones.
     """
     course_of = (chapters.where(F.col("course_id").isNotNull() & F.col("chapter_id").isNotNull())
                  .select("chapter_id", "course_id").distinct())
@@ -247,21 +235,18 @@ def stream_hourly_course_views(spark: SparkSession, views: DataFrame, chapters:
               .agg(F.count(F.lit(1)).alias("views")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("hour_date", utc_date("hour_start"))
-        stored = read_state(spark, result, "course_id BIGINT, hour_start TIMESTAMP, views BIGINT, hour_date DATE",
-                            hour_date=changed)
-        if stored is not None:
-            kept = (stored.join(changed.select("course_id", "hour_start"), ["course_id", "hour_start"], "left_anti"))
-            changed = kept.select("course_id", "hour_start", "views", "hour_date").unionByName(changed)
-        # The merged partitions are checkpointed first: they are read from the
-        # partitions they are about to replace.
-        merged = cut_lineage(spark, changed.select("course_id", "hour_start", "views", "hour_date"))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour_date").parquet(result))
+        publish_batch(batch.withColumn("hour_date", utc_date("hour_start")), result, batch_id, "hour_date")
 
     return _start(counts, checkpoint, write, mode="update", available_now=available_now)
 
 
+def read_hourly_course_views(spark: SparkSession, result: str) -> DataFrame:
+    """Current views per (course_id, hour_start), with the hour's date; a filter on hour_date reads only those days."""
+    rows = spark.read.schema("course_id BIGINT, hour_start TIMESTAMP, views BIGINT, batch INT, hour_date DATE").parquet(result)
+    # A total only grows, so the largest one published is the newest.
+    return rows.groupBy("course_id", "hour_start", "hour_date").agg(F.max("views").alias("views"))
+
+
 def stream_daily_active_learners(spark: SparkSession, views: DataFrame, checkpoint: str, result: str,
                                  available_now: bool = True) -> StreamingQuery:
     """Exact distinct learners and view rows per UTC day as files arrive.

@@ -70,7 +70,8 @@ def test_streams_start_with_an_invalid_delivery(spark, scratch):
             jobs.run_until_done(start(source, f"{scratch}/{name}-checkpoint", f"{scratch}/{name}"))
     assert [tuple(r) for r in jobs.read_result(spark, f"{scratch}/scores").collect()] == [(5, 10.0, "Five")]
     assert [(r.learners, r.views) for r in jobs.read_result(spark, f"{scratch}/daily").collect()] == [(1, 1)]
-    assert spark.read.parquet(f"{scratch}/ingest").count() == spark.read.parquet(f"{scratch}/hourly").count() == 1
+    assert spark.read.parquet(f"{scratch}/ingest").count() == 1
+    assert [(r.course_id, r.views) for r in jobs.read_hourly_course_views(spark, f"{scratch}/hourly").collect()] == [(5, 1)]
 
 
 def test_view_store_after_a_failed_merge(spark, scratch, monkeypatch):
@@ -101,3 +102,23 @@ def test_ingest_refuses_to_drop_earlier_files(spark, scratch):
         run("views-20240102*.csv", mode="overwrite")
     run("views-*.csv", mode="overwrite")
     assert {r.user_id for r in spark.read.parquet(f"{scratch}/clean").collect()} == {-1, -2}
+
+
+def test_log_ingest_keeps_earlier_deliveries(spark, scratch):
+    """The second log brings a late entry of the first one's month; repeating a run adds nothing."""
+    for day, rows in ((1, "INFO,2016-04-01 10:00:00\nINFO,junk\n"), (2, "WARN,2016-04-01 23:00:00\nWARN,2016-04-02 10:00:00\n")):
+        with open(f"{scratch}/day{day}.csv", "w") as file:
+            file.write("level,datetime\n" + rows)
+    for day in (1, 2, 2):
+        logs.run_log_entries_ingest(spark, f"{scratch}/day{day}.csv", f"{scratch}/table", f"{scratch}/bad", mode="overwrite")
+    assert sorted(r.level for r in spark.read.parquet(f"{scratch}/table").collect()) == ["INFO", "WARN", "WARN"]
+    assert spark.read.parquet(f"{scratch}/bad").count() == 1
+
+
+def test_hourly_totals_grow_over_batches(spark, scratch):
+    chapters = spark.createDataFrame([(10, 5)], "chapter_id BIGINT, course_id BIGINT")
+    for user in (1, 2, 3):
+        spark.createDataFrame([(user, 10, NOON, "a")], VIEWS).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        source = jobs.read_view_stream(spark, f"{scratch}/source", fmt="parquet")
+        jobs.run_until_done(jobs.stream_hourly_course_views(spark, source, chapters, f"{scratch}/checkpoint", f"{scratch}/hourly"))
+    assert [r.views for r in jobs.read_hourly_course_views(spark, f"{scratch}/hourly").collect()] == [3]

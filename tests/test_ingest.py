@@ -40,12 +40,13 @@ def test_exam_results_typed_from_csv(spark, scratch):
     path = f"{scratch}/exams.csv"
     with open(path, "w") as fh:
         fh.write("student_id,exam_center_id,subject,year,quarter,score,grade\n"
-                 "1,7,Math,2010,1,59.7,B\n1,7,Math,2010,1,59.7,B\n2,7,Math,20O7,1,60,B\n3,7,Math,2011,1,absent,F\n")
+                 "1,7,Math,2010,1,59.7,B\n1,7,Math,2010,1,59.7,B\n2,7,Math,20O7,1,60,B\n3,7,Math,2011,1,absent,F\n"
+                 "x7,7,Math,2011,1,50,F\n4,7.5,Math,2011,1,50,F\n,7,Math,2012,2,50,F\n")
     exams.run_exam_results_typed(spark, path, f"{scratch}/typed", f"{scratch}/quarantine")
     typed = [tuple(r) for r in spark.read.parquet(f"{scratch}/typed").collect()]
-    assert typed == [(1, 7, "Math", 2010, 1, 59.7, "B")]
+    assert sorted(typed, key=str) == [(1, 7, "Math", 2010, 1, 59.7, "B"), (None, 7, "Math", 2012, 2, 50.0, "F")]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect())
-    assert reasons == ["unreadable score", "unreadable year"]
+    assert reasons == ["unreadable exam_center_id", "unreadable score", "unreadable student_id", "unreadable year"]
 
 
 def test_writers_refuse_an_existing_folder(spark, scratch):

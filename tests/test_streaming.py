@@ -137,7 +137,7 @@ def test_incremental_view_file_ingest(spark, scratch):
     deliver(names[2])     # re-sends a row of the first day
     run()
     got = sorted((r.user_id, r.chapter_id, str(r.viewed_at), str(r.view_date), r.first_file, r.copies)
-                 for r in spark.read.parquet(f"{scratch}/table").collect())
+                 for r in jobs.read_ingested_views(spark, f"{scratch}/table").collect())
     assert got == [(1, 10, "2024-03-01 09:55:00", "2024-03-01", names[0], 3),
                    (2, 11, "2024-03-01 10:30:00", "2024-03-01", names[1], 1),
                    (2, 11, "2024-03-02 08:00:00", "2024-03-02", names[2], 1)]
