@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edustats.session import stored
+
 # log2 of the HLL register count: 2^14 registers give a relative standard
 # error of about 0.8%, so estimates stay well inside a 5% bound.
 HLL_LG_K = 14
@@ -61,7 +63,8 @@ def heavy_hitter_candidates(items: DataFrame, col: str, capacity: int) -> DataFr
 
 def merge_heavy_hitters(partials: DataFrame, col: str, capacity: int) -> DataFrame:
     """Add per-task summaries and keep the counters above the (capacity+1)-th largest sum."""
-    summed = partials.groupBy(col).agg(F.sum("count").alias("count"))
+    # A small table; stored, as it is read for the cut and again for the result.
+    summed = stored(partials.sparkSession, partials.groupBy(col).agg(F.sum("count").alias("count")), "heavy-hitters")
     cut_row = summed.orderBy(F.col("count").desc()).limit(capacity + 1).agg(
         F.count(F.lit(1)).alias("k"), F.min("count").alias("cut")).first()
     cut = cut_row["cut"] if cut_row["k"] > capacity else 0

@@ -168,8 +168,8 @@ def learner_engagement_summary(learners: DataFrame, views: DataFrame, chapters:
 
     The view table is aggregated once per (learner, chapter), with row
     counts and first and last times; both the per-learner activity and the
-    course points are derived from that aggregate, whose exchange Spark
-    reuses for the two branches.
+    course points are derived from that aggregate. It has nearly as many rows
+    as the views, so computing it for each of the two costs less than storing it.
     """
     per_pair = (views.where(F.col("user_id").isNotNull())
                 .groupBy("user_id", "chapter_id").agg(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from edustats.functions.text import is_visible, normalize_words_text, space_split
 from edustats.operators.joins import keep_listed, remove_listed
 from edustats.operators.ranking import top_k_per_group
+from edustats.session import stored
 
 
 def subtitle_words(lines: DataFrame) -> DataFrame:
@@ -60,8 +61,8 @@ def save_word_list(words: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def keyword_ranking_derived(lines: DataFrame) -> DataFrame:
-    """The keyword ranking with the derived boring words."""
-    return keyword_ranking(lines, stopword_derive(lines))
+    """The keyword ranking with the derived boring words, which are derived once and stored."""
+    return keyword_ranking(lines, stored(lines.sparkSession, stopword_derive(lines), "derived-words"))
 
 
 def boring_word_occurrences(lines: DataFrame, boring: DataFrame) -> DataFrame:
@@ -81,8 +82,9 @@ def keyword_ranking_per_course(lines: DataFrame, boring: DataFrame, k: int = 10)
 def course_distinctive_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words of each course with the highest tf * ln(N / df)."""
     n_courses = lines.select(F.countDistinct("course_id").alias("n")).first()["n"]
-    tf = (subtitle_words(lines).groupBy("course_id", "word")
-          .agg(F.count(F.lit(1)).alias("tf")))
+    # Stored, as the counts per course also give the courses per word.
+    tf = stored(lines.sparkSession, subtitle_words(lines).groupBy("course_id", "word").agg(
+        F.count(F.lit(1)).alias("tf")), "course-words")
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     scored = (tf.join(df, "word")
               .withColumn("score", F.col("tf") * F.log(F.lit(float(n_courses)) / F.col("df")))

@@ -1,21 +1,20 @@
 """A per-learner, per-chapter view store kept current by merging delivery files.
 
-The store lives in one folder:
-
-- ``events/view_date=<d>/merge=<n>``: the distinct (user, chapter, time)
-  views first seen in merge n, so a re-sent row is never counted twice; a
-  merge reads only the view dates its new rows fall on;
-- ``summary/v=<n>/bucket=<b>``: the new rows of learner bucket b after
-  merge n, one row per (user, chapter); a merge writes only the buckets it
-  touches, and a bucket's current rows are those of its newest version;
-- ``merged/merge=<n>``: the delivery files folded in by merge n.
-
-A merge writes its events and file list first and its summary version
-last; readers only trust merges whose summary version is complete
-(``_SUCCESS``), so the cost of a merge follows the size of the delivery,
-not the size of the store. A merge that failed half way is simply run again: it
-rewrites its own ``merge=<n>`` folders. Files already listed as merged are
-skipped, so merging a file twice changes nothing.
+A merge only adds folders of its own, so its cost follows the delivery and not
+the size of the store:
+
+- ``merged/batch=<n>``: the delivery files of merge n;
+- ``events/batch=<n>/view_date=<d>``: the distinct (user, chapter, time) views
+  first seen in merge n, so a re-sent row is never counted twice;
+- ``changes/batch=<n>``: what merge n adds, one row per (user, chapter).
+
+The store is the sum of the changes. ``compact_store`` folds them into
+``summary/batch=<n>`` at intervals, so that readers open fewer files.
+
+A merge writes its changes last, and only merges with complete changes
+(``_SUCCESS``) count. One that failed half way is simply run again, under a new
+number. Files already merged are skipped, so merging a file twice changes nothing.
+One process merges at a time.
 """
 
 from __future__ import annotations
@@ -24,141 +23,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edustats.functions.times import utc_date
-from edustats.sources.sinks import read_state
+from edustats.sources.sinks import publish_batch, published_batches, read_state
 
 STORE_COLUMNS = ("user_id", "chapter_id", "first_viewed_at", "last_viewed_at", "views", "last_file")
+STORE_SCHEMA = ("user_id BIGINT, chapter_id BIGINT, first_viewed_at TIMESTAMP, last_viewed_at TIMESTAMP, "
+                "views BIGINT, last_file STRING, batch INT")
+EVENT_SCHEMA = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, batch INT, view_date DATE"
+
+
+def _complete_rows(spark: SparkSession, store: str, table: str, schema: str, **values) -> DataFrame:
+    """Rows of one of the store's tables without those of failed merges."""
+    done = set(published_batches(spark, f"{store}/changes"))
+    failed = [n for n in published_batches(spark, f"{store}/merged", complete=False) if n not in done]
+    rows = read_state(spark, f"{store}/{table}", schema, **values)
+    return spark.createDataFrame([], schema) if rows is None else rows.where(~F.col("batch").isin(failed))
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current store, one row per (user, chapter); empty before the first merge."""
+    rows = _complete_rows(spark, store, "changes", STORE_SCHEMA)
+    compacted = max(published_batches(spark, f"{store}/summary"), default=0)
+    if compacted:
+        summary = spark.read.schema(STORE_SCHEMA).parquet(f"{store}/summary").where(F.col("batch") == compacted)
+        rows = rows.where(F.col("batch") > compacted).unionByName(summary)
+    return rows.groupBy("user_id", "chapter_id").agg(
+        F.min("first_viewed_at").alias("first_viewed_at"), F.max("last_viewed_at").alias("last_viewed_at"),
+        F.sum("views").alias("views"), F.max("last_file").alias("last_file"))
 
 
-def _complete_versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{store}/summary")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
-
-
-# Number of learner buckets the summary is split into.
-SUMMARY_BUCKETS = 64
-EVENT_SCHEMA = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, view_date DATE, merge INT"
-_EMPTY_STORE = ("user_id BIGINT, chapter_id BIGINT, first_viewed_at TIMESTAMP, "
-                "last_viewed_at TIMESTAMP, views BIGINT, last_file STRING")
-
-
-def _bucket_of(col: str = "user_id", buckets: int = SUMMARY_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _bucket_paths(spark: SparkSession, store: str, buckets=None) -> list[str]:
-    """Newest complete version folder of every bucket (optionally only the given buckets)."""
-    jvm = spark.sparkContext._jvm
-    latest: dict[int, str] = {}
-    for v in _complete_versions(spark, store):
-        path = jvm.org.apache.hadoop.fs.Path(f"{store}/summary/v={v}")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("bucket="):
-                latest[int(name[len("bucket="):])] = f"{store}/summary/v={v}/{name}"
-    wanted = latest if buckets is None else {b: p for b, p in latest.items() if b in set(buckets)}
-    return [wanted[b] for b in sorted(wanted)]
-
-
-def read_store(spark: SparkSession, store: str, buckets=None) -> DataFrame:
-    """The current store (empty before the first merge), optionally limited to some buckets."""
-    paths = _bucket_paths(spark, store, buckets)
-    if not paths:
-        return spark.createDataFrame([], _EMPTY_STORE)
-    return (spark.read.option("basePath", f"{store}/summary").parquet(*paths)
-            .select(*STORE_COLUMNS))
-
-
-def _next_version(spark: SparkSession, store: str) -> int:
-    """A merge number that no attempt has used, finished or not."""
-    jvm = spark.sparkContext._jvm
-    used = [0]
-    for folder, prefix in ((f"{store}/summary", "v="), (f"{store}/merged", "merge=")):
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(path):
-            names = [status.getPath().getName() for status in fs.listStatus(path)]
-            used += [int(name[len(prefix):]) for name in names if name.startswith(prefix)]
-    return max(used) + 1
-
-
-def merged_files(spark: SparkSession, store: str) -> DataFrame:
-    """Delivery files of all complete merges; those of a failed merge are still to be merged."""
-    versions = _complete_versions(spark, store)
-    if not versions:
-        return spark.createDataFrame([], "source_file STRING")
-    return (spark.read.schema("source_file STRING, merge INT").parquet(f"{store}/merged").where(F.col("merge").isin(versions))
-            .select("source_file"))
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Fold all changes so far into one summary."""
+    newest = max(published_batches(spark, f"{store}/changes"), default=0)
+    if newest and newest not in published_batches(spark, f"{store}/summary"):
+        publish_batch(read_store(spark, store), f"{store}/summary", newest)
 
 
 def merge_view_files(spark: SparkSession, store: str, delivered: DataFrame) -> int:
-    """Merge delivered view rows (one or more files) into the store; return the new version.
+    """Merge delivered view rows (one or more files) into the store; return the number of the merge.
 
-    Files already merged are ignored. Within the new rows, only views whose
-    (user, chapter, time) the store has never seen add to ``views``;
-    ``first``/``last`` times and ``last_file`` fold in by min/max. Merging
-    files one at a time in name order or several at once gives the same
+    Files already merged are ignored. Only views whose (user, chapter, time) the
+    store has never seen add to ``views``; the times and ``last_file`` fold in by
+    min and max. Merging files one at a time or several at once gives the same
     store.
     """
-    versions = _complete_versions(spark, store)
-    version = _next_version(spark, store)
-    done = merged_files(spark, store)
+    number = max(published_batches(spark, f"{store}/merged", complete=False), default=0) + 1
+    merged = _complete_rows(spark, store, "merged", "source_file STRING, batch INT").select("source_file")
     rows = (delivered.select("user_id", "chapter_id", "viewed_at", "source_file")
-            .join(done, "source_file", "left_anti"))
+            .join(merged, "source_file", "left_anti").persist())
+    publish_batch(rows.select("source_file").distinct(), f"{store}/merged", number)
     valid = rows.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
                        & F.col("viewed_at").isNotNull())
     fresh = (valid.select("user_id", "chapter_id", "viewed_at").distinct()
              .withColumn("view_date", utc_date("viewed_at")))
-    if versions:
-        seen = (read_state(spark, f"{store}/events", EVENT_SCHEMA, view_date=fresh).where(F.col("merge").isin(versions))
-                .select("user_id", "chapter_id", "viewed_at", "view_date"))
-        fresh = fresh.join(seen, ["user_id", "chapter_id", "viewed_at", "view_date"], "left_anti")
-    (rows.select("source_file").distinct().withColumn("merge", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("merge").parquet(f"{store}/merged"))
-    # Written after the merge number is taken, so a later attempt cannot meet leftovers of this one.
-    fresh.withColumn("merge", F.lit(version)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("view_date", "merge").parquet(f"{store}/events")
-    new_events = (spark.read.schema(EVENT_SCHEMA).parquet(f"{store}/events").where(F.col("merge") == version)
-                  .groupBy("user_id", "chapter_id").agg(F.count(F.lit(1)).alias("new_views")))
-    touched = valid.groupBy("user_id", "chapter_id").agg(
-        F.min("viewed_at").alias("lo"), F.max("viewed_at").alias("hi"), F.max("source_file").alias("file"))
-    # Only the learner buckets this delivery touches are read and rewritten.
-    buckets = [r["b"] for r in touched.select(_bucket_of().alias("b")).distinct().collect()]
-    old = read_store(spark, store, buckets)
-    keys = ["user_id", "chapter_id"]
-    merged = (old.join(touched, keys, "full").join(new_events, keys, "left")
-              .select(*keys,
-                      F.least("first_viewed_at", "lo").alias("first_viewed_at"),
-                      F.greatest("last_viewed_at", "hi").alias("last_viewed_at"),
-                      (F.coalesce("views", F.lit(0)) + F.coalesce("new_views", F.lit(0))).cast("bigint").alias("views"),
-                      F.greatest("last_file", "file").alias("last_file"))
-              .withColumn("bucket", _bucket_of()))
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/summary/v={version}")
-    return version
-
-
-def run_view_store_upsert(spark: SparkSession, views: DataFrame, store: str, group_key=None) -> DataFrame:
-    """Merge delivery files into the store in order of ``group_key``; return the store.
-
-    By default every delivery file is its own merge. A coarser key, such as
-    the delivery month ``substring(source_file, 1, 12)``, merges all files
-    of a group at once, which gives the same store with fewer jobs. Only
-    the distinct group values (file names at most) come to the driver.
+    seen = _complete_rows(spark, store, "events", EVENT_SCHEMA, view_date=fresh).drop("batch")
+    publish_batch(fresh.join(seen, ["user_id", "chapter_id", "viewed_at", "view_date"], "left_anti"),
+                  f"{store}/events", number, "view_date")
+    added = (spark.read.schema(EVENT_SCHEMA).parquet(f"{store}/events").where(F.col("batch") == number)
+             .groupBy("user_id", "chapter_id").agg(F.count(F.lit(1)).alias("added")))
+    changes = valid.groupBy("user_id", "chapter_id").agg(
+        F.min("viewed_at").alias("first_viewed_at"), F.max("viewed_at").alias("last_viewed_at"),
+        F.max("source_file").alias("last_file")).join(added, ["user_id", "chapter_id"], "left")
+    publish_batch(changes.withColumn("views", F.coalesce("added", F.lit(0).cast("bigint"))).select(*STORE_COLUMNS),
+                  f"{store}/changes", number)
+    rows.unpersist()
+    return number
+
+
+def run_view_store_upsert(spark: SparkSession, views: DataFrame, store: str, name_chars: int | None = None) -> DataFrame:
+    """Merge delivery files into the store in the order of their names; return the store.
+
+    By default every file is its own merge. With ``name_chars`` the files whose
+    names begin with the same characters, such as those of a month, are merged
+    at once, which gives the same store with fewer jobs. Only the distinct
+    names come to the driver, and each merge reads the files of its name alone.
     """
-    key = F.col("source_file") if group_key is None else group_key
-    keyed = views.withColumn("_group", key)
-    groups = [r["_group"] for r in keyed.select("_group").distinct().orderBy("_group").collect()]
-    for value in groups:
-        merge_view_files(spark, store, keyed.where(F.col("_group") == value).drop("_group"))
+    name = F.col("source_file")
+    key = name if name_chars is None else F.substring(name, 1, name_chars)
+    for value, in views.where(name.isNotNull()).select(key.alias("name")).distinct().orderBy("name").collect():
+        merge_view_files(spark, store, views.where(name == value if name_chars is None else name.startswith(value)))
     return read_store(spark, store)
 
 

@@ -73,22 +73,19 @@ def publish_batch(df: DataFrame, root: str, batch_id: int, *partition_by: str) -
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/batch={batch_id:012d}")
 
 
-def latest_batch_path(spark, root: str) -> str | None:
-    """The newest ``batch=<id>`` folder under ``root`` whose write completed (``_SUCCESS``)."""
+def published_batches(spark, root: str, complete: bool = True) -> list[int]:
+    """Ids of the ``batch=<id>`` folders under ``root``, by default those whose write completed (``_SUCCESS``)."""
     jvm, hpath, fs = _fs(spark, root)
     if not fs.exists(hpath):
-        return None
-    done = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(name)
-    return f"{root.rstrip('/')}/{max(done)}" if done else None
+        return []
+    folders = [status.getPath() for status in fs.listStatus(hpath) if status.getPath().getName().startswith("batch=")]
+    return sorted(int(folder.getName()[len("batch="):]) for folder in folders
+                  if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
 
 
 def read_published(spark, root: str) -> DataFrame:
     """Read the newest complete published result under ``root``."""
-    path = latest_batch_path(spark, root)
-    if path is None:
+    done = published_batches(spark, root)
+    if not done:
         raise FileNotFoundError(f"no complete result under {root}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{root.rstrip('/')}/batch={done[-1]:012d}")

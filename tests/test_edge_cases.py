@@ -80,11 +80,15 @@ def test_view_store_after_a_failed_merge(spark, scratch, monkeypatch):
     store = f"{scratch}/store"
     view_store.merge_view_files(spark, store, spark.createDataFrame([(None, 1, NOON, "empty.csv")], VIEWS))
 
-    def stops(*_):
-        raise OSError("stopped")
+    publish = view_store.publish_batch
+
+    def stops(df, root, *rest):
+        if root.endswith("changes"):
+            raise OSError("stopped")
+        publish(df, root, *rest)
 
     with monkeypatch.context() as broken:
-        broken.setattr(view_store, "read_store", stops)
+        broken.setattr(view_store, "publish_batch", stops)
         with pytest.raises(OSError):
             view_store.merge_view_files(spark, store, a)
     view_store.merge_view_files(spark, store, b)

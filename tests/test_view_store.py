@@ -29,3 +29,9 @@ def test_merge_file_by_file_equals_batch(spark, scratch):
     # Merging an already merged file again leaves the store as it was.
     view_store.merge_view_files(spark, store, df.where(F.col("source_file") == "views-20240501-08-c000.csv"))
     assert rows_of(view_store.read_store(spark, store)) == rows_of(want)
+    # So does compacting it, before and after another delivery.
+    view_store.compact_store(spark, store)
+    assert rows_of(view_store.read_store(spark, store)) == rows_of(want)
+    late = spark.createDataFrame([(1, 10, t - dt.timedelta(days=1), "views-20240503-00-c000.csv")], VIEWS)
+    view_store.merge_view_files(spark, store, late)
+    assert rows_of(view_store.read_store(spark, store)) == rows_of(views.view_store_summary(df.union(late)))
