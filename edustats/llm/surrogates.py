@@ -5,9 +5,8 @@ security numbers, IPv4 addresses, credentials, and names of persons (a capitalis
 word after a known given name or a title).
 
 An entity is known by its letters and digits in lower case (addresses also by
-their dots), so the same number
-written in two ways is one entity, and it gets the same surrogate in every
-document. A surrogate is drawn with a secret key: digits become digits, vowels
+their dots), so the same number written in two ways is one entity, and it gets
+the same surrogate in every document. A surrogate is drawn with a secret key: digits become digits, vowels
 vowels and consonants consonants of the same script; case and punctuation stay
 where they were; given names keep their gender; card numbers that pass the
 check-digit test still do. Surrogates that meet each other or an original are
