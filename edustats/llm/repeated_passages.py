@@ -7,6 +7,12 @@ in the same order are chained; a Fenwick tree finds the best predecessor under
 gap costs. Each chain is aligned word by word on the two texts, which settles
 where the passage begins and ends. The first occurrence of a passage is the
 source and is never reported as a copy.
+
+The first holders of the seeds of a passage can all be different documents, and
+a text that repeats a phrase has all its matches in one place. So exact repeats
+are also found as a whole: each contains ``ANCHOR_SEEDS`` kept seeds in a row, and
+around those that several documents share, every run of ``min_words`` words is
+joined with the first document that holds it.
 """
 
 from __future__ import annotations
@@ -18,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edustats.llm.words import Words, hashed_words, shingles
+from edustats.llm.words import Words, hashed_words, mix, shingles
 from edustats.session import stored
 
 SEED_WORDS = 8
 #: Of so many consecutive seeds at least one is kept.
 SEED_WINDOW = 10
 MIN_WORDS = 50
+#: So many kept seeds in a row lie within any ``MIN_WORDS`` words.
+ANCHOR_SEEDS = (MIN_WORDS - SEED_WORDS + 1) // SEED_WINDOW
 GAP_COST = 0.2
 MARGIN = 32
 #: Words that an alignment may skip on one side at a time.
@@ -32,8 +40,11 @@ MAX_SKIP = 3
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def thinned_seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and first word of the seeds that are least in some window of neighbours."""
+def thinned_seeds(words: Words, runs: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and first word of the seeds that are least in some window of neighbours.
+
+    Of a run of equal seeds, as in a word repeated over and over, only the first is kept unless ``runs``.
+    """
     seed, text = shingles(words, SEED_WORDS)
     place = np.arange(len(text)) - np.searchsorted(text, text)
     low = seed.copy()
@@ -47,8 +58,8 @@ def thinned_seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             near = text[j:] == text[:-j]
             high[j:] = np.where(near, np.maximum(high[j:], low[:-j]), high[j:])
     kept = high == seed
-    # Of a run of equal seeds, as in a word repeated over and over, the first is enough.
-    kept[1:] &= (seed[1:] != seed[:-1]) | (text[1:] != text[:-1])
+    if not runs:
+        kept[1:] &= (seed[1:] != seed[:-1]) | (text[1:] != text[:-1])
     kept &= (np.diff(words.first) >= SEED_WORDS)[text]
     return seed[kept], text[kept], place[kept]
 
@@ -62,6 +73,63 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(place.astype(np.int32))], names=["doc_id", "seed", "at"])
 
 
+def _anchors(min_words: int):
+    """Kept seeds in a row, with the stretch of all runs of ``min_words`` words around them; equal neighbours are one."""
+    row = max(1, min(ANCHOR_SEEDS, (min_words - SEED_WORDS + 1) // SEED_WINDOW))
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hashed_words(batch.column(1)):
+                seed, text, place = thinned_seeds(words, runs=True)
+                n = max(len(seed) - row + 1, 0)
+                key = np.zeros(n, np.uint64)
+                for j in range(row):
+                    key = mix(key + seed[j:j + n] + (place[j:j + n] - place[:n]).astype(np.uint64))
+                whole = text[:n] == text[row - 1:row - 1 + n]
+                key, of, first, last = key[whole], text[:n][whole], place[:n][whole], place[row - 1:row - 1 + n][whole]
+                new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (of[1:] != of[:-1])))[:len(key)]
+                end = np.append(new[1:], len(key))[:len(new)] - 1
+                of = of[new]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0)[words.rows].take(pa.array(of)), pa.array(key[new].view(np.int64)),
+                    pa.array(np.maximum(last[new] + SEED_WORDS - min_words, 0).astype(np.int32)),
+                    pa.array(np.minimum(first[end] + min_words, np.diff(words.first)[of]).astype(np.int32))],
+                    names=["doc_id", "anchor", "begin", "stop"])
+
+    return anchors
+
+
+def run_hashes(words: Words, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on; meaningless for the last words of a text."""
+    factor, n = 0x9E3779B97F4A7C15, len(words.hash)
+    power = np.cumprod(np.full(n, factor, np.uint64))
+    back = np.cumprod(np.full(n, pow(factor, -1, 2 ** 64), np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(words.hash * power, dtype=np.uint64))
+    return mix((sums[np.minimum(np.arange(n) + size, n)] - sums[:-1]) * back)
+
+
+def _runs(min_words: int):
+    """Hashes of all runs of ``min_words`` words in the given stretches of each text."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hashed_words(batch.column(1)):
+                stretches = batch.column(2)[words.rows]
+                text = np.repeat(np.arange(len(stretches)), np.asarray(stretches.value_lengths()))
+                begin, stop = (np.asarray(c).astype(np.int64) for c in stretches.flatten().flatten())
+                inside = stop - begin >= min_words
+                base = words.first[:-1][text[inside]]
+                edges = np.zeros(len(words.hash) + 1, np.int64)
+                np.add.at(edges, base + begin[inside], 1)
+                np.add.at(edges, base + stop[inside] - min_words + 1, -1)
+                at = np.flatnonzero(np.cumsum(edges)[:-1] > 0)
+                of = np.searchsorted(words.first, at, side="right") - 1
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0)[words.rows].take(pa.array(of)), pa.array(run_hashes(words, min_words)[at].view(np.int64)),
+                    pa.array((at - words.first[of]).astype(np.int32))], names=["doc_id", "run", "at"])
+
+    return runs
+
+
 def chain(at: np.ndarray, source: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Chains (first, last, source_first, source_last) of the matches of one pair of documents.
 
@@ -238,7 +306,36 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = MIN
     spans = both.select("doc_id", "source_id", "begin", "first", "last", "source_begin", "source_first", "source_last", "words",
                         "source_words").mapInArrow(
         _aligned, "doc_id long, source_id long, start long, end long, source_start long, equal long")
-    return _joined(spans).where(F.col("n_words") >= min_words)
+    spans = stored(spark, spans, "spans")
+    found = _joined(spans).where(F.col("n_words") >= min_words)
+    return _joined(spans.unionByName(_exact(spark, docs, found, min_words))).where(F.col("n_words") >= min_words)
+
+
+def _exact(spark: SparkSession, docs: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+    """Spans of exact repeats around shared anchors, save where all copies lie within the passages ``found``."""
+    anchors = docs.mapInArrow(_anchors(min_words), "doc_id long, anchor long, begin int, stop int")
+    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+              .where("least < most").select("anchor", "least"))
+    shared = stored(spark, anchors.join(shared, "anchor"), "anchors")
+    covered = found.select(F.col("doc_id").alias("in_doc"), "start", "end")
+    open_ = shared.where("doc_id > least").join(
+        covered, (F.col("doc_id") == F.col("in_doc")) & (F.col("start") <= F.col("begin")) & (F.col("end") >= F.col("stop")),
+        "left_anti").select("anchor").distinct()
+    stretches = (shared.join(open_, "anchor", "left_semi").groupBy("doc_id")
+                 .agg(F.collect_set(F.struct("begin", "stop")).alias("stretches")))
+    runs = stored(spark, docs.join(stretches, "doc_id").select("doc_id", "text", "stretches").mapInArrow(
+        _runs(min_words), "doc_id long, run long, at int"), "runs")
+    sources = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("source"), F.max("doc_id").alias("last"))
+               .where("last > source.doc_id"))
+    # Neighbouring runs with neighbouring sources are one span.
+    matches = runs.join(sources, "run").where("doc_id > source.doc_id").select(
+        "doc_id", F.col("source.doc_id").alias("source_id"), "at", (F.col("source.at") - F.col("at")).alias("shift"))
+    place = F.dense_rank().over(Window.partitionBy("doc_id", "source_id", "shift").orderBy("at"))
+    start, end = F.min("at").cast("long"), (F.max("at") + min_words).cast("long")
+    return (matches.withColumn("island", F.col("at") - place).groupBy("doc_id", "source_id", "shift", "island")
+            .agg(start.alias("start"), end.alias("end"))
+            .select("doc_id", "source_id", "start", "end", (F.col("start") + F.col("shift")).alias("source_start"),
+                    (F.col("end") - F.col("start")).alias("equal")))
 
 
 def _stretch(text: str, begin: str, stop: str):
@@ -253,7 +350,7 @@ def _joined(spans: DataFrame) -> DataFrame:
     parts = (spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
              .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))))
     longest = F.max_by(F.struct("source_id", "source_start", (F.col("equal") / (F.col("end") - F.col("start"))).alias("similarity")),
-                       F.struct(F.col("end") - F.col("start"), -F.col("source_id")))
+                       F.struct(F.col("end") - F.col("start"), -F.col("source_id"), -F.col("start")))
     return (parts.groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), longest.alias("part"))
             .select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "part.*"))
 
