@@ -40,7 +40,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "access key": r"AKIA[0-9A-Z]{16}\b",
-    "credential": r"(?<=[=:][\"' ]{0,2})(?<=(?:password|passwd|token|secret|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"',;]{6,}",
+    "credential": r"(?<=[=:][\"' ]{0,2})(?<=(?i:password|passwd|token|secret|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"',;]{6,}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}\b(?!\.?\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}\b",
