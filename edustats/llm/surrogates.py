@@ -2,7 +2,8 @@
 
 Detected are e-mail addresses, phone, payment card, bank account and social
 security numbers, IPv4 addresses, credentials, and names of persons (a capitalised
-word after a known given name or a title).
+word after a known given name or a title). Where a document names a person so,
+the given name or surname standing alone is replaced in the same way.
 
 An entity is known by its letters and digits in lower case (addresses also by
 their dots), so the same number written in two ways is one entity, and it gets
@@ -31,9 +32,13 @@ GIVEN_NAMES = {
     "female_cyrillic": ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина", "Светлана", "Татьяна"),
     "male_cyrillic": ("Иван", "Сергей", "Дмитрий", "Андрей", "Алексей", "Михаил", "Николай", "Павел"),
 }
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
+TITLES = ("Mr", "Mrs", "Ms", "Dr", "Mister", "Miss", "Doctor", "Prof", "Professor", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
 
 _ALL_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+#: A capitalised name, also with a hyphen or an apostrophe, without a possessive s.
+_SURNAME = r"(?:\p{Lu}\p{L}*(?:['’-](?!s\b)\p{L}+){1,3}|\p{Lu}\p{L}*\p{Ll})"
+#: Splits a text into words that can be names and all that stands between them.
+_NAME_OR_REST = r"\p{L}+(?:['’-]\p{Lu}\p{L}*){0,3}|[^\p{L}]+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 #: Pattern of each kind.
@@ -47,7 +52,7 @@ KINDS = {
     "card": r"\d(?:[ -]?\d){12,18}\b",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3,4}[ .-]?\d{3,4}\b|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}\b"
              r"|\d{3}[.-]\d{3}[.-]\d{4}\b",
-    "person": rf"(?:(?:{'|'.join(TITLES)})\.?\s(?:(?:{_ALL_GIVEN})\s)?|(?:{_ALL_GIVEN})\s)\p{{Lu}}[\p{{L}}'’-]*\p{{Ll}}",
+    "person": rf"(?:(?:{'|'.join(TITLES)})\.?\s(?:(?:{_ALL_GIVEN})\s)?|(?:{_ALL_GIVEN})\s){_SURNAME}",
 }
 #: What begins at a word, with a cheap look at its first character before the costly patterns.
 PATTERN = (r"(?<![\p{L}\p{N}])(?:(?=[\d+(])(?:" + "|".join(KINDS[k] for k in ("ip", "ssn", "card", "phone"))
@@ -150,10 +155,25 @@ def surrogate_table(spark: SparkSession, entities: DataFrame, key: str) -> DataF
                                                .otherwise(_dressed(F.col("last"), F.col("new")))).alias("surrogate")))
 
 
+def _names(entity: Column, surrogate: Column) -> Column:
+    """The single names of a person with their surrogates; titles stay as they are and are left out."""
+    both = F.zip_with(F.split(entity, r"\s"), F.split(surrogate, r"\s"), lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    return F.filter(both, lambda name: name["old"] != name["new"])
+
+
+def _renamed(piece: Column, names: Column) -> Column:
+    """A text without detected entities, with every bare mention of one of ``names`` replaced."""
+    old = F.transform(names, lambda name: name["old"])
+    words = F.regexp_extract_all(piece, F.lit(_NAME_OR_REST), F.lit(0))
+    return F.when(F.size(names) > 0, F.array_join(F.transform(words, lambda word: F.coalesce(
+        F.get(names, F.array_position(old, word).cast("int") - 1)["new"], word)), "")).otherwise(piece)
+
+
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace every detected entity in ``text``; all other columns and rows stay as they are.
 
-    Appends n_entities (0 for a NULL text, which stays NULL). Rows are never
+    Appends n_entities (0 for a NULL text, which stays NULL), which does not count
+    bare mentions of persons that are named in full elsewhere in the text. Rows are never
     joined by their own columns, so repeated rows and NULL ids are kept.
     """
     body = F.col(text)
@@ -162,7 +182,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text:
                    .withColumn("list", F.md5(F.to_json("found"))), "entity-lists")
     table = surrogate_table(spark, lists.select(F.explode("found").alias("entity")).distinct(), key)
     renamed = (lists.select("list", F.posexplode("found").alias("at", "entity")).join(table, "entity")
-               .groupBy("list").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new")))
+               .groupBy("list").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new"),
+                                    F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(
+                                        F.col("kind") == "person", _names(F.col("entity"), F.col("surrogate"))))))).alias("_names")))
     whole = F.struct(*(F.col(c) for c in docs.columns))
     rows = docs.select(whole.alias("_row"), found.alias("_found"))
     # A row without entities gets a key of its own, which spreads such rows evenly.
@@ -170,7 +192,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text:
                            .otherwise(F.xxhash64("_row").cast("string"))).drop("_found")
     pieces = F.split(F.col(f"_row.{text}"), PATTERN, -1)
     filled = F.array_join(F.transform(pieces, lambda piece, i: F.concat(
-        piece, F.coalesce(F.get("_new", i)["surrogate"], F.lit("")))), "")
+        _renamed(piece, F.col("_names")), F.coalesce(F.get("_new", i)["surrogate"], F.lit("")))), "")
     joined = rows.join(renamed, "list", "left")
     return joined.select(
         *(F.when(F.col("_new").isNull(), F.col(f"_row.{c}")).otherwise(filled).alias(c) if c == text
