@@ -175,7 +175,8 @@ class Page:
             node = self.parent[node]
         threshold = min(path)
         best = max((i for i in range(n) if density[i] >= threshold), key=lambda i: (total[i], -i), default=0)
-        # A marked article around the chosen element, or the only one inside it, gives the exact bounds.
+        # A marked article around the chosen element, or the only one inside it, gives the exact bounds;
+        # the one inside only if what stands beside it is mostly links.
         around, node = best, best
         while node > 0:
             if self.tag[node] in ARTICLE:
@@ -183,8 +184,10 @@ class Page:
             node = self.parent[node]
         if around == best and self.tag[best] not in ARTICLE:
             inside = [i for i in range(best, self.last[best]) if self.tag[i] in ARTICLE]
-            if inside and chars[inside[0]] * 2 >= chars[best]:
-                return inside[0]
+            if inside and inside[-1] < self.last[inside[0]]:
+                beside, links = chars[best] - chars[inside[0]], link_chars[best] - link_chars[inside[0]]
+                if links * 2 >= beside:
+                    return inside[0]
         return around
 
     def main_text(self) -> str:

@@ -24,6 +24,13 @@ def test_page_text(spark):
     assert html_text.extract_text(spark.createDataFrame([], "html string")).count() == 0
 
 
+def test_page_text_of_an_article_in_parts():
+    part = "This part of the story is told in plain words. " * 6
+    for other in ("article", "section"):
+        page = f"<body><div><article>{part * 4}</article>" + f"<{other}>{part}</{other}>" * 3 + "</div></body>"
+        assert html_text.Page(page).main_text().count("This part") == 42
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = (url_filter.UrlRule("com", "/", "allow"), url_filter.UrlRule("shop.com", "/x/", "block"))
     rows = [(i, f"https://{'blog' if i % 2 else 'www.shop'}.com/{'x' if i % 4 == 0 else 'y'}/{i}", "r") for i in range(60)]
