@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edustats.llm import near_duplicates as near
 from edustats.llm import (
-    html_text, packing, quality_rules, repeated_passages, sampled_encoding, similar_vectors, surrogates, token_counts,
+    exact_duplicates, html_text, packing, quality_rules, repeated_passages, sampled_encoding, similar_vectors, surrogates, token_counts,
     url_filter,
 )
 from edustats.sources.tables import load_table
@@ -80,3 +80,8 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies of passages of 50 words or more that also stand in an earlier document."""
     return repeated_passages.repeated_passages(spark, load_table(spark, data_dir, "documents"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and the one that stays of each group."""
+    return exact_duplicates.exact_duplicates(spark, load_table(spark, data_dir, "documents"))
