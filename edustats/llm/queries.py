@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from edustats.llm import near_duplicates as near
 from edustats.llm import (
-    exact_duplicates, html_text, packing, quality_rules, repeated_passages, sampled_encoding, similar_vectors, surrogates, token_counts,
-    url_filter,
+    exact_duplicates, html_text, packing, quality_rules, repeated_passages, sampled_encoding, similar_vectors, surrogates,
+    token_alignment, token_counts, url_filter,
 )
+from edustats.session import stored
 from edustats.sources.tables import load_table
 
 
@@ -85,3 +86,16 @@ def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of equal texts of every document, and the one that stays of each group."""
     return exact_duplicates.exact_duplicates(spark, load_table(spark, data_dir, "documents"))
+
+
+def aligned_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are in all documents.
+
+    groups_sha256 is a digest of the groups, to compare documents or runs without storing all ids.
+    """
+    aligned = token_alignment.align(load_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = stored(spark, aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "links"), "aligned-tokens")
+    counts = token_alignment.count_links(aligned)
+    return token_alignment.sum_links(aligned, counts, token_alignment.most_frequent_partner(counts))
