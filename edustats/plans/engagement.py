@@ -41,19 +41,20 @@ def chapters_per_course(chapters: DataFrame) -> DataFrame:
     return chapters.groupBy("course_id").agg(F.count(F.lit(1)).alias("chapters"))
 
 
-def _course_sizes(chapters: DataFrame) -> DataFrame:
+def course_sizes(chapters: DataFrame) -> DataFrame:
+    """(course_id, total): catalog rows of each course."""
     return (chapters.where(F.col("course_id").isNotNull())
             .groupBy("course_id").agg(F.count(F.lit(1)).alias("total")))
 
 
-def _chapter_copies(chapters: DataFrame) -> DataFrame:
+def chapter_copies(chapters: DataFrame) -> DataFrame:
     """(chapter_id, course_id, copies): how many catalog rows list the chapter in the course."""
     return (chapters.where(F.col("course_id").isNotNull() & F.col("chapter_id").isNotNull())
             .groupBy("chapter_id", "course_id").agg(F.count(F.lit(1)).alias("copies")))
 
 
 def _seen_from_pairs(pairs: DataFrame, chapters: DataFrame, *extra: str, small: bool | None = None) -> DataFrame:
-    copies = broadcast_if_bounded(_chapter_copies(chapters), bounded=small)
+    copies = broadcast_if_bounded(chapter_copies(chapters), bounded=small)
     return (pairs.join(copies, "chapter_id")
             .groupBy(*extra, "user_id", "course_id")
             .agg(F.sum("copies").alias("seen")))
@@ -65,7 +66,7 @@ def chapters_seen_per_learner_course(views: DataFrame, chapters: DataFrame, smal
 
 
 def _points(seen: DataFrame, chapters: DataFrame, tiers=DEFAULT_TIERS, small: bool | None = None) -> DataFrame:
-    sizes = broadcast_if_bounded(_course_sizes(chapters), bounded=small)
+    sizes = broadcast_if_bounded(course_sizes(chapters), bounded=small)
     ratio = F.col("seen") / F.col("total")
     return (seen.join(sizes, "course_id")
             .withColumn("ratio", ratio.cast("double"))
@@ -197,7 +198,7 @@ def learner_engagement_summary(learners: DataFrame, views: DataFrame, chapters:
 
 def course_overview(chapters: DataFrame, views: DataFrame, titles: DataFrame) -> DataFrame:
     """One row per catalog course: its titles, size, learners and score."""
-    sizes = _course_sizes(chapters).withColumnRenamed("total", "chapters")
+    sizes = course_sizes(chapters).withColumnRenamed("total", "chapters")
     scored = course_points_total(views, chapters)
     # A course has few titles, and the title table is a bounded dimension.
     course_titles = (titles.where(F.col("title").isNotNull())

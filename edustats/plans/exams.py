@@ -9,13 +9,14 @@ ignored, never an error. Subjects and grades are compared exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edustats.functions.numbers import WHOLE_TEXT, read_decimal, read_truncated, read_whole
+from edustats.sources.files import source_inline
 
 EXAM_COLUMNS = ("student_id", "exam_center_id", "subject", "year", "quarter", "score", "grade")
 # The passing grade, and the pivot's year columns.
@@ -278,6 +279,22 @@ def run_exam_results_typed(spark: SparkSession, csv_path: str, table_path: str,
     write_table(exam_results_quarantine(raw), quarantine_path, mode=mode)
 
 
+#: The usual points of the grades.
+GRADE_POINTS = (("A+", 6.0), ("A", 5.0), ("B", 4.0), ("C", 3.0), ("D", 2.0), ("E", 1.0), ("F", 0.0))
+
+
+def exam_student_grade_points(results: DataFrame, scale: Iterable[tuple[str, float]] = GRADE_POINTS) -> DataFrame:
+    """Each student's mean grade on a scale of (grade, points) that the caller gives.
+
+    Results sent more than once count once. Grades are compared exactly; results
+    with another grade are counted as ungraded.
+    """
+    points = source_inline(results.sparkSession, scale, "grade STRING, points DOUBLE")
+    return results.distinct().join(F.broadcast(points), "grade", "left").groupBy("student_id").agg(
+        F.count("points").alias("graded"), F.count_if(F.col("points").isNull()).alias("ungraded"),
+        F.avg("points").alias("mean_points"))
+
+
 # --- DuckDB statements of the results above (tables registered as views) ----
 
 _DEC = r"CASE WHEN regexp_full_match({c}, ' *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *') THEN CAST(trim({c}) AS DOUBLE) END"
@@ -367,3 +384,8 @@ ORDER BY student_id NULLS FIRST, subject NULLS FIRST, year NULLS FIRST, quarter
          score NULLS FIRST, grade NULLS FIRST, exam_center_id NULLS FIRST LIMIT 20"""
 
 EXAM_SCORE_SUM_SQL = f"SELECT sum(v)::BIGINT AS score_sum, count(v) AS scored_rows FROM (SELECT {_TRUNC} AS v FROM exam_results)"
+
+EXAM_STUDENT_GRADE_POINTS_SQL = f"""
+WITH scale(grade, points) AS (VALUES {", ".join(f"('{grade}', {points}::DOUBLE)" for grade, points in GRADE_POINTS)})
+SELECT student_id, count(points) AS graded, count(*) - count(points) AS ungraded, avg(points) AS mean_points
+FROM (SELECT DISTINCT * FROM exam_results) LEFT JOIN scale USING (grade) GROUP BY student_id"""

@@ -21,9 +21,9 @@ from edustats.operators.ranking import top_k_per_group
 from edustats.session import stored
 
 
-def subtitle_words(lines: DataFrame) -> DataFrame:
-    """One row per word occurrence, with the course, file and line it came from."""
-    words = lines.select("course_id", "file_name", "line_no",
+def subtitle_words(lines: DataFrame, *extra: str) -> DataFrame:
+    """One row per word occurrence, with the course, file and line it came from, and the ``extra`` columns of the line."""
+    words = lines.select("course_id", "file_name", "line_no", *extra,
                          F.explode(space_split(normalize_words_text("line"))).alias("word"))
     return words.where(is_visible("word"))
 

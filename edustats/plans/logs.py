@@ -10,6 +10,8 @@ rows per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,18 @@ def log_monthly_counts_sql(spark: SparkSession, entries: DataFrame, view_name: s
     return spark.sql(LOG_MONTHLY_COUNTS_SPARK_QUERY.format(pattern=LOG_TIME_PATTERN, view=view_name))
 
 
+#: The month of an entry as a SQL expression text; NULL where its datetime gives no time.
+MONTH_EXPRESSION = f"""CASE WHEN datetime RLIKE '{LOG_TIME_PATTERN}'
+  AND CAST(coalesce(get(split(regexp_replace(datetime, '([.][0-9]{{6}})[0-9]+$', '$1'), '[-: T]'), 5), '0') AS DECIMAL(16, 6)) < 60
+  AND coalesce(CAST(get(split(datetime, '[-: T]'), 3) AS INT), 0) < 24 AND coalesce(CAST(get(split(datetime, '[-: T]'), 4) AS INT), 0) < 60
+THEN date_format(try_to_date(regexp_extract(datetime, '^[0-9]+-[0-9]+-[0-9]+', 0), 'yyyy-M-d'), 'MMM') END"""
+
+
+def log_entry_columns(entries: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Reduce the log to the columns that the caller describes as (name, SQL expression text), one row per entry."""
+    return entries.select(*(F.expr(text).alias(name) for name, text in columns))
+
+
 def log_month_name_counts(entries: DataFrame) -> DataFrame:
     """Entries per (level, full month name), years merged, unordered."""
     ts = F.col("ts")
@@ -233,6 +247,8 @@ ORDER BY month(ts) ASC NULLS FIRST, level ASC NULLS FIRST"""
 
 LOG_MONTHLY_COUNTS_SQL_SQL = LOG_MONTHLY_COUNTS_SQL
 
+LOG_ENTRY_MONTHS_SQL = f"WITH {_LOG_TIMES} SELECT level, strftime(ts, '%b') AS month FROM timed"
+
 LOG_MONTH_NAME_COUNTS_SQL = f"""WITH {_LOG_TIMES}
 SELECT level, strftime(ts, '%B') AS month, count(*) AS total FROM timed GROUP BY level, strftime(ts, '%B')"""
 

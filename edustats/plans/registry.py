@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edustats.plans import catalog, engagement, estimates, exams, graphs, keywords, learners, logs, models, views
+from edustats.plans import (
+    bundles, catalog, engagement, estimates, exams, forecast, graphs, keywords, learners, logs, models, progress, subtitles, views,
+)
+from edustats.session import scratch_path
 from edustats.sources.tables import PLATFORM_TABLES, Tables
 
 
@@ -331,6 +334,51 @@ def subtitle_file_summary(spark: SparkSession, d: str) -> DataFrame:
     return keywords.subtitle_file_summary(_t(spark, d).subtitle_lines)
 
 
+def log_entry_months(spark: SparkSession, d: str) -> DataFrame:
+    return logs.log_entry_columns(_t(spark, d).log_entries, [("level", "level"), ("month", logs.MONTH_EXPRESSION)])
+
+
+def exam_student_grade_points(spark: SparkSession, d: str) -> DataFrame:
+    return exams.exam_student_grade_points(_t(spark, d).exam_results)
+
+
+# subtitle cues and search
+def subtitle_cues(spark: SparkSession, d: str) -> DataFrame:
+    path = scratch_path(spark, "subtitle-cues")
+    subtitles.write_subtitle_cues(_t(spark, d).subtitle_lines, f"{path}/cues", f"{path}/unreadable")
+    return spark.read.parquet(f"{path}/cues")
+
+
+def subtitle_search_index(spark: SparkSession, d: str) -> DataFrame:
+    t, path = _t(spark, d), scratch_path(spark, "subtitle-index")
+    subtitles.write_search_index(subtitles.subtitle_search_index(t.subtitle_lines, t.boring_words), path)
+    return spark.read.parquet(path).drop("initial")
+
+
+def subtitle_vocabulary_growth(spark: SparkSession, d: str) -> DataFrame:
+    return subtitles.subtitle_vocabulary_growth(_t(spark, d).subtitle_lines)
+
+
+# progress of learners over time
+def course_time_to_complete(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return progress.course_time_to_complete(spark, t.chapter_views, t.chapters)
+
+
+def learner_retention_cohorts(spark: SparkSession, d: str) -> DataFrame:
+    return progress.learner_retention_cohorts(_t(spark, d).chapter_views)
+
+
+def course_bundles(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return bundles.course_bundles(spark, t.chapter_views, t.chapters)
+
+
+def course_view_forecast(spark: SparkSession, d: str) -> DataFrame:
+    t = _t(spark, d)
+    return forecast.course_view_forecast(spark, t.chapter_views, t.chapters)
+
+
 # estimates
 def approx_daily_active_learners(spark: SparkSession, d: str) -> DataFrame:
     return estimates.approx_daily_active_learners(_t(spark, d).chapter_views)

@@ -15,14 +15,17 @@ def _views(spark, pairs):
     return spark.createDataFrame([(u, c, None, "views-20240101-00-c000.csv") for u, c in pairs], VIEWS)
 
 
-def test_course_scores_course_guide_sample(spark):
-    views = _views(spark, [(14, 96), (14, 97), (13, 96), (13, 96), (13, 96), (14, 99), (13, 100)])
+def test_course_scores_of_small_courses(spark):
+    # Course 61: three of four chapters give 4 points, one of four gives none; course 62: two of three, and all three.
+    views = _views(spark, [(7, 501), (7, 502), (7, 503), (8, 501), (8, 501), (8, 530),
+                           (9, 520), (9, 521), (10, 522), (10, 520), (10, 521)])
     chapters = spark.createDataFrame(
-        [(96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)], "chapter_id BIGINT, course_id BIGINT")
-    titles = spark.createDataFrame([(1, "Sourdough for beginners"), (2, "Reading weather maps"), (3, "Bicycle repair")],
+        [(c, 61) for c in range(501, 505)] + [(c, 62) for c in range(520, 523)] + [(c, 63) for c in range(530, 538)],
+        "chapter_id BIGINT, course_id BIGINT")
+    titles = spark.createDataFrame([(61, "Sourdough for beginners"), (62, "Reading weather maps"), (63, "Bicycle repair")],
                                    "course_id BIGINT, title STRING")
     got = {r.course_id: r.score for r in engagement.course_scores(views, chapters, titles).collect()}
-    assert got == {1: 6.0, 2: 10.0, 3: 0.0}
+    assert got == {61: 4.0, 62: 14.0, 63: 0.0}
 
 
 def test_course_scores_dirty_catalog(spark):
@@ -43,24 +46,24 @@ def test_completion_points_strict_bounds(spark):
     assert got == [0.0, 2.0, 4.0, 10.0, 2.0]
 
 
-LOG_SAMPLE = [("WARN", "2016-12-31 04:19:32"), ("FATAL", "2016-12-31 03:22:34"), ("WARN", "2016-12-31 03:21:21"),
-              ("INFO", "2015-4-21 14:32:21"), ("FATAL", "2015-4-21 19:23:20")]
+LOG_SAMPLE = [("ERROR", "2017-08-14 11:02:45"), ("DEBUG", "2018-8-9 6:30:00"), ("ERROR", "2015-08-02 23:59:59"),
+              ("INFO", "2016-2-29 00:00:01"), ("DEBUG", "2016-02-01 12:00:00")]
 
 
 def test_log_monthly_counts_sample(spark):
     entries = spark.createDataFrame(LOG_SAMPLE, "level STRING, datetime STRING")
     got = [tuple(r) for r in logs.log_monthly_counts(entries).collect()]
-    assert got == [("FATAL", "Apr", 1), ("INFO", "Apr", 1), ("FATAL", "Dec", 1), ("WARN", "Dec", 2)]
+    assert got == [("DEBUG", "Feb", 1), ("INFO", "Feb", 1), ("DEBUG", "Aug", 1), ("ERROR", "Aug", 2)]
     full = sorted(tuple(r) for r in logs.log_month_name_counts(entries).collect())
-    assert ("WARN", "December", 2) in full and ("INFO", "April", 1) in full
+    assert ("ERROR", "August", 2) in full and ("INFO", "February", 1) in full
 
 
 def test_log_month_pivot_sample(spark):
-    entries = spark.createDataFrame(LOG_SAMPLE + [("DEBUG", "junk")], "level STRING, datetime STRING")
+    entries = spark.createDataFrame(LOG_SAMPLE + [("FATAL", "junk")], "level STRING, datetime STRING")
     rows = {r["level"]: r for r in logs.log_month_pivot(entries).collect()}
-    assert rows["FATAL"]["4"] == 1 and rows["FATAL"]["12"] == 1
-    assert rows["INFO"]["12"] is None and rows["WARN"]["12"] == 2
-    assert all(rows["DEBUG"][str(m)] is None for m in range(1, 13))
+    assert rows["DEBUG"]["2"] == 1 and rows["DEBUG"]["8"] == 1
+    assert rows["INFO"]["8"] is None and rows["ERROR"]["8"] == 2
+    assert all(rows["FATAL"][str(m)] is None for m in range(1, 13))
 
 
 def test_log_time_reading(spark):
@@ -83,13 +86,11 @@ def test_log_line_fields(spark):
 
 
 def test_log_level_counts_and_report(spark):
-    times = ["0405", "0605", "0610", "0611", "0615", "0625"]
-    levels = ["WARN", "ERROR", "INFO", "INFO", "WARN", "WARN"]
-    lines = spark.createDataFrame([(f"{lv} : Tuesday 4 September {t}",) for lv, t in zip(levels, times)] + [("::",)],
-                                  "line STRING")
+    lines = spark.createDataFrame([("INFO : cache warmed in 12 ms",), ("DEBUG : retry 3 of 5",), ("INFO : cache cleared",),
+                                   ("FATAL: disk full",), ("INFO : bye",), ("::",)], "line STRING")
     got = {r.level: (r.total, r.report) for r in logs.log_level_report(lines).collect()}
-    assert got == {"WARN ": (3, "WARN  has 3 instances"), "INFO ": (2, "INFO  has 2 instances"),
-                   "ERROR ": (1, "ERROR  has 1 instances"), None: (1, "null has 1 instances")}
+    assert got == {"INFO ": (3, "INFO  has 3 instances"), "DEBUG ": (1, "DEBUG  has 1 instances"),
+                   "FATAL": (1, "FATAL has 1 instances"), None: (1, "null has 1 instances")}
 
 
 def test_content_tokens(spark):
