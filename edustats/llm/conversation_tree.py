@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edustats.operators.sequences import running_sums
 from edustats.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,22 +29,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 IDS_TOGETHER = 4096
 
 
-def running_sums(rows: DataFrame, key: str, order: Sequence[str], sums: dict[str, Column]) -> DataFrame:
-    """Append running sums over the rows of each key in order.
-
-    ``rows`` are range-partitioned by key and order, with the partition in
-    ``_part``; a key with very many rows is summed in each partition by itself,
-    on top of what its earlier partitions hold.
-    """
-    within = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = rows.groupBy(key, "_part").agg(*(F.sum(value).alias(name) for name, value in sums.items())).select(
-        key, "_part", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in sums))
-    own = rows.select("*", *(F.sum(value).over(within).alias(name) for name, value in sums.items()))
-    return own.join(before, [key, "_part"]).select(
-        *rows.columns, *((F.col(name) + F.col(f"_before_{name}")).alias(name) for name in sums))
-
-
 def numbered_turns(spark: SparkSession, turns: DataFrame) -> DataFrame:
     """Turns (conv_id, turn, role, text) with their place in the conversation, from 1, as ``place``.
 
