@@ -111,6 +111,12 @@ def course_scores(views: DataFrame, chapters: DataFrame, titles: DataFrame,
         .select("course_id", "score", "title")
 
 
+def scores_of_seen(seen: DataFrame, chapters: DataFrame, titles: DataFrame) -> DataFrame:
+    """Course scores from (user_id, course_id, seen), the catalog rows of each course that a learner has seen."""
+    scores = _points(seen, chapters).groupBy("course_id").agg(F.sum("points").cast("double").alias("score"))
+    return scores.join(broadcast_if_bounded(titles.select("course_id", "title")), "course_id").select("course_id", "score", "title")
+
+
 def top_courses_by_score(views: DataFrame, chapters: DataFrame, titles: DataFrame,
                          k: int = 10) -> DataFrame:
     """The ``k`` best-scoring titled courses, ranked by score, then id, then title."""

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edustats.functions.scoring import completion_points
 from edustats.functions.text import log_level
 from edustats.functions.times import log_time_parts, month_short_name, time_from_parts, utc_date, utc_hour_start
-from edustats.sources.files import LOG_CSV_SCHEMA, VIEW_FILE_SCHEMA
+from edustats.operators.joins import broadcast_if_bounded
+from edustats.plans.engagement import chapter_copies, scores_of_seen
 from edustats.plans.views import IDENTITY, IDENTITY_SCHEMA, view_files_ingest, view_rows_typed
-from edustats.session import cut_lineage
-from edustats.sources.sinks import publish_batch, read_published, read_state
+from edustats.sources.files import LOG_CSV_SCHEMA, VIEW_FILE_SCHEMA
+from edustats.sources.sinks import publish_batch, read_published
 
 # Schema of the stored view table when views arrive as Parquet files.
 VIEW_TABLE_SCHEMA = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, source_file STRING"
@@ -46,13 +46,27 @@ def _publish(result: str):
     return write
 
 
+# Spark keeps state that grows with learners or views on the executors' disks, with changes saved to the checkpoint.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(df: DataFrame, checkpoint: str, sink, mode: str = "complete", available_now: bool = True,
-           name: str | None = None) -> StreamingQuery:
+           name: str | None = None, large_state: bool = False) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if not large_state:
+        return writer.start()
+    # A query takes the session's settings as it starts; other queries keep theirs.
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, DISK_STATE)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def stream_log_level_counts(spark: SparkSession, source: str, checkpoint: str, result: str,
@@ -80,106 +94,56 @@ def stream_log_monthly_counts(spark: SparkSession, source: str, checkpoint: str,
     return _start(counts, checkpoint, write, available_now=available_now)
 
 
-# Learner buckets of the course-score state tables.
-STATE_BUCKETS = 64
-
-
-def stream_course_scores(spark: SparkSession, views: DataFrame, chapters: DataFrame, titles: DataFrame,
-                         checkpoint: str, result: str, available_now: bool = True) -> StreamingQuery:
-    """Course scores kept current as view files arrive.
+def stream_course_scores(spark: SparkSession, views: DataFrame, chapters: DataFrame, checkpoint: str, result: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """What course scores are made of, kept current as view files arrive.
 
-    The stored tables are the state, split by learner bucket:
-
-    - ``<result>/pairs/bucket=<b>/batch=<id>``: (learner, chapter) pairs a
-      batch saw first, so a repeat counts once however late it arrives;
-    - ``<result>/seen/bucket=<b>/batch=<id>``: increments of each learner's
-      count of seen catalog rows per course;
-    - ``<result>/deltas/batch=<id>``: the change of each course's score.
-
-    A batch reads only the buckets of its own learners, computes their old
-    and new points per course, and records the difference. A replayed
-    batch ignores its own earlier attempt (only smaller batch ids count as
-    history) and rewrites the same folders. The published result is the
-    sum of the score deltas per course, joined to every title row.
+    Spark's state store holds the (learner, chapter) pairs seen, so a repeat counts
+    once however late it arrives, and how many catalog rows of each course a
+    learner has seen. A micro-batch publishes only the counts it changed, to
+    ``<result>/batch=<id>``; ``read_course_scores`` turns the current ones into scores.
     """
-    copies = (chapters.where(F.col("course_id").isNotNull() & F.col("chapter_id").isNotNull())
-              .groupBy("chapter_id", "course_id").agg(F.count(F.lit(1)).alias("copies")))
-    sizes = (chapters.where(F.col("course_id").isNotNull())
-             .groupBy("course_id").agg(F.count(F.lit(1)).alias("total")))
-    title_rows = titles.select("course_id", "title")
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(STATE_BUCKETS)).cast("int")
-    pairs_in = (views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
-                .select("user_id", "chapter_id"))
-
-    def history(name: str, columns: str, buckets: DataFrame, batch_id: int):
-        rows = read_state(spark, f"{result}/{name}", f"{columns}, bucket INT, batch INT", bucket=buckets)
-        return None if rows is None else rows.where(F.col("batch") < batch_id)
-
-    def points(seen_col: str):
-        return F.coalesce(completion_points((F.col(seen_col) / F.col("total")).cast("double")), F.lit(0.0))
+    seen = (views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
+            .select("user_id", "chapter_id").dropDuplicates(["user_id", "chapter_id"])
+            .join(broadcast_if_bounded(chapter_copies(chapters)), "chapter_id")
+            .groupBy("user_id", "course_id").agg(F.sum("copies").alias("seen")))
+    return _start(seen, checkpoint, _publish(result), mode="update", available_now=available_now, large_state=True)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct().withColumn("bucket", bucket)
-        buckets = fresh.select("bucket").distinct()
-        earlier = history("pairs", "user_id BIGINT, chapter_id BIGINT", buckets, batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("bucket", "user_id", "chapter_id"),
-                               ["bucket", "user_id", "chapter_id"], "left_anti")
-        # Cut from the state it was compared with, which the next write changes.
-        fresh = cut_lineage(spark, fresh)
-        (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(f"{result}/pairs"))
-        added = (fresh.join(F.broadcast(copies), "chapter_id")
-                 .groupBy("bucket", "user_id", "course_id").agg(F.sum("copies").alias("added")))
-        (added.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(f"{result}/seen"))
-        before = history("seen", "user_id BIGINT, course_id BIGINT, added BIGINT", buckets, batch_id)
-        if before is None:
-            old = added.select("user_id", "course_id", F.lit(0).cast("bigint").alias("old_seen"))
-        else:
-            old = (before.join(added.select("user_id", "course_id"), ["user_id", "course_id"])
-                   .groupBy("user_id", "course_id").agg(F.sum("added").alias("old_seen")))
-        change = (added.join(old, ["user_id", "course_id"], "left")
-                  .withColumn("old_seen", F.coalesce("old_seen", F.lit(0)))
-                  .withColumn("new_seen", F.col("old_seen") + F.col("added"))
-                  .join(F.broadcast(sizes), "course_id")
-                  .withColumn("delta", points("new_seen") - F.when(F.col("old_seen") > 0, points("old_seen"))
-                              .otherwise(F.lit(0.0)))
-                  .withColumn("learner", (F.col("old_seen") == 0).cast("bigint")))
-        deltas = change.groupBy("course_id").agg(F.sum("delta").alias("delta"), F.sum("learner").alias("learners"))
-        publish_batch(deltas, f"{result}/deltas", batch_id)
-        totals = (read_state(spark, f"{result}/deltas", "course_id BIGINT, delta DOUBLE, learners BIGINT, batch INT")
-                  .where(F.col("batch") <= batch_id).groupBy("course_id").agg(F.sum("delta").alias("score"), F.sum("learners").alias("learners"))
-                  .where(F.col("learners") > 0))
-        publish_batch(totals.join(F.broadcast(title_rows), "course_id")
-                      .select("course_id", F.col("score").cast("double").alias("score"), "title"), result, batch_id)
-
-    return _start(pairs_in, checkpoint, write, mode="append", available_now=available_now)
+
+def read_course_scores(spark: SparkSession, result: str, chapters: DataFrame, titles: DataFrame) -> DataFrame:
+    """The current score of every course with its title, as the batch report gives it."""
+    rows = spark.read.schema("user_id BIGINT, course_id BIGINT, seen BIGINT, batch INT").parquet(result)
+    # A count only grows, so the largest one published is the newest.
+    return scores_of_seen(rows.groupBy("user_id", "course_id").agg(F.max("seen").alias("seen")), chapters, titles)
 
 
 def stream_view_ingest(spark: SparkSession, views: DataFrame, checkpoint: str, table: str,
                        quarantine: str, available_now: bool = True) -> StreamingQuery:
-    """Append arriving views to the clean table, dropping repeats against what the table holds.
+    """Append arriving views to the clean table, each once, however late it is sent again.
 
-    The table itself is the de-duplication state: each micro-batch removes
-    its own repeats, then anti-joins the rows already stored for the same
-    view dates (a partition-pruned read). A replayed batch therefore adds
-    nothing twice. Rows with a missing id or time go to the quarantine,
-    written per batch id so a replay overwrites its own output.
+    Spark's state store holds the views seen so far. A micro-batch writes its new
+    ones, split by view_date, to ``<table>/batch=<id>``, and rows with a missing id
+    or time to ``<quarantine>/batch=<id>``, so a replay rewrites its own folders
+    and stored views are never read again.
     """
+    valid = F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull() & F.col("viewed_at").isNotNull()
+    once = views.where(valid).select(*IDENTITY).dropDuplicates(list(IDENTITY)).withColumn("source_file", F.lit(None).cast("string"))
+    both = once.withColumn("reason", F.lit(None).cast("string")).unionByName(
+        views.where(~valid).select(*IDENTITY, "source_file").withColumn("reason", F.lit("missing value")))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        valid = F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull() & F.col("viewed_at").isNotNull()
-        publish_batch(batch.where(~valid).withColumn("reason", F.lit("missing value")), quarantine, batch_id)
-        fresh = (batch.where(valid).select(*IDENTITY).distinct()
-                 .withColumn("view_date", utc_date("viewed_at")))
-        existing = read_state(spark, table, f"{IDENTITY_SCHEMA}, view_date DATE", view_date=fresh)
-        if existing is not None:
-            fresh = fresh.join(existing, [*IDENTITY, "view_date"], "left_anti")
-        fresh.write.mode("append").partitionBy("view_date").parquet(table)
+        publish_batch(batch.where("reason is not null"), quarantine, batch_id)
+        fresh = batch.where("reason is null").select(*IDENTITY, utc_date("viewed_at").alias("view_date"))
+        publish_batch(fresh, table, batch_id, "view_date")
         batch.unpersist()
 
-    return _start(views, checkpoint, write, mode="append", available_now=available_now)
+    return _start(both, checkpoint, write, mode="append", available_now=available_now, large_state=True)
+
+
+def read_streamed_views(spark: SparkSession, table: str) -> DataFrame:
+    """The clean view table that ``stream_view_ingest`` keeps; a filter on view_date reads only the folders of those days."""
+    return spark.read.schema(f"{IDENTITY_SCHEMA}, batch INT, view_date DATE").parquet(table).select(*IDENTITY, "view_date")
 
 
 def ingest_view_files(spark: SparkSession, source: str, checkpoint: str, table: str, quarantine: str,
@@ -230,7 +194,7 @@ def stream_hourly_course_views(spark: SparkSession, views: DataFrame, chapters:
     course_of = (chapters.where(F.col("course_id").isNotNull() & F.col("chapter_id").isNotNull())
                  .select("chapter_id", "course_id").distinct())
     counts = (views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull())
-              .join(F.broadcast(course_of), "chapter_id")
+              .join(broadcast_if_bounded(course_of), "chapter_id")
               .groupBy("course_id", utc_hour_start("viewed_at").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("views")))
 
@@ -249,47 +213,45 @@ def read_hourly_course_views(spark: SparkSession, result: str) -> DataFrame:
 
 def stream_daily_active_learners(spark: SparkSession, views: DataFrame, checkpoint: str, result: str,
                                  available_now: bool = True) -> StreamingQuery:
-    """Exact distinct learners and view rows per UTC day as files arrive.
-
-    The stored tables are the state, not the streaming state store:
+    """Exact distinct learners and view rows per UTC day as files arrive; late rows update their own day.
 
-    - ``<result>/keys/view_date=<d>/batch=<id>``: the (day, learner) pairs a
-      batch saw first;
-    - ``<result>/deltas/batch=<id>``: per day, the new learners and the view
-      rows of that batch.
-
-    A batch finds its new pairs by an anti join against the pairs of
-    earlier batches on its own days only, so its cost follows the delivery,
-    not the history. A replayed batch ignores its own earlier attempt
-    (only smaller batch ids count as history) and rewrites the same
-    folders. The published result is the sum of the deltas per day.
+    Spark's state store holds the learners seen on each day and the counts per day.
+    The published result has a row per day.
     """
-    timed = views.where(F.col("viewed_at").isNotNull()).select(
-        utc_date("viewed_at").alias("view_date"), "user_id")
+    timed = views.where(F.col("viewed_at").isNotNull()).select(utc_date("viewed_at").alias("view_date"), "user_id")
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    learners = timed.where(F.col("user_id").isNotNull()).dropDuplicates(["view_date", "user_id"])
+    counted = learners.select("view_date", one.alias("learner"), none.alias("view")).union(
+        timed.select("view_date", none.alias("learner"), one.alias("view")))
+    counts = counted.groupBy("view_date").agg(F.sum("learner").alias("learners"), F.sum("view").alias("views"))
+    return _start(counts, checkpoint, _publish(result), available_now=available_now, large_state=True)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        pairs = batch.where(F.col("user_id").isNotNull()).select("view_date", "user_id").distinct()
-        earlier = read_state(spark, f"{result}/keys", "user_id BIGINT, view_date DATE, batch INT", view_date=pairs)
-        if earlier is not None:
-            pairs = pairs.join(earlier.where(F.col("batch") < batch_id), ["view_date", "user_id"], "left_anti")
-        pairs = cut_lineage(spark, pairs)
-        (pairs.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("view_date", "batch")
-         .parquet(f"{result}/keys"))
-        new_learners = pairs.groupBy("view_date").agg(F.count(F.lit(1)).alias("learners"))
-        rows = batch.groupBy("view_date").agg(F.count(F.lit(1)).alias("views"))
-        delta = rows.join(new_learners, "view_date", "left").select(
-            "view_date", F.coalesce("learners", F.lit(0)).cast("bigint").alias("learners"), "views")
-        publish_batch(delta, f"{result}/deltas", batch_id)
-        deltas = read_state(spark, f"{result}/deltas", "view_date DATE, learners BIGINT, views BIGINT, batch INT") \
-            .where(F.col("batch") <= batch_id)
-        current = deltas.groupBy("view_date").agg(F.sum("learners").cast("bigint").alias("learners"),
-                                                  F.sum("views").cast("bigint").alias("views"))
-        publish_batch(current, result, batch_id)
-        batch.unpersist()
 
-    return _start(timed, checkpoint, write, mode="append", available_now=available_now)
+def stream_view_store(spark: SparkSession, views: DataFrame, checkpoint: str, store: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep a store of each learner's views of each chapter current: first and last time, distinct times and last file.
+
+    Spark's state store holds the views seen, so one that is sent again adds
+    nothing to the count, and the totals per learner and chapter. A micro-batch publishes the
+    rows that it changed; ``read_view_store`` gives the current ones.
+    """
+    valid = views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull() & F.col("viewed_at").isNotNull())
+    # Each distinct view adds one; every delivered row may move the times and the last file.
+    once = valid.dropDuplicates(list(IDENTITY)).select(*IDENTITY, F.lit(None).cast("string").alias("source_file"), F.lit(1).alias("n"))
+    rows = once.union(valid.select(*IDENTITY, "source_file", F.lit(0).alias("n")))
+    totals = rows.groupBy("user_id", "chapter_id").agg(
+        F.min("viewed_at").alias("first_viewed_at"), F.max("viewed_at").alias("last_viewed_at"), F.sum("n").alias("views"),
+        F.max("source_file").alias("last_file"))
+    return _start(totals, checkpoint, _publish(store), mode="update", available_now=available_now, large_state=True)
+
+
+def read_view_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current store, one row per (user_id, chapter_id)."""
+    rows = spark.read.schema("user_id BIGINT, chapter_id BIGINT, first_viewed_at TIMESTAMP, last_viewed_at TIMESTAMP, "
+                             "views BIGINT, last_file STRING, batch INT").parquet(store)
+    return rows.groupBy("user_id", "chapter_id").agg(
+        F.min("first_viewed_at").alias("first_viewed_at"), F.max("last_viewed_at").alias("last_viewed_at"),
+        F.max("views").alias("views"), F.max("last_file").alias("last_file"))
 
 
 def run_until_done(query: StreamingQuery) -> None:

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from edustats.plans import exams, logs, view_store, views
+from edustats.plans import exams, logs, views
 from edustats.sources.tables import Tables
 from edustats.streaming import jobs
 
@@ -58,7 +58,7 @@ def test_streams_start_with_an_invalid_delivery(spark, scratch):
     chapters = spark.createDataFrame([(10, 5)], "chapter_id BIGINT, course_id BIGINT")
     titles = spark.createDataFrame([(5, "Five")], "course_id BIGINT, title STRING")
     starts = {
-        "scores": lambda s, c, r: jobs.stream_course_scores(spark, s, chapters, titles, c, r),
+        "scores": lambda s, c, r: jobs.stream_course_scores(spark, s, chapters, c, r),
         "ingest": lambda s, c, r: jobs.stream_view_ingest(spark, s, c, r, f"{r}-quarantine"),
         "hourly": lambda s, c, r: jobs.stream_hourly_course_views(spark, s, chapters, c, r),
         "daily": lambda s, c, r: jobs.stream_daily_active_learners(spark, s, c, r),
@@ -68,32 +68,29 @@ def test_streams_start_with_an_invalid_delivery(spark, scratch):
         for name, start in starts.items():
             source = jobs.read_view_stream(spark, f"{scratch}/source", fmt="parquet", max_files_per_trigger=1)
             jobs.run_until_done(start(source, f"{scratch}/{name}-checkpoint", f"{scratch}/{name}"))
-    assert [tuple(r) for r in jobs.read_result(spark, f"{scratch}/scores").collect()] == [(5, 10.0, "Five")]
+    assert [tuple(r) for r in jobs.read_course_scores(spark, f"{scratch}/scores", chapters, titles).collect()] == [(5, 10.0, "Five")]
     assert [(r.learners, r.views) for r in jobs.read_result(spark, f"{scratch}/daily").collect()] == [(1, 1)]
     assert spark.read.parquet(f"{scratch}/ingest").count() == 1
     assert [(r.course_id, r.views) for r in jobs.read_hourly_course_views(spark, f"{scratch}/hourly").collect()] == [(5, 1)]
 
 
-def test_view_store_after_a_failed_merge(spark, scratch, monkeypatch):
-    a = spark.createDataFrame([(1, 10, NOON, "a.csv")], VIEWS)
-    b = spark.createDataFrame([(2, 10, NOON, "b.csv")], VIEWS)
-    store = f"{scratch}/store"
-    view_store.merge_view_files(spark, store, spark.createDataFrame([(None, 1, NOON, "empty.csv")], VIEWS))
+def test_view_store_after_a_failed_batch(spark, scratch, monkeypatch):
+    def run():
+        source = jobs.read_view_stream(spark, f"{scratch}/source", fmt="parquet", max_files_per_trigger=1)
+        jobs.run_until_done(jobs.stream_view_store(spark, source, f"{scratch}/checkpoint", f"{scratch}/store"))
 
-    publish = view_store.publish_batch
+    def stops(*_):
+        raise OSError("stopped")
 
-    def stops(df, root, *rest):
-        if root.endswith("changes"):
-            raise OSError("stopped")
-        publish(df, root, *rest)
-
-    with monkeypatch.context() as broken:
-        broken.setattr(view_store, "publish_batch", stops)
-        with pytest.raises(OSError):
-            view_store.merge_view_files(spark, store, a)
-    view_store.merge_view_files(spark, store, b)
-    view_store.merge_view_files(spark, store, a)
-    assert {r.user_id: r.views for r in view_store.read_store(spark, store).collect()} == {1: 1, 2: 1}
+    for user, broken in ((None, False), (1, True), (2, False)):
+        spark.createDataFrame([(user, 10, NOON, "a.csv")], VIEWS).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        if broken:
+            with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+                patched.setattr(jobs, "publish_batch", stops)
+                run()
+        else:
+            run()
+    assert {r.user_id: r.views for r in jobs.read_view_store(spark, f"{scratch}/store").collect()} == {1: 1, 2: 1}
 
 
 def test_ingest_refuses_to_drop_earlier_files(spark, scratch):

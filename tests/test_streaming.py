@@ -50,7 +50,7 @@ def test_view_streams_survive_restart_and_resends(spark, scratch):
 
     def run_all():
         stream = jobs.read_view_stream(spark, src, fmt="parquet", max_files_per_trigger=1)
-        jobs.run_until_done(jobs.stream_course_scores(spark, stream, chapters, titles, f"{scratch}/cp1", f"{scratch}/scores"))
+        jobs.run_until_done(jobs.stream_course_scores(spark, stream, chapters, f"{scratch}/cp1", f"{scratch}/scores"))
         stream = jobs.read_view_stream(spark, src, fmt="parquet", max_files_per_trigger=1)
         jobs.run_until_done(jobs.stream_view_ingest(spark, stream, f"{scratch}/cp2", f"{scratch}/table", f"{scratch}/q"))
         stream = jobs.read_view_stream(spark, src, fmt="parquet", max_files_per_trigger=1)
@@ -68,8 +68,8 @@ def test_view_streams_survive_restart_and_resends(spark, scratch):
     def rows(df):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
-    assert rows(jobs.read_result(spark, f"{scratch}/scores")) == rows(engagement.course_scores(every, chapters, titles))
-    table = spark.read.parquet(f"{scratch}/table").select("user_id", "chapter_id", "viewed_at", "view_date")
+    assert rows(jobs.read_course_scores(spark, f"{scratch}/scores", chapters, titles)) == rows(engagement.course_scores(every, chapters, titles))
+    table = jobs.read_streamed_views(spark, f"{scratch}/table")
     want = batch_views.view_files_ingest(every).select("user_id", "chapter_id", "viewed_at", "view_date")
     assert rows(table) == rows(want)
     assert spark.read.parquet(f"{scratch}/q").count() == 2

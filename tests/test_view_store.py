@@ -1,37 +1,29 @@
-"""The merged view store equals a batch summary, and merging a file twice changes nothing."""
+"""The streamed view store equals a batch summary, whatever is sent again or late."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from edustats.plans import view_store, views
+from edustats.plans import views
+from edustats.streaming import jobs
 
 VIEWS = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, source_file STRING"
 
 
-def test_merge_file_by_file_equals_batch(spark, scratch):
+def test_file_by_file_equals_batch(spark, scratch):
     t = dt.datetime(2024, 5, 1, 8)
-    rows = [(1, 10, t, "views-20240501-08-c000.csv"), (1, 10, t, "views-20240501-08-c000.csv"),
-            (1, 10, t + dt.timedelta(hours=1), "views-20240501-09-c000.csv"),
-            (1, 10, t, "views-20240502-00-c001.csv"),       # re-sent later
-            (2, 11, t, "views-20240501-09-c000.csv"), (None, 11, t, "views-20240501-09-c000.csv"),
-            (3, 12, None, "views-20240502-00-c001.csv")]
-    df = spark.createDataFrame(rows, VIEWS)
-    store = f"{scratch}/store"
-    got = view_store.run_view_store_upsert(spark, df, store)
-    want = views.view_store_summary(df)
+    files = [
+        [(1, 10, t, "views-20240501-08-c000.csv"), (1, 10, t, "views-20240501-08-c000.csv")],
+        [(1, 10, t + dt.timedelta(hours=1), "views-20240501-09-c000.csv"), (2, 11, t, "views-20240501-09-c000.csv"),
+         (None, 11, t, "views-20240501-09-c000.csv")],
+        [(1, 10, t, "views-20240502-00-c001.csv"), (3, 12, None, "views-20240502-00-c001.csv")],  # sent again
+        [(1, 10, t - dt.timedelta(days=1), "views-20240503-00-c000.csv")],  # late
+    ]
 
     def rows_of(d):
-        return sorted((tuple(r) for r in d.select(*view_store.STORE_COLUMNS).collect()), key=repr)
-
-    assert rows_of(got) == rows_of(want)
-    assert [r.views for r in got.where(F.col("user_id") == 1).collect()] == [2]
-    # Merging an already merged file again leaves the store as it was.
-    view_store.merge_view_files(spark, store, df.where(F.col("source_file") == "views-20240501-08-c000.csv"))
-    assert rows_of(view_store.read_store(spark, store)) == rows_of(want)
-    # So does compacting it, before and after another delivery.
-    view_store.compact_store(spark, store)
-    assert rows_of(view_store.read_store(spark, store)) == rows_of(want)
-    late = spark.createDataFrame([(1, 10, t - dt.timedelta(days=1), "views-20240503-00-c000.csv")], VIEWS)
-    view_store.merge_view_files(spark, store, late)
-    assert rows_of(view_store.read_store(spark, store)) == rows_of(views.view_store_summary(df.union(late)))
+        return sorted((tuple(r) for r in d.select("user_id", "chapter_id", "first_viewed_at", "last_viewed_at", "views", "last_file").collect()))
+
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, VIEWS).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = jobs.read_view_stream(spark, f"{scratch}/in", fmt="parquet", max_files_per_trigger=1)
+        jobs.run_until_done(jobs.stream_view_store(spark, stream, f"{scratch}/cp", f"{scratch}/store"))
+        delivered = spark.createDataFrame([row for file in files[:i + 1] for row in file], VIEWS)
+        assert rows_of(jobs.read_view_store(spark, f"{scratch}/store")) == rows_of(views.view_store_summary(delivered))
