@@ -19,9 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S)
+#: Text up to a tag or comment that the page never ends.
+UNENDED = re.compile(r"[^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+")
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 WHITE = re.compile(r"\s+")
+HEADING = re.compile("h[1-6]")
 
 # Elements without an end tag, elements whose content is not markup, and inline elements.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,9 +43,9 @@ NOISE_ROLES = frozenset("navigation banner contentinfo complementary search form
 NOISE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice "
     "notices notification alert popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs sidebar aside footer header "
-    "masthead comment comments reply replies respond discussion disqus share sharing social related recommended newsletter "
+    "masthead comment comments reply replies respond disqus share sharing social related recommended newsletter "
     "subscribe subscription signup login toolbar pagination pager widget hidden".split())
-CONTENT_WORDS = frozenset("article content post story entry main body text has with no without".split())
+CONTENT_WORDS = frozenset("work article content post story entry main body text has with no without".split())
 ARTICLE = frozenset(("article", "main"))
 
 
@@ -58,7 +61,8 @@ def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in NOISE_ROLES) \
                 or (name == "style" and re.search(r"display\s*:\s*none", value)):
             return True
-        if name in ("class", "id"):
+        # A name alone says nothing about a heading or about words within a sentence.
+        if name in ("class", "id") and tag not in INLINE and not HEADING.fullmatch(tag):
             for label in value.split():
                 words = re.split(r"[^a-z]+", label)
                 if words[-1] in NOISE_WORDS and words[0] not in ("has", "with", "no", "without"):
@@ -85,14 +89,18 @@ class Page:
 
     def _read(self, source: str) -> None:
         stack, silent, at = [0], 0, 0  # silent: depth of the outermost noise element
+        # No tag ends behind the last bracket, so none is looked for there.
+        closed = source.rfind(">") + 1
         while at < len(source):
-            token = TOKEN.search(source, at)
-            until = token.start() if token else len(source)
+            token = TOKEN.search(source, at, closed) if at < closed else None
+            until = token.start() if token else UNENDED.match(source, max(at, closed)).end()
             if until > at and not silent:
                 self.text.append((stack[-1], self.block, html.unescape(source[at:until])))
             if not token:
                 break
             at = token.end()
+            if token[0].startswith("<!--") and not token[0].endswith("-->"):
+                break
             tag = (token[2] or "").lower()
             if not tag:
                 continue
@@ -115,7 +123,7 @@ class Page:
             if tag in VOID:
                 continue
             if tag in RAW and not token[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at, closed)
                 at = end.end() if end else len(source)
                 continue
             stack.append(self._open(tag, stack[-1]))

@@ -107,6 +107,16 @@ class Block:
     lattice: Lattice
 
 
+@lru_cache(maxsize=1)
+def piece_texts(model: bytes) -> pa.Array:
+    """The bytes of every piece, empty for control pieces: all that decoding needs."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return pa.array([bytes([int(processor.id_to_piece(i)[3:-1], 16)]) if processor.is_byte(i)
+                     else b"" if processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)
+                     else processor.id_to_piece(i).replace("▁", " ").encode() for i in range(processor.vocab_size())],
+                    pa.large_binary())
+
+
 def blocks(column: pa.Array, pieces: Pieces) -> Iterator[Block]:
     """The pre-tokens of every text and the lattice of the distinct ones, block by block."""
     column = pc.binary_join_element_wise(pa.scalar("", pa.large_string()),

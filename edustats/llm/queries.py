@@ -59,7 +59,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_sampled_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in sampled word pieces, and the text read back from them: doc_id, ids, text."""
-    return sampled_encoding.decode(sampled_encoding.encode_sampled(load_table(spark, data_dir, "documents")))
+    return sampled_encoding.encode_sampled(load_table(spark, data_dir, "documents"), decoded="text")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edustats.llm.pieces import Lattice, Pieces, blocks, groups, load_pieces, model_bytes
-from edustats.llm.words import mix, unit
+from edustats.llm.pieces import Lattice, Pieces, blocks, groups, load_pieces, model_bytes, piece_texts
+from edustats.llm.words import mix, text_blocks, text_buffer, unit
+
+#: Text that is sampled together. The arrays of a lattice take many times its bytes.
+SAMPLED_BYTES = 250_000
 
 
 def edge_steps(lattice: Lattice, pieces: Pieces, sharpness: float) -> np.ndarray:
@@ -59,45 +63,68 @@ def sample_pieces(lattice: Lattice, steps: np.ndarray, word: np.ndarray, seed: n
 
 
 def encode_sampled(docs: DataFrame, key: str = "doc_id", text: str = "text", sharpness: float = 1.0,
-                   model_path: str | None = None) -> DataFrame:
+                   model_path: str | None = None, decoded: str | None = None) -> DataFrame:
     """Append ``ids``, a segmentation of ``text`` drawn at random but fixed by ``key``.
 
     A piece sequence is drawn in proportion to its probability to the power
     ``sharpness``. NULL stays NULL and an empty text has no ids. Equal rows get
-    equal ids. Returns (key, ids).
+    equal ids. Returns (key, ids), and with ``decoded`` a column of that name with
+    the text read back from the ids, without sending them to another Python process.
     """
     model = model_bytes(model_path)
+    names = [key, "ids", *([decoded] if decoded else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
         for batch in batches:
-            seeds = np.asarray(batch.column(2)).astype(np.int64).view(np.uint64)
-            for block in blocks(batch.column(1), pieces):
-                rows, size = block.rows, np.diff(block.first)
-                place = np.arange(len(block.word)) - np.repeat(block.first[:-1], size)
-                seed = mix(np.repeat(seeds[rows], size) ^ mix(place.astype(np.uint64) + np.uint64(1)))
-                ids, count = sample_pieces(block.lattice, edge_steps(block.lattice, pieces, sharpness), block.word, seed)
-                ends = np.append(0, np.cumsum(count))[block.first]
-                source = batch.column(1)[rows]
-                filled = np.asarray(pa.compute.fill_null(pa.compute.binary_length(source), 0)) > 0
-                # The space in front of an empty text is not worth a token.
-                sizes = np.where(filled, np.diff(ends), 0)
-                ids = ids[np.repeat(filled, np.diff(ends))]
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(ids),
-                                                 mask=source.is_null())
-                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], lists], names=[key, "ids"])
+            for rows in text_blocks(text_buffer(batch.column(1))[1], SAMPLED_BYTES):
+                yield from encoded(batch.slice(rows.start, rows.stop - rows.start), pieces)
+                # Spark holds a worker to what it takes at its highest, so memory is given back between blocks.
+                pa.default_memory_pool().release_unused()
+
+    def encoded(batch: pa.RecordBatch, pieces: Pieces) -> Iterator[pa.RecordBatch]:
+        seeds = np.asarray(batch.column(2)).astype(np.int64).view(np.uint64)
+        for block in blocks(batch.column(1), pieces):
+            rows, size = block.rows, np.diff(block.first)
+            place = np.arange(len(block.word)) - np.repeat(block.first[:-1], size)
+            seed = mix(np.repeat(seeds[rows], size) ^ mix(place.astype(np.uint64) + np.uint64(1)))
+            ids, count = sample_pieces(block.lattice, edge_steps(block.lattice, pieces, sharpness), block.word, seed)
+            ends = np.append(0, np.cumsum(count))[block.first]
+            source = batch.column(1)[rows]
+            filled = np.asarray(pc.fill_null(pc.binary_length(source), 0)) > 0
+            # The space in front of an empty text is not worth a token.
+            sizes = np.where(filled, np.diff(ends), 0)
+            ids = ids[np.repeat(filled, np.diff(ends))]
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(ids),
+                                             mask=source.is_null())
+            columns = [batch.column(0)[rows], lists]
+            if decoded:
+                columns.append(texts_of(lists, piece_texts(model)))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     rows = docs.select(key, text, F.xxhash64(key).alias("_seed"))
-    return rows.mapInArrow(encode, f"`{key}` {rows.schema[0].dataType.simpleString()}, ids array<int>")
+    text_back = f", `{decoded}` string" if decoded else ""
+    return rows.mapInArrow(encode, f"`{key}` {rows.schema[0].dataType.simpleString()}, ids array<int>{text_back}")
+
+
+def texts_of(column: pa.ListArray, names: pa.Array) -> pa.Array:
+    """The texts that lists of piece ids stand for; NULL stays NULL, unknown ids read as nothing."""
+    ids = column.flatten()
+    pieces = names.take(pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(names))), ids, None))
+    ends = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(pieces), 0)))
+    ends = ends[np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(column), 0)))]
+    data = memoryview(pieces.buffers()[2] or b"")
+    # Every text was encoded with a space in front.
+    return pa.array([str(data[start + 1:end], "utf-8", "replace") if known else None for start, end, known in zip(
+        ends[:-1], ends[1:], column.is_valid().to_pylist(), strict=True)], pa.string())
 
 
 def decode(encoded: DataFrame, ids: str = "ids", text: str = "text", model_path: str | None = None) -> DataFrame:
     """Append the text that ``ids`` stand for; NULL stays NULL, unknown ids read as nothing."""
     model = model_bytes(model_path)
 
-    @F.pandas_udf("string")
-    def joined(column):
-        names = load_pieces(model).text
-        return column.map(lambda row: None if row is None else b"".join(map(names.__getitem__, row.tolist()))[1:].decode("utf-8", "replace"))
+    @F.arrow_udf("string")
+    def joined(column: pa.Array) -> pa.Array:
+        return texts_of(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column, piece_texts(model))
 
     return encoded.withColumn(text, joined(ids))

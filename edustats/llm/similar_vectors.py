@@ -29,9 +29,8 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.95
 
     Returns vec_id, n_links (other vectors linked directly), component_id (least
     vec_id of the linked group) and kept (vec_id = component_id). Vectors that
-    are NULL, zero, or hold NULL or non-finite components have no links, nor do
-    those whose length is not the most common one. Rows without vec_id are left
-    out and repeated ones count once. Equal vectors are searched once, together.
+    are NULL, zero, or hold NULL or non-finite components have no links. Only vectors
+    of the same length are compared. Rows without vec_id are left out and repeated ones count once. Equal vectors are searched once, together.
     """
     rows = (vectors.where(F.col("vec_id").isNotNull())
             .groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding")))
@@ -39,11 +38,7 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.95
     sound &= F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound &= F.exists("embedding", lambda x: x != 0)
     rows = stored(spark, rows.withColumn("sound", F.coalesce(sound, F.lit(False))), "vectors")
-    usual = rows.where("sound").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = F.col("vec_id").alias("component_id")
-    if usual is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone, F.lit(True).alias("kept"))
-    rows = rows.withColumn("key", F.when(F.col("sound") & (F.size("embedding") == usual["n"]), F.col("embedding")))
+    rows = rows.withColumn("key", F.when(F.col("sound"), F.col("embedding")))
     distinct = stored(spark, rows.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     total = distinct.count()
@@ -78,11 +73,13 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.95
         return pd.concat([pd.DataFrame({"vec_id": own_id[linked], "n_links": count[linked], "linked": own_id[linked]}),
                           pd.DataFrame({"vec_id": a, "n_links": np.zeros(len(a), np.int64), "linked": b})])
 
-    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    # Every length has shards of its own.
+    first = F.size("key").cast("long") * shards
+    dealt = distinct.withColumn("shard", first + F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     graphs = stored(spark, dealt.groupBy("shard").applyInPandas(graph, "shard long, graph binary"), "graphs")
     every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>")).alias(name)
     queries = distinct.select("key", "vec_id", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block"),
-                              every(shards, "shard"))
+                              F.explode(F.sequence(first, first + shards - 1)).alias("shard"))
     links = stored(spark, queries.groupBy("shard", "block").cogroup(
         graphs.select("shard", "graph", every(blocks, "block")).groupBy("shard", "block"))
         .applyInPandas(search, "vec_id long, n_links long, linked long"), "links")

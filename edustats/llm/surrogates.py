@@ -2,8 +2,8 @@
 
 Detected are e-mail addresses, phone, payment card, bank account and social
 security numbers, IPv4 addresses, credentials, and names of persons (a capitalised
-word after a known given name or a title). Where a document names a person so,
-the given name or surname standing alone is replaced in the same way.
+word after a known given name, or up to three after a title). Where a document names a
+person so, the given name or surname standing alone is replaced in the same way.
 
 An entity is known by its letters and digits in lower case (addresses also by
 their dots), so the same number written in two ways is one entity, and it gets
@@ -11,7 +11,8 @@ the same surrogate in every document. A surrogate is drawn with a secret key: di
 vowels and consonants consonants of the same script; case and punctuation stay
 where they were; given names keep their gender; card numbers that pass the
 check-digit test still do. Surrogates that meet each other or an original are
-drawn again until all are distinct.
+drawn again until all are distinct; where a format has too few other values, as
+names of two letters may have, surrogates become a little longer.
 
 Everything is built from Spark's own functions.
 """
@@ -26,9 +27,13 @@ from edustats.session import stored
 #: Common given names of one gender and script; a name is replaced by another of its list.
 GIVEN_NAMES = {
     "female": ("Anna", "Maria", "Laura", "Julia", "Sarah", "Emma", "Sophie", "Claire", "Carmen", "Lucia", "Elena", "Isabel",
-               "Emily", "Alice", "Linda", "Karen", "Susan", "Nancy", "Marie", "Petra", "Ingrid", "Monika", "Jane", "Mary"),
+               "Emily", "Alice", "Linda", "Karen", "Susan", "Nancy", "Marie", "Petra", "Ingrid", "Monika", "Jane", "Mary",
+               "Olivia", "Ava", "Sophia", "Charlotte", "Amelia", "Mia", "Hannah", "Lena", "Camille", "Chloe", "Martina", "Paula",
+               "Jennifer", "Jessica", "Elizabeth", "Patricia", "Barbara", "Margaret", "Katharina", "Fatima", "Aisha", "Priya"),
     "male": ("John", "James", "Robert", "Michael", "David", "Thomas", "Peter", "Paul", "Daniel", "Martin", "Carlos", "Miguel",
-             "Pedro", "Pierre", "Jacques", "Louis", "Hans", "Klaus", "Stefan", "Andreas", "George", "William", "Henry", "Mark"),
+             "Pedro", "Pierre", "Jacques", "Louis", "Hans", "Klaus", "Stefan", "Andreas", "George", "William", "Henry", "Mark",
+             "Noah", "Liam", "Oliver", "Lucas", "Leon", "Felix", "Jonas", "Hugo", "Javier", "Alejandro", "Luis", "Antonio",
+             "Richard", "Joseph", "Charles", "Christopher", "Matthew", "Anthony", "Mohammed", "Ahmed", "Omar", "Raj"),
     "female_cyrillic": ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина", "Светлана", "Татьяна"),
     "male_cyrillic": ("Иван", "Сергей", "Дмитрий", "Андрей", "Алексей", "Михаил", "Николай", "Павел"),
 }
@@ -45,14 +50,14 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "access key": r"AKIA[0-9A-Z]{16}\b",
-    "credential": r"(?<=[=:][\"' ]{0,2})(?<=(?i:password|passwd|token|secret|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"',;]{6,}",
+    "credential": r"(?<=[=:][\"' ]{0,2})(?<=(?i:password|passwd|token|secret|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)(?=[^\s\"',;]*[\p{L}\p{N}])[^\s\"',;]{6,}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}\b(?!\.?\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}\b",
     "card": r"\d(?:[ -]?\d){12,18}\b",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3,4}[ .-]?\d{3,4}\b|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}\b"
              r"|\d{3}[.-]\d{3}[.-]\d{4}\b",
-    "person": rf"(?:(?:{'|'.join(TITLES)})\.?\s(?:(?:{_ALL_GIVEN})\s)?|(?:{_ALL_GIVEN})\s){_SURNAME}",
+    "person": rf"(?:(?:{'|'.join(TITLES)})\.?\s(?:{_SURNAME}[  ]){{0,2}}|(?:{_ALL_GIVEN})\s){_SURNAME}",
 }
 #: What begins at a word, with a cheap look at its first character before the costly patterns.
 PATTERN = (r"(?<![\p{L}\p{N}])(?:(?=[\d+(])(?:" + "|".join(KINDS[k] for k in ("ip", "ssn", "card", "phone"))
@@ -64,6 +69,20 @@ CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêë
            "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 
 
+def _letters(first: str, n: int) -> str:
+    return "".join(c for c in map(chr, range(ord(first), ord(first) + n)) if c.isalpha())
+
+
+#: For characters in none of the classes: what they match, and what takes their place.
+OTHER_CLASSES = {
+    r"\p{IsHan}": _letters("一", 160), r"\p{IsHangul}": _letters("가", 160), r"\p{IsHiragana}": _letters("あ", 70),
+    r"\p{IsKatakana}": _letters("ア", 70), r"\p{IsArabic}": _letters("ب", 19), r"\p{IsHebrew}": _letters("א", 27),
+    r"\p{IsDevanagari}": _letters("क", 37), r"\p{IsThai}": _letters("ก", 46), r"\p{N}": CLASSES[0], r"\p{L}": _letters("a", 26),
+}
+#: After so many draws without a free surrogate, every further one adds a character.
+DRAWS_IN_FORMAT = 4
+
+
 def _kind(entity: Column) -> Column:
     """Which pattern an extracted entity came from."""
     told = F.lit("credential")
@@ -77,11 +96,15 @@ def _draw(core: Column, kind: Column, key: str, attempt: int) -> Column:
     def hashed(i: Column) -> Column:
         return F.xxhash64(F.lit(key), kind, core, i, F.lit(attempt))
 
+    def one_of(members: str, i: Column) -> Column:
+        return F.substring(F.lit(members), (F.pmod(hashed(i), F.lit(len(members))) + 1).cast("int"), F.lit(1))
+
     def other(c: Column, i: Column) -> Column:
         new = c
+        for pattern, members in reversed(OTHER_CLASSES.items()):
+            new = F.when(c.rlike(pattern), one_of(members, i)).otherwise(new)
         for members in CLASSES:
-            new = F.when(F.lit(members).contains(c), F.substring(
-                F.lit(members), (F.pmod(hashed(i), F.lit(len(members))) + 1).cast("int"), F.lit(1))).otherwise(new)
+            new = F.when(F.lit(members).contains(c), one_of(members, i)).otherwise(new)
         return new
 
     # What tells the kind stays: a card's first digit, a country code, a top-level domain.
@@ -96,8 +119,15 @@ def _draw(core: Column, kind: Column, key: str, attempt: int) -> Column:
     octets = F.array_join(F.transform(F.split(core, r"\."), lambda o, i: F.when(
         F.length(o) == 3, 100 + F.pmod(hashed(i), F.lit(156))).when(F.length(o) == 2, 10 + F.pmod(hashed(i), F.lit(90)))
         .otherwise(1 + F.pmod(hashed(i), F.lit(9))).cast("string")), ".")
-    return (F.when(kind == "ip", octets)
-            .when((kind == "card") & F.call_function("luhn_check", core), checked).otherwise(drawn))
+    more = F.lit("")
+    if attempt > DRAWS_IN_FORMAT:
+        # Any address will do then, and other surrogates grow: addresses in front, the rest at the end.
+        octets = F.array_join(F.transform(F.split(core, r"\."), lambda o, i: (1 + F.pmod(hashed(i), F.lit(254))).cast("string")), ".")
+        numeric = kind.isin("phone", "card", "ssn", "iban")
+        places = [F.lit(1000 + i) for i in range(attempt - DRAWS_IN_FORMAT)]
+        more = F.concat(*(F.when(numeric, one_of(CLASSES[0], i)).otherwise(one_of(CLASSES[2], i)) for i in places))
+    return (F.when(kind == "ip", octets).when(kind == "email", F.concat(more, drawn))
+            .when((kind == "card") & F.call_function("luhn_check", core) & (more == ""), checked).otherwise(F.concat(drawn, more)))
 
 
 def _given(name: Column, key: str) -> Column:
@@ -124,12 +154,15 @@ def _dressed(entity: Column, core: Column) -> Column:
 
 def surrogate_table(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame:
     """Distinct surrogates for a table of distinct strings: entity, kind, surrogate."""
-    entity, kind = F.col("entity"), F.col("kind")
-    last = F.when(kind == "person", F.regexp_extract(entity, r"(\S+)$", 1)).otherwise(entity)
-    known = stored(spark, entities.withColumn("kind", _kind(entity)).withColumn("last", last).withColumn(
-        "core", F.when(kind.isin("ip", "email"), F.lower("last")).otherwise(
-            F.lower(F.regexp_replace("last", r"[^\p{L}\p{N}]", "")))), "entities")
-    cores = known.select("kind", "core").distinct()
+    # A person is replaced name by name. Titles, and known given names before the last one, are not drawn.
+    entity, kind, part = F.col("entity"), F.col("kind"), F.col("part")
+    parts = F.when(kind == "person", F.regexp_extract_all(entity, F.lit(r"\S+|\s+"), F.lit(0))).otherwise(F.array(entity))
+    split = entities.withColumn("kind", _kind(entity)).select("entity", "kind", F.size(parts).alias("n"), F.posexplode(parts).alias("at", "part"))
+    listed = part.rlike(rf"^(?:\s+|{_ALL_GIVEN})$") | ((F.col("at") == 0) & part.rlike(rf"^(?:{'|'.join(TITLES)})\.?$"))
+    core = F.when(kind.isin("ip", "email"), F.lower(part)).otherwise(F.lower(F.regexp_replace(part, r"[^\p{L}\p{N}]", "")))
+    known = stored(spark, split.withColumn(
+        "core", F.when((kind != "person") | ~listed | (F.col("at") == F.col("n") - 1), core)), "entities")
+    cores = known.where("core is not null").select("kind", "core").distinct()
     open_, taken, attempt = cores, cores.select("kind", F.col("core").alias("new")), 0
     done = []
     while True:
@@ -142,17 +175,18 @@ def surrogate_table(spark: SparkSession, entities: DataFrame, key: str) -> DataF
         open_ = stored(spark, open_.join(first, ["kind", "core"], "left_anti"), "open-entities")
         if open_.isEmpty():
             break
-        if first.isEmpty() and attempt > 20:
-            raise ValueError("the format of some entities leaves no free surrogate")
         taken, attempt = taken.union(first.select("kind", "new")), attempt + 1
     mapped = done[0]
     for more in done[1:]:
         mapped = mapped.union(more)
-    before = F.array_join(F.transform(F.split(F.substring(entity, F.lit(1), F.length(entity) - F.length("last")), " "),
-                                      lambda word: _given(word, key)), " ")
-    return (known.join(mapped, ["kind", "core"])
-            .select("entity", "kind", F.concat(before, F.when(kind == "ip", F.col("new"))
-                                               .otherwise(_dressed(F.col("last"), F.col("new")))).alias("surrogate")))
+    longer = F.length("new") - F.length("core")
+    new = (F.when(F.col("core").isNull(), _given(part, key)).when(kind == "ip", F.col("new"))
+           .when(kind == "email", F.concat(F.expr("left(new, length(new) - length(core))"), _dressed(part, F.substring(
+               F.col("new"), longer + 1, F.length("core")))))
+           .otherwise(F.concat(_dressed(part, F.substring(F.col("new"), F.lit(1), F.length("core"))),
+                               F.substring(F.col("new"), F.length("core") + 1, longer))))
+    return known.join(mapped, ["kind", "core"], "left").groupBy("entity", "kind").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("at", new.alias("new"))))["new"], "").alias("surrogate"))
 
 
 def _names(entity: Column, surrogate: Column) -> Column:
@@ -172,7 +206,7 @@ def _renamed(piece: Column, names: Column) -> Column:
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace every detected entity in ``text``; all other columns and rows stay as they are.
 
-    Appends n_entities (0 for a NULL text, which stays NULL), which does not count
+    Appends n_entities (0 for a NULL text, which stays NULL) unless ``docs`` has a column of that name. It does not count
     bare mentions of persons that are named in full elsewhere in the text. Rows are never
     joined by their own columns, so repeated rows and NULL ids are kept.
     """

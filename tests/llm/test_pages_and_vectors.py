@@ -1,5 +1,7 @@
 """Web pages, URLs and embeddings, on rows made up for the test."""
 
+import time
+
 import numpy as np
 
 from edustats.llm import html_text, similar_vectors, url_filter
@@ -31,6 +33,23 @@ def test_page_text_of_an_article_in_parts():
         assert html_text.Page(page).main_text().count("This part") == 42
 
 
+def test_parts_of_an_article_with_telling_names():
+    part = "This part of the story is told in plain words. " * 6
+    page = (f"<body><div class=post><h1>Title</h1><p>{part}</p><h2 id=cookies>Cookies</h2><section id=discussion><p>{part}</p></section>"
+            f"<div class=related-work><p>{part}</p></div><p>It costs <span class=share-price>12 euros</span> today.</p>"
+            "<div class=related-links><a href=/x>More</a></div></div></body>")
+    lines = html_text.Page(page).main_text().split("\n")
+    assert lines == ["Title", part.strip(), "Cookies", part.strip(), part.strip(), "It costs 12 euros today."]
+
+
+def test_malformed_pages_are_read_in_time():
+    began = time.perf_counter()
+    for piece in ("<p", "<p '", '<a href="', "<!x", "</", "<script", "<!--", "<p a='\"b"):
+        assert html_text.Page("<p>before</p>" + piece * (100_000 // len(piece))).main_text().startswith("before")
+    assert html_text.Page("a <b>c</b> 1 < 2 <!-- > lost").main_text() == "a c 1 < 2"
+    assert time.perf_counter() - began < 8
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = (url_filter.UrlRule("com", "/", "allow"), url_filter.UrlRule("shop.com", "/x/", "block"))
     rows = [(i, f"https://{'blog' if i % 2 else 'www.shop'}.com/{'x' if i % 4 == 0 else 'y'}/{i}", "r") for i in range(60)]
@@ -77,3 +96,15 @@ def test_similar_vectors_match_brute_force(spark):
     assert [got[i].component_id for i in range(len(data))] == label.tolist()
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(2000, 2005))
     assert similar_vectors.similar_vectors(spark, spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for length, n in ((2, 30), (3, 40), (8, 60), (1, 3)):
+        base = rng.normal(size=(n // 3, length))
+        rows += [(len(rows) + i, (base[i % len(base)] + 0.05 * rng.normal(size=length)).tolist()) for i in range(n)]
+    linked = {i: {j for j, other in rows if i != j and len(own) == len(other)
+                  and np.dot(own, other) >= 0.95 * np.linalg.norm(own) * np.linalg.norm(other)} for i, own in rows}
+    got = similar_vectors.similar_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>"), min_shards=2)
+    assert {r.vec_id: r.n_links for r in got.collect()} == {i: len(others) for i, others in linked.items()}
