@@ -8,9 +8,10 @@ gap costs. Each chain is aligned word by word on the two texts, which settles
 where the passage begins and ends. The first occurrence of a passage is the
 source and is never reported as a copy.
 
-The first holders of the seeds of a passage can all be different documents, and
-a text that repeats a phrase has all its matches in one place. So exact repeats
-are also found as a whole: each contains ``ANCHOR_SEEDS`` kept seeds in a row, and
+The first holders of the seeds of a passage can all be different documents. So
+seeds outside the passages found are matched again, now with the nearest earlier
+document that holds them. A text that repeats a phrase has all its matches in one
+place, so exact repeats are also found as a whole: each contains ``ANCHOR_SEEDS`` kept seeds in a row, and
 around those that several documents share, every run of ``min_words`` words is
 joined with the first document that holds it.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edustats.llm.words import Words, hashed_words, mix, shingles
+from edustats.operators.sequences import with_previous
 from edustats.session import stored
 
 SEED_WORDS = 8
@@ -37,6 +39,8 @@ GAP_COST = 0.2
 MARGIN = 32
 #: Words that an alignment may skip on one side at a time.
 MAX_SKIP = 3
+#: The holders of a seed are put in order in so many slices of doc_id, as a third of all documents may hold it.
+SLICES = 256
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -286,7 +290,32 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = MIN
     sources = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("source"), F.max("doc_id").alias("last"))
                .where("last > source.doc_id").select("seed", F.col("source.doc_id").alias("source_id"),
                                                      F.col("source.at").alias("source_at")))
-    matches = seeds.join(sources, "seed").where("doc_id > source_id").select("doc_id", "source_id", "at", "source_at")
+    shared = stored(spark, seeds.join(sources, "seed"), "shared-seeds")
+    spans = _spans(spark, docs, shared.where("doc_id > source_id"))
+    found = _joined(spans).where(F.col("n_words") >= min_words)
+    spans = spans.unionByName(_spans(spark, docs, _nearest_holders(shared, found)))
+    found = _joined(spans).where(F.col("n_words") >= min_words)
+    return _joined(spans.unionByName(_exact(spark, docs, found, min_words))).where(F.col("n_words") >= min_words)
+
+
+def _nearest_holders(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Matches of the shared seeds outside the passages ``found`` with the nearest earlier document that holds them."""
+    covered = found.select(F.col("doc_id").alias("in_doc"), "start", "end")
+    inside = (F.col("doc_id") == F.col("in_doc")) & (F.col("start") <= F.col("at")) & (F.col("at") + SEED_WORDS <= F.col("end"))
+    marked = shared.join(covered, inside, "left").select(
+        "seed", "doc_id", "at", (F.col("in_doc").isNull() & (F.col("doc_id") > F.col("source_id"))).alias("open"))
+    holders = (marked.join(marked.where("open").select("seed").distinct(), "seed", "left_semi").groupBy("seed", "doc_id")
+               .agg(F.min("at").alias("held_at"), F.collect_set(F.when(F.col("open"), F.col("at"))).alias("places")))
+    least, most = shared.agg(F.min("doc_id"), F.max("doc_id")).first()
+    width = max(((most or 0) - (least or 0)) // SLICES, 1)
+    nearest = with_previous(holders, ["seed"], "doc_id", [], ["doc_id", "held_at"], width).where("prev_doc_id is not null")
+    return nearest.select("doc_id", F.col("prev_doc_id").alias("source_id"), F.explode("places").alias("at"),
+                          F.col("prev_held_at").alias("source_at"))
+
+
+def _spans(spark: SparkSession, docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """Chain the matches (doc_id, source_id, at, source_at) of each pair of documents and align the chains on the texts."""
+    matches = matches.select("doc_id", "source_id", "at", "source_at")
     chains = stored(spark, matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "at").mapInArrow(
         _chains, "doc_id long, source_id long, first long, last long, source_first long, source_last long"), "chains")
     chains = chains.withColumns({
@@ -306,9 +335,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = MIN
     spans = both.select("doc_id", "source_id", "begin", "first", "last", "source_begin", "source_first", "source_last", "words",
                         "source_words").mapInArrow(
         _aligned, "doc_id long, source_id long, start long, end long, source_start long, equal long")
-    spans = stored(spark, spans, "spans")
-    found = _joined(spans).where(F.col("n_words") >= min_words)
-    return _joined(spans.unionByName(_exact(spark, docs, found, min_words))).where(F.col("n_words") >= min_words)
+    return stored(spark, spans, "spans")
 
 
 def _exact(spark: SparkSession, docs: DataFrame, found: DataFrame, min_words: int) -> DataFrame:

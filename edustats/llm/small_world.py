@@ -159,11 +159,18 @@ def within(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray,
 
 
 def audit(graph: Graph, least: float, recall: float, sample: int = 512, seed: int = 2) -> Graph:
-    """Widen the beam until a sample of the vectors finds its true neighbours."""
+    """Widen the beam until the vectors of a sample find their true neighbours.
+
+    Recall is the mean over the vectors that have neighbours, so one large group cannot hide what small ones miss.
+    """
     chosen = np.random.default_rng(seed).permutation(len(graph.vectors))[:sample]
-    true = int((graph.vectors[chosen] @ graph.vectors.T >= least).sum())
-    while graph.beam < len(graph.vectors):
-        if len(within(graph, graph.vectors[chosen], least)[0]) >= recall * true:
+    near = graph.vectors[chosen] @ graph.vectors.T >= least
+    near[np.arange(len(chosen)), chosen] = False
+    true = near.sum(axis=1)
+    while graph.beam < len(graph.vectors) and true.any():
+        query, found = within(graph, graph.vectors[chosen], least)
+        hits = np.bincount(query[near[query, found]], minlength=len(chosen))
+        if (hits[true > 0] / true[true > 0]).mean() >= recall:
             break
         graph.beam *= 2
     return graph
