@@ -121,6 +121,10 @@ def course_topic_clusters(lines: DataFrame, boring: DataFrame, k: int = 8, num_f
 
 # --- course recommendations -------------------------------------------------
 
+#: Learners are scored together as long as their scores for all courses are at most so many.
+SCORES_AT_ONCE = 4_000_000
+
+
 def course_recommendations(views: DataFrame, chapters: DataFrame, titles: DataFrame, k: int = 5,
                            rank: int = 10, reg: float = 0.05, alpha: float = 10.0, seed: int = 3) -> DataFrame:
     """For each learner, the ``k`` unstarted courses with the highest implicit-ALS score.
@@ -150,21 +154,21 @@ def course_recommendations(views: DataFrame, chapters: DataFrame, titles: DataFr
 
     def recommend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, mat = shared.value
+        place = pd.Series(np.arange(len(ids)), index=ids)
         for batch in batches:
             if batch.empty or len(ids) == 0:
                 continue
-            u = np.vstack(batch["features"].map(np.asarray).to_list())
-            scores = u @ mat.T
-            out = []
-            for row, user in enumerate(batch["user_id"].to_numpy()):
-                mask = np.isin(ids, np.asarray(batch["started"].iloc[row], dtype="int64"))
-                s = np.where(mask, -np.inf, scores[row])
-                best = np.argsort(-s, kind="stable")[:k]
-                best = best[np.isfinite(s[best])]
-                out.append(pd.DataFrame({"user_id": user, "rank": np.arange(1, len(best) + 1, dtype="int32"),
-                                         "course_id": ids[best], "score": s[best].astype("float64")}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+            step = max(SCORES_AT_ONCE // len(ids), 1)
+            for at in range(0, len(batch), step):
+                part = batch.iloc[at:at + step]
+                scores = np.vstack(part["features"].map(np.asarray).to_list()) @ mat.T
+                taken = np.repeat(np.arange(len(part)), part["started"].map(len))
+                scores[taken, place.loc[np.concatenate(part["started"].to_list())]] = -np.inf
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                score = np.take_along_axis(scores, best, axis=1)
+                row, rank_ = np.nonzero(np.isfinite(score))
+                yield pd.DataFrame({"user_id": part["user_id"].to_numpy()[row], "rank": (rank_ + 1).astype("int32"),
+                                    "course_id": ids[best[row, rank_]], "score": score[row, rank_].astype("float64")})
 
     recs = user_vecs.mapInPandas(recommend, "user_id BIGINT, rank INT, course_id BIGINT, score DOUBLE")
     first_title = titles.groupBy("course_id").agg(F.min("title").alias("title"))
