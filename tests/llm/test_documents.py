@@ -60,6 +60,24 @@ def test_near_duplicates_within_a_template(spark):
     assert got == {i: i - i % 2 if i < 120 else i for i in range(600)}
 
 
+def test_near_duplicates_where_many_share_every_shingle(spark, monkeypatch):
+    # Each document has its own words at four places of one text. Those with other places are less similar than 0.8,
+    # those with the same places more so, though all they share is in most other documents as well.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    rng, text, places, rows = random.Random(4), prose("shared", 300), [], []
+    while len(places) < 120:
+        new = set(rng.sample(range(49), 4))
+        places += [new] if all(len(new & other) < 2 for other in places) else []
+    for i in range(160):
+        words = list(text)
+        for at in places[i % 120]:
+            words[6 * at + 2:6 * at + 4] = [f"own{i}x{at}", f"own{i}y{at}"]
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark, docs).collect()}
+    assert got == {i: i % 120 for i in range(160)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     shared, own = rng.integers(1, 2 ** 62, 300), rng.integers(1, 2 ** 62, 100)
