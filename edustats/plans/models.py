@@ -27,6 +27,7 @@ from edustats.plans.engagement import learner_course_points
 from edustats.plans.keywords import subtitle_words
 from edustats.plans.logs import LOG_LEVELS
 from edustats.plans.views import view_sessions
+from edustats.session import stored
 
 
 def _split_flag(col: str, test_share: float = 0.2, seed: int = 7):
@@ -191,10 +192,11 @@ def first_week_features(views: DataFrame, chapters: DataFrame) -> DataFrame:
     starts = rows.groupBy("user_id", "course_id").agg(F.min("viewed_at").alias("start"))
     week = rows.join(starts, ["user_id", "course_id"]).where(
         F.col("viewed_at") < F.col("start") + F.expr("INTERVAL 7 DAYS"))
+    # A course's chapters and a week's days are few, so their sets are kept with the group: the rows are not dealt out again.
     wk = week.groupBy("user_id", "course_id").agg(
         F.count(F.lit(1)).alias("week_views"),
-        F.count_distinct("chapter_id").alias("week_chapters"),
-        F.count_distinct(F.to_date("viewed_at")).alias("week_days"))
+        F.size(F.collect_set("chapter_id")).cast("bigint").alias("week_chapters"),
+        F.size(F.collect_set(F.to_date("viewed_at"))).cast("bigint").alias("week_days"))
     outcome = learner_course_points(views, chapters).select("user_id", "course_id", "ratio")
     return (wk.join(sizes, "course_id").join(outcome, ["user_id", "course_id"])
             .withColumn("week_ratio", (F.col("week_chapters") / F.col("total")).cast("double"))
@@ -206,9 +208,10 @@ def course_completion_predictor(views: DataFrame, chapters: DataFrame) -> DataFr
 
     Learners are split by a hash of their id, so no learner is in both the
     training and the held-out part; ``held_out`` tells the learners that the
-    model has not seen.
+    model has not seen. The features are stored, as the scaler, the model and
+    the prediction each read them.
     """
-    feats = first_week_features(views, chapters).withColumn("held_out", _split_flag("user_id"))
+    feats = stored(views.sparkSession, first_week_features(views, chapters), "first-weeks").withColumn("held_out", _split_flag("user_id"))
     cols = ["week_views", "week_chapters", "week_days", "week_ratio", "total"]
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(
         feats.select("user_id", "course_id", "label", "held_out",

@@ -1,5 +1,7 @@
 """Learned jobs: output shape and held-out quality on the stored tables."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from edustats.plans import engagement, models
@@ -52,6 +54,20 @@ def test_completion_predictor_beats_majority(spark, sf_dir):
     assert stats.acc >= max(stats.rate, 1 - stats.rate) - 0.02
 
 
+def test_completion_predictor_computes_features_once(spark):
+    t = dt.datetime(2024, 3, 1, 23, 30)
+    views = spark.createDataFrame(
+        [(u, c, t + dt.timedelta(days=d)) for u in range(40) for c, d in ((1, 0), (1, 1), (2, 6), (3, 7))[:2 + u % 3]],
+        "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP")
+    chapters = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "chapter_id BIGINT, course_id BIGINT")
+    first = {r.user_id: (r.week_views, r.week_chapters, r.week_days, r.label) for r in models.first_week_features(views, chapters).collect()}
+    assert [first[u] for u in range(3)] == [(2, 1, 2, 0.0), (3, 2, 3, 0.0), (3, 2, 3, 1.0)]
+    every = models.course_completion_predictor(views, chapters)
+    # The prediction reads the stored features instead of joining the views again.
+    assert "Join" not in every._jdf.queryExecution().optimizedPlan().toString()
+    assert every.count() == 40
+
+
 def test_topic_clusters_one_row_per_course(spark, sf_dir):
     t = Tables(spark, sf_dir)
     clusters = models.course_topic_clusters(t.subtitle_lines, t.boring_words, k=3)
