@@ -32,6 +32,22 @@ def test_rows_that_share_an_id(spark):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in cut.collect())
 
 
+def test_copies_go_where_many_share_every_shingle(spark):
+    # Documents with their own words at other places of one text are less similar than 0.8, those with the same places more so.
+    rng, text, places = random.Random(4), [f"shared{i}" for i in range(300)], []
+    while len(places) < 120:
+        new = set(rng.sample(range(49), 4))
+        places += [new] if all(len(new & other) < 2 for other in places) else []
+    texts = []
+    for i in range(160):
+        words = list(text)
+        for at in places[i % 120]:
+            words[6 * at + 2:6 * at + 4] = [f"own{i}x{at}", f"own{i}y{at}"]
+        texts.append((i, " ".join(words)))
+    kept = corpus_pipeline.one_of_each_group(spark, table(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(120))
+
+
 def test_whole_run(spark, scratch):
     base = prose(10, 300)
     near = [*base[:150], "other", *base[151:]]

@@ -75,7 +75,7 @@ def test_view_streams_survive_restart_and_resends(spark, scratch):
     assert spark.read.parquet(f"{scratch}/q").count() == 2
     daily = jobs.read_result(spark, f"{scratch}/daily").select("view_date", "learners", "views")
     assert rows(daily) == rows(batch_views.daily_active_learners(every))
-    hourly = {(r.course_id, r.hour_start): r.views for r in spark.read.parquet(f"{scratch}/hourly").collect()}
+    hourly = {(r.course_id, r.hour_start): r.views for r in jobs.read_hourly_course_views(spark, f"{scratch}/hourly").collect()}
     # Rows with a known chapter and time: six at t in course 1 (repeats and
     # the row without a user included), one three days late; the row
     # without a time is ignored.
