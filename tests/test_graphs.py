@@ -97,6 +97,26 @@ def test_course_co_view_components_threshold(spark):
     assert got == {1: (1, 2), 2: (1, 2), 3: (3, 1), 4: (4, 1)}
 
 
+def test_short_edge_lists_take_few_tasks(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long")
+    nodes = spark.range(61).withColumnRenamed("id", "node")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    tracker = spark.sparkContext.statusTracker()
+    try:
+        for k, value in zip(before, ("40", "false"), strict=True):
+            spark.conf.set(k, value)
+        spark.sparkContext.setJobGroup("short-edge-list", "components of a short edge list")
+        labels = connected_components(spark, nodes, edges).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, value in before.items():
+            spark.conf.set(k, value)
+    stages = {s for j in tracker.getJobIdsForGroup("short-edge-list") for s in tracker.getJobInfo(j).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert {r.label for r in labels} == {0} and len(labels) == 61
+    assert tasks < 3000
+
+
 def test_co_view_components_on_stored_tables(spark, sf_dir):
     from pyspark.sql import functions as F
 
