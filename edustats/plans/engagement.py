@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from edustats.functions.scoring import DEFAULT_TIERS, completion_points
 from edustats.functions.times import utc_date, utc_month
 from edustats.operators.joins import broadcast_if_bounded, is_bounded
+from edustats.operators.partitions import dealt_by
 from edustats.operators.ranking import top_k
 
 
@@ -129,7 +130,8 @@ def course_scores_by_month(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Course scores computed on each UTC calendar month's views separately."""
     monthly = (views.where(F.col("viewed_at").isNotNull())
                .select("user_id", "chapter_id", utc_month("viewed_at").alias("month")))
-    pairs = _viewed_pairs(monthly, "month")
+    # Few views repeat within a month, so they are dealt out before the repeats are dropped.
+    pairs = _viewed_pairs(dealt_by(monthly, "user_id", "chapter_id"), "month")
     small = is_bounded(chapters)
     seen = _seen_from_pairs(pairs, chapters, "month", small=small)
     return (_points(seen, chapters, small=small)
