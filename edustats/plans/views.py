@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edustats.functions.times import floor_seconds_between, utc_date
 from edustats.operators.joins import broadcast_if_bounded
+from edustats.operators.partitions import dealt_by
 
 IDENTITY = ("user_id", "chapter_id", "viewed_at")
 IDENTITY_SCHEMA = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP"
@@ -154,17 +155,17 @@ def view_sessions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                   slice_micros: int = 3_600_000_000) -> DataFrame:
     """Each learner's sessions: views split where more than ``gap_seconds`` pass without one.
 
-    Rows are ordered within (learner, hour slice) windows, so a very active
-    account is spread over many tasks. Each slice reports its first and
+    Rows are dealt out once and ordered within (learner, hour slice) windows, so
+    a very active account is spread over many tasks. Each slice reports its first and
     last time and the session starts inside it; a small per-learner window
     over the slices decides whether a slice opens a session and how many
     sessions came before it. Views at the same instant share a session.
     """
     gap = gap_seconds * 1_000_000
-    distinct = (views.where(F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull())
-                .select(*IDENTITY).distinct()
-                .withColumn("_t", F.unix_micros("viewed_at"))
-                .withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_micros))))
+    sliced = (views.where(F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull())
+              .select(*IDENTITY, F.unix_micros("viewed_at").alias("_t"))
+              .withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_micros))))
+    distinct = dealt_by(sliced, "user_id", "_slice").distinct()
     w = Window.partitionBy("user_id", "_slice").orderBy("_t")
     local = (distinct.withColumn("_prev", F.lag("_t").over(w))
              .withColumn("_start", (F.col("_prev").isNotNull() & ((F.col("_t") - F.col("_prev")) > gap)).cast("int"))

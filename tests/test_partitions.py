@@ -6,7 +6,7 @@ import re
 import pytest
 
 from edustats.operators import partitions
-from edustats.plans import engagement
+from edustats.plans import engagement, views
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +22,14 @@ def dealt(df):
     return {int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", plan)}
 
 
+def test_sessions(spark, viewed, monkeypatch):
+    whole = sorted(views.view_sessions(viewed).collect())
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    sessions = views.view_sessions(viewed)
+    assert dealt(sessions) == {20}
+    assert sorted(sessions.collect()) == whole and sum(r.views for r in whole) == viewed.distinct().count()
+
+
 def test_monthly_scores(spark, viewed, monkeypatch):
     chapters = spark.createDataFrame([(c, c % 2) for c in range(7)], "chapter_id long, course_id long")
     whole = sorted(engagement.course_scores_by_month(viewed, chapters).collect())
