@@ -155,8 +155,8 @@ def view_sessions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                   slice_micros: int = 3_600_000_000) -> DataFrame:
     """Each learner's sessions: views split where more than ``gap_seconds`` pass without one.
 
-    Rows are dealt out once and ordered within (learner, hour slice) windows, so
-    a very active account is spread over many tasks. Each slice reports its first and
+    Rows are dealt out and ordered by (learner, hour slice), so a very active
+    account is spread over many tasks. Each slice reports its first and
     last time and the session starts inside it; a small per-learner window
     over the slices decides whether a slice opens a session and how many
     sessions came before it. Views at the same instant share a session.
