@@ -11,6 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: A published batch has at most so many files for each partition value.
+FILES_PER_VALUE = 4
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -69,7 +73,8 @@ def publish_batch(df: DataFrame, root: str, batch_id: int, *partition_by: str) -
     the same batch after a failure writes the same folder again.
     """
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        # Micro-batches run without adaptive execution, which a rebalance hint needs.
+        df = df.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_VALUE)))
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/batch={batch_id:012d}")
 
 

@@ -143,3 +143,15 @@ def test_incremental_view_file_ingest(spark, scratch):
                    (2, 11, "2024-03-02 08:00:00", "2024-03-02", names[2], 1)]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/q").collect())
     assert reasons == ["malformed user_id", "missing viewed_at"]
+
+
+def test_a_batch_writes_few_files_for_each_day(spark, scratch):
+    t = dt.datetime(2024, 3, 1, 10)
+    _stage(spark, [(i, i % 7, t + dt.timedelta(days=i % 2), "views-20240302-10-c000.csv") for i in range(400)], f"{scratch}/views")
+    stream = jobs.read_view_stream(spark, f"{scratch}/views", fmt="parquet")
+    jobs.run_until_done(jobs.stream_view_ingest(spark, stream, f"{scratch}/cp", f"{scratch}/table", f"{scratch}/q"))
+    table = spark.read.parquet(f"{scratch}/table")
+    files = table.groupBy("view_date").agg(F.count_distinct("_metadata.file_path").alias("files"), F.count(F.lit(1)).alias("views"))
+    assert [r.views for r in files.collect()] == [200, 200]
+    # The session shuffles into eight partitions.
+    assert max(r.files for r in files.collect()) <= 4
