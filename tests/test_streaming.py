@@ -155,3 +155,14 @@ def test_a_batch_writes_few_files_for_each_day(spark, scratch):
     assert [r.views for r in files.collect()] == [200, 200]
     # The session shuffles into eight partitions.
     assert max(r.files for r in files.collect()) <= 4
+
+
+def test_hourly_totals_are_kept_on_disk(spark, scratch):
+    t = dt.datetime(2024, 3, 1, 10)
+    _stage(spark, [(1, 10, t, "views-20240301-10-c000.csv")], f"{scratch}/views")
+    chapters = spark.createDataFrame([(10, 1)], "chapter_id BIGINT, course_id BIGINT")
+    stream = jobs.read_view_stream(spark, f"{scratch}/views", fmt="parquet")
+    query = jobs.stream_hourly_course_views(spark, stream, chapters, f"{scratch}/cp", f"{scratch}/hourly")
+    jobs.run_until_done(query)
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert states and all(any(name.startswith("rocksdb") for name in state["customMetrics"]) for state in states)
