@@ -27,3 +27,11 @@ def test_file_by_file_equals_batch(spark, scratch):
         jobs.run_until_done(jobs.stream_view_store(spark, stream, f"{scratch}/cp", f"{scratch}/store"))
         delivered = spark.createDataFrame([row for file in files[:i + 1] for row in file], VIEWS)
         assert rows_of(jobs.read_view_store(spark, f"{scratch}/store")) == rows_of(views.view_store_summary(delivered))
+
+
+def test_only_the_views_seen_are_kept_as_state(spark, scratch):
+    t = dt.datetime(2024, 5, 1, 8)
+    spark.createDataFrame([(1, 10, t, "views-20240501-08-c000.csv")], VIEWS).write.parquet(f"{scratch}/in")
+    query = jobs.stream_view_store(spark, jobs.read_view_stream(spark, f"{scratch}/in", fmt="parquet"), f"{scratch}/cp", f"{scratch}/store")
+    jobs.run_until_done(query)
+    assert {state["operatorName"] for progress in query.recentProgress for state in progress["stateOperators"]} == {"dedupe"}
