@@ -93,6 +93,23 @@ def test_log_monthly_counts_stream_of_csv(spark, scratch):
     assert got == [(None, None, 1), ("WARN ", "Apr", 1), ("WARN", "Dec", 1)]
 
 
+def test_log_monthly_counts_are_sorted_once(spark, scratch, monkeypatch):
+    import os
+    src, plans = f"{scratch}/csv", []
+    os.makedirs(src)
+    _write_lines(f"{src}/a.csv", ["level,datetime", "WARN,2016-12-31 04:19:32", "INFO,2015-04-21 14:32:21"])
+    publish = jobs.publish_batch
+
+    def noted(batch, *where):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        publish(batch, *where)
+
+    monkeypatch.setattr(jobs, "publish_batch", noted)
+    jobs.run_until_done(jobs.stream_log_monthly_counts(spark, src, f"{scratch}/cp", f"{scratch}/out"))
+    # Range partitions sorted one after the other in the writing task would add up their memory.
+    assert plans and not any("rangepartitioning" in plan or "Coalesce" in plan for plan in plans)
+
+
 def test_view_ingest_stream_of_delivery_csv(spark, scratch):
     import os
 
