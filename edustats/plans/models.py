@@ -15,7 +15,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,20 +90,25 @@ def course_topic_clusters(lines: DataFrame, boring: DataFrame, k: int = 8, num_f
 
     Words are hashed to ``num_features`` slots and counted per (course, slot)
     before a course's vector is built, so its size does not grow with its
-    vocabulary. Every course with subtitles gets a row; one without words that
-    tell it from the others has a NULL cluster.
+    vocabulary. The vectors are stored, as the weights, the clusters and the
+    result each read them. Every course with subtitles gets a row; one without
+    words that tell it from the others has a NULL cluster.
     """
     courses = lines.select("course_id").distinct()
     words = remove_listed(subtitle_words(lines).select("course_id", "word"), boring)
     counts = words.groupBy("course_id", "word").agg(F.count(F.lit(1)).alias("n"))
     slots = counts.groupBy("course_id", F.pmod(F.hash("word"), F.lit(num_features)).alias("slot")).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
+    by_slot = F.sort_array(F.collect_list(F.struct("slot", F.col("n").cast("double").alias("n"))))
     per_course = slots.groupBy("course_id").agg(
-        F.sum("n").alias("words"), F.sum("words").alias("distinct_words"),
-        F.map_from_entries(F.collect_list(F.struct("slot", F.col("n").cast("double")))).alias("by_slot"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(num_features - 1)),
-                        lambda i: F.coalesce(F.try_element_at("by_slot", i), F.lit(0.0)))
-    counted = per_course.select("course_id", "words", "distinct_words", array_to_vector(dense).alias("tf"))
+        F.sum("n").alias("words"), F.sum("words").alias("distinct_words"), by_slot.alias("by_slot"))
+
+    @F.udf(VectorUDT())
+    def vector(slots, counts):
+        return Vectors.sparse(num_features, slots, counts)
+
+    counted = stored(lines.sparkSession, per_course.select(
+        "course_id", "words", "distinct_words", vector("by_slot.slot", "by_slot.n").alias("tf")), "course-words")
     none = F.lit(None).cast("int").alias("cluster")
     if counted.isEmpty():
         return courses.select("course_id", none, F.lit(0).cast("bigint").alias("words"),

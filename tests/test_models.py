@@ -79,6 +79,8 @@ def test_topic_clusters_keep_courses_without_telling_words(spark):
     rows = [(c, "f", i, text) for c, words in ((1, "common alpha beta"), (2, "common gamma delta"), (3, "common"), (4, "12"))
             for i, text in enumerate(words.split())]
     lines = spark.createDataFrame(rows, "course_id long, file_name string, line_no int, line string")
-    got = {r.course_id: r.cluster for r in models.course_topic_clusters(
-        lines, spark.createDataFrame([], "word string"), k=2).collect()}
+    clusters = models.course_topic_clusters(lines, spark.createDataFrame([], "word string"), k=2)
+    got = {r.course_id: r.cluster for r in clusters.collect()}
     assert set(got) == {1, 2, 3, 4} and got[4] is None and None not in (got[1], got[2])
+    # The result reads the stored word counts instead of splitting the subtitles again.
+    assert "Generate" not in clusters._jdf.queryExecution().optimizedPlan().toString()
