@@ -4,9 +4,11 @@ import datetime as dt
 
 import numpy as np
 
+from edustats.operators import graph
 from edustats.operators.graph import connected_components, pagerank
 from edustats.operators.sequences import with_previous
 from edustats.plans import graphs
+from edustats.session import cut_lineage
 
 VIEWS = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, source_file STRING"
 
@@ -42,6 +44,26 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[k] - v) < 1e-9
 
 
+def test_pagerank_deals_out_the_edges_once(spark, monkeypatch):
+    edges = [(1, 2, 3.0), (2, 1, 1.0), (2, 3, 1.0), (3, 1, 2.0), (3, 4, 1.0), (5, 3, 1.0), (1, 4, 1.0)]
+    df = spark.createDataFrame(edges, "src BIGINT, dst BIGINT, w DOUBLE")
+    plans = []
+
+    def noted(session, rows):
+        cut = cut_lineage(session, rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return cut
+
+    monkeypatch.setattr(graph, "cut_lineage", noted)
+    want = _brute_pagerank(edges)
+    pagerank(spark, df)
+    # A step reads the kept edges and sums them by target without another shuffle.
+    assert "InMemoryTableScan" in plans[-1] and "Exchange" not in plans[-1].split("InMemoryTableScan")[0]
+    # Ranks too many to broadcast give the same result.
+    got = {r.node: r.rank for r in pagerank(spark, df, max_broadcast_nodes=0).collect()}
+    assert set(got) == set(want) and all(abs(got[k] - v) < 1e-9 for k, v in want.items())
+
+
 def test_chapter_moves_and_rank(spark):
     t0 = dt.datetime(2024, 1, 1, 0, 0, 0)
     rows = [(1, 10, t0, "f"), (1, 11, t0 + dt.timedelta(hours=2), "f"), (1, 11, t0 + dt.timedelta(hours=3), "f"),
