@@ -120,6 +120,26 @@ def test_changed_passages_whose_seeds_stand_in_earlier_documents(spark):
     assert (row.doc_id, row.source_id) == (15, 14) and abs(row.start - 45) <= 2 and abs(row.end - 165) <= 2
 
 
+def test_a_seed_that_many_texts_repeat_does_not_stay_in_one_task(spark, monkeypatch):
+    stored, plans, tables = repeated_passages.stored, {}, {}
+
+    def noted(spark, df, purpose):
+        plans[purpose] = df._jdf.queryExecution().optimizedPlan().toString()
+        tables[purpose] = stored(spark, df, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(repeated_passages, "stored", noted)
+    phrase = prose(50, 12)
+    docs = spark.createDataFrame([(i, " ".join(prose(f"own {i}", 20) + phrase * 10)) for i in range(12)] + [(3, None), (None, "a b")],
+                                 "doc_id long, text string")
+    rows = repeated_passages.repeated_passages(spark, docs).collect()
+    assert {(r.doc_id, r.start, r.end, r.source_id) for r in rows} == {(i, 20, 140, 0) for i in range(1, 12)}
+    # Spark splits the rows of one key only where both sides come straight from a shuffle.
+    assert not any("Aggregate" in plans[purpose] for purpose in ("shared-seeds", "anchors"))
+    pairs = tables["shared-seeds"].select("seed", "doc_id")
+    assert tables["holders"].count() == pairs.distinct().count() < pairs.count()
+
+
 def test_chain_follows_the_common_order():
     at = np.array([0, 5, 12, 40, 47, 60])
     source = np.array([100, 105, 112, 141, 148, 3])
