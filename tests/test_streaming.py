@@ -183,3 +183,19 @@ def test_hourly_totals_are_kept_on_disk(spark, scratch):
     jobs.run_until_done(query)
     states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
     assert states and all(any(name.startswith("rocksdb") for name in state["customMetrics"]) for state in states)
+
+
+def test_view_ingest_reads_its_files_once_and_keeps_every_incomplete_row(spark, scratch, capsys):
+    t = dt.datetime(2024, 3, 1, 10)
+    rows = [(1, 10, t, "a.csv"), (1, 10, t, "a.csv"), (None, 10, t, "a.csv"), (None, 10, t, "a.csv"), (None, None, None, None)]
+    for _ in range(2):
+        _stage(spark, rows, f"{scratch}/views")
+        stream = jobs.read_view_stream(spark, f"{scratch}/views", fmt="parquet")
+        query = jobs.stream_view_ingest(spark, stream, f"{scratch}/cp", f"{scratch}/table", f"{scratch}/q")
+        jobs.run_until_done(query)
+        query.explain()
+        assert capsys.readouterr().out.count("FileScan parquet") == 1
+    assert [tuple(r) for r in jobs.read_streamed_views(spark, f"{scratch}/table").collect()] == [(1, 10, t, t.date())]
+    kept = spark.read.parquet(f"{scratch}/q").select("user_id", "chapter_id", "viewed_at", "source_file", "reason").collect()
+    assert sorted((tuple(r) for r in kept), key=repr) == sorted(
+        2 * [(*row, "missing value") for row in rows if None in row], key=repr)
